@@ -56,8 +56,10 @@ def split_quoted_line(line: str | Column, limit: int = -1) -> Column:
     return split_fields(strip_quotes(line), ",", limit)
 
 
-_CSV_TOKEN = r'(?<=^|,)("(?:[^"]|"")*"?|[^,]*)'
-_CSV_QUOTED = r'^"((?:[^"]|"")*)"?$'
+# Possessive quantifiers: a run of ordinary characters is one regex step, so
+# long remarks cannot exhaust the matcher's stack through backtracking.
+_CSV_TOKEN = r'(?<=^|,)("(?:[^"]++|"")*+"?|[^,]*+)'
+_CSV_QUOTED = r'^"((?:[^"]++|"")*+)"?$'
 
 
 def split_csv_record(line: str | Column) -> Column:

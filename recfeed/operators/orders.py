@@ -35,12 +35,12 @@ def filter_by_catalog(orders: DataFrame, catalog: DataFrame, item: str = "item_i
     A semi-join: Spark broadcasts the catalogue when its measured size is
     under the broadcast threshold and otherwise shuffles both sides.
     """
-    return orders.join(catalog.select(F.col(item)), on=item, how="left_semi")
+    return orders.join(catalog.select(F.col(item)), on=item, how="left_semi").select(*orders.columns)
 
 
 def filter_off_catalog(orders: DataFrame, catalog: DataFrame, item: str = "item_id") -> DataFrame:
     """Orders whose item is not a catalogue code (null items included)."""
-    return orders.join(catalog.select(F.col(item)), on=item, how="left_anti")
+    return orders.join(catalog.select(F.col(item)), on=item, how="left_anti").select(*orders.columns)
 
 
 def item_counts(orders: DataFrame, item: str = "item_id", name: str = "n_orders") -> DataFrame:
