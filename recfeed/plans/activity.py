@@ -15,8 +15,8 @@ from recfeed.operators.audit import metric_report
 from recfeed.operators.cohorts import keep_active_users, restrict_to_active_users, user_activity
 from recfeed.operators.kcore import k_core
 from recfeed.operators.sketches import count_quantiles
-from recfeed.operators.splits import restrict_to_users_of, sort_by_user
-from recfeed.plans.publish import write_table, write_text
+from recfeed.operators.splits import restrict_to_users_of
+from recfeed.plans.publish import publish, write_table
 from recfeed.plans.sql_views import TRAIN_ACTIVITY_CTE
 from recfeed.sources import tables
 
@@ -28,8 +28,7 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 def active_user_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Training users with at least four rows and their row counts; the users are published one per line."""
     active = user_activity(tables.train_rows(spark, folder), min_rows=MIN_ACTIVE_ROWS)
-    write_text(active, "active_user_ids", columns=["user_id"])
-    return active
+    return publish(active, "active_user_ids", columns=["user_id"])
 
 
 ACTIVE_USER_IDS_SQL = f"WITH {TRAIN_ACTIVITY_CTE} SELECT user_id, n_rows::BIGINT AS n_rows FROM train_activity WHERE n_rows >= 4"
@@ -38,8 +37,7 @@ ACTIVE_USER_IDS_SQL = f"WITH {TRAIN_ACTIVITY_CTE} SELECT user_id, n_rows::BIGINT
 def active_user_train(spark: SparkSession, folder: str) -> DataFrame:
     """All training rows of users with at least four training rows, published as text."""
     kept = keep_active_users(tables.train_rows(spark, folder), MIN_ACTIVE_ROWS)
-    write_text(kept, "active_user_train")
-    return kept
+    return publish(kept, "active_user_train")
 
 
 ACTIVE_USER_TRAIN_SQL = f"""WITH {TRAIN_ACTIVITY_CTE}
@@ -49,8 +47,7 @@ SELECT user_id, item_id, dt FROM train_rows WHERE user_id IN (SELECT user_id FRO
 def active_user_test(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows of users active in training, published as text."""
     kept = restrict_to_active_users(tables.test_rows(spark, folder), tables.train_rows(spark, folder), MIN_ACTIVE_ROWS)
-    write_text(kept, "active_user_test")
-    return kept
+    return publish(kept, "active_user_test")
 
 
 ACTIVE_USER_TEST_SQL = f"""WITH {TRAIN_ACTIVITY_CTE}
@@ -177,9 +174,7 @@ FROM train_rows WHERE item_id IS NOT NULL GROUP BY item_id"""
 
 def sorted_train_export(spark: SparkSession, folder: str) -> DataFrame:
     """The training set sorted by user as text, published as user,item,dt lines in part order."""
-    ordered = sort_by_user(tables.train_rows(spark, folder))
-    write_text(ordered, "sorted_train_export")
-    return ordered
+    return publish(tables.train_rows(spark, folder), "sorted_train_export", sort_by="user_id")
 
 
 SORTED_TRAIN_EXPORT_SQL = "SELECT user_id, item_id, dt FROM train_rows"
@@ -187,9 +182,7 @@ SORTED_TRAIN_EXPORT_SQL = "SELECT user_id, item_id, dt FROM train_rows"
 
 def sorted_test_export(spark: SparkSession, folder: str) -> DataFrame:
     """The test set sorted by user as text, published as user,item,dt lines in part order."""
-    ordered = sort_by_user(tables.test_rows(spark, folder))
-    write_text(ordered, "sorted_test_export")
-    return ordered
+    return publish(tables.test_rows(spark, folder), "sorted_test_export", sort_by="user_id")
 
 
 SORTED_TEST_EXPORT_SQL = "SELECT user_id, item_id, dt FROM test_rows"

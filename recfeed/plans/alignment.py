@@ -18,11 +18,10 @@ from recfeed.operators.splits import (
     align_train_test,
     common_users as common_user_keys,
     keep_common_users,
-    sort_by_user,
     split_consistency,
     users_missing_from,
 )
-from recfeed.plans.publish import fail_if_any, write_table, write_text
+from recfeed.plans.publish import fail_if_any, publish, write_table
 from recfeed.plans.sql_views import ALIGNED_CTE
 from recfeed.sources import tables
 
@@ -48,8 +47,7 @@ def common_user_train(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows of users who also have test rows, published as text."""
     train, test = _inputs(spark, folder)
     kept, _ = keep_common_users(train, test)
-    write_text(kept, "common_user_train")
-    return kept
+    return publish(kept, "common_user_train")
 
 
 COMMON_USER_TRAIN_SQL = "SELECT user_id, item_id, dt FROM train_rows WHERE user_id IN (SELECT user_id FROM test_rows)"
@@ -59,8 +57,7 @@ def common_user_test(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows of users who also have training rows, published as text."""
     train, test = _inputs(spark, folder)
     _, kept = keep_common_users(train, test)
-    write_text(kept, "common_user_test")
-    return kept
+    return publish(kept, "common_user_test")
 
 
 COMMON_USER_TEST_SQL = "SELECT user_id, item_id, dt FROM test_rows WHERE user_id IN (SELECT user_id FROM train_rows)"
@@ -74,8 +71,7 @@ def aligned_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 def aligned_train(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows of users with test rows and at least two training rows, published as text."""
     train, _ = aligned_split(spark, folder)
-    write_text(train, "aligned_train")
-    return train
+    return publish(train, "aligned_train")
 
 
 ALIGNED_TRAIN_SQL = f"WITH {ALIGNED_CTE} SELECT * FROM aligned_train"
@@ -84,9 +80,7 @@ ALIGNED_TRAIN_SQL = f"WITH {ALIGNED_CTE} SELECT * FROM aligned_train"
 def aligned_test(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows of exactly the aligned training users, published sorted by user."""
     _, test = aligned_split(spark, folder)
-    ordered = sort_by_user(test)
-    write_text(ordered, "aligned_test")
-    return ordered
+    return publish(test, "aligned_test", sort_by="user_id")
 
 
 ALIGNED_TEST_SQL = f"WITH {ALIGNED_CTE} SELECT * FROM aligned_test"
@@ -194,9 +188,7 @@ TEST_USERS_MISSING_FROM_TRAIN_SQL = "SELECT DISTINCT user_id FROM test_rows WHER
 def excluded_user_train(spark: SparkSession, folder: str, excluded: Iterable[str] = DEFAULT_EXCLUDED_USERS) -> DataFrame:
     """The aligned training set without the listed subscribers, published sorted by user."""
     train, _ = aligned_split(spark, folder)
-    ordered = sort_by_user(exclude_users(train, list(excluded)))
-    write_text(ordered, "excluded_user_train")
-    return ordered
+    return publish(exclude_users(train, list(excluded)), "excluded_user_train", sort_by="user_id")
 
 
 EXCLUDED_USER_TRAIN_SQL = f"WITH {ALIGNED_CTE} SELECT * FROM aligned_train WHERE user_id <> '10999999999'"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recfeed.operators.orders import filter_by_catalog, filter_off_catalog, item_counts, top_items
 from recfeed.operators.parse import catalog_codes, order_triples
-from recfeed.plans.publish import write_text
+from recfeed.plans.publish import publish
 from recfeed.plans.sql_views import CATALOG_CTE, PARSED_ORDERS_CTE
 from recfeed.sources import tables
 
@@ -26,9 +26,7 @@ def catalog_orders_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The product catalogue, published as one code per line."""
-    codes = catalog(spark, folder)
-    write_text(codes, "product_catalog")
-    return codes
+    return publish(catalog(spark, folder), "product_catalog")
 
 
 PRODUCT_CATALOG_SQL = f"WITH {CATALOG_CTE} SELECT item_id FROM catalog"

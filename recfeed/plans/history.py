@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recfeed.operators.cohorts import rows_of_frequent_users, user_activity
 from recfeed.operators.orders import latest_date_ties, latest_item_per_user, latest_per_user_item
 from recfeed.plans.catalog import catalog_orders_of
-from recfeed.plans.publish import write_table, write_text
+from recfeed.plans.publish import publish, write_table
 from recfeed.plans.sql_views import PAIRS_CTE
 
 FREQUENT_MIN_PRODUCTS = 5
@@ -27,9 +27,7 @@ def user_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_order_per_user_product(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs table, published as user,item,dt lines."""
-    pairs = user_product_pairs(spark, folder)
-    write_text(pairs, "latest_order_per_user_product")
-    return pairs
+    return publish(user_product_pairs(spark, folder), "latest_order_per_user_product")
 
 
 LATEST_ORDER_PER_USER_PRODUCT_SQL = f"WITH {PAIRS_CTE} SELECT user_id, item_id, dt FROM pairs"
@@ -42,9 +40,7 @@ def latest_product_per_user(spark: SparkSession, folder: str) -> DataFrame:
     raw export is scanned once) and publishes user,item lines.
     """
     pairs = write_table(user_product_pairs(spark, folder), "latest_product_per_user", "pairs")
-    latest = latest_item_per_user(pairs)
-    write_text(latest, "latest_product_per_user", "text", columns=["user_id", "item_id"])
-    return latest
+    return publish(latest_item_per_user(pairs), "latest_product_per_user", columns=["user_id", "item_id"])
 
 
 LATEST_PRODUCT_PER_USER_SQL = f"""WITH {PAIRS_CTE},

@@ -14,7 +14,8 @@ from recfeed.functions.fields import ORDER_MIN_FIELDS, split_quoted_line
 from recfeed.operators.orders import filter_blank_item, item_counts
 from recfeed.operators.parse import order_fields, order_fields_csv, parse_orders
 from recfeed.operators.sketches import approx_distinct, heavy_hitters
-from recfeed.plans.publish import write_table, write_text
+from recfeed.plans.publish import publish, write_table
+from recfeed.sources.storage import job_path
 from recfeed.plans.sql_views import ORDER_FIELDS_CTE, PARSED_ORDERS_CTE
 from recfeed.sources import tables
 
@@ -62,8 +63,7 @@ COMPLETE_ORDER_TRIPLES_SQL = f"WITH {PARSED_ORDERS_CTE} SELECT user_id, item_id,
 def blank_product_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order triples whose product code is blank, published as comma-separated text."""
     blank = filter_blank_item(parse_orders(tables.order_export(spark, folder)), keep="blank").select(*TRIPLE)
-    write_text(blank, "blank_product_orders")
-    return blank
+    return publish(blank, "blank_product_orders")
 
 
 BLANK_PRODUCT_ORDERS_SQL = f"WITH {PARSED_ORDERS_CTE} SELECT user_id, item_id, dt FROM parsed_orders WHERE coalesce(item_id, '') = ''"
@@ -81,8 +81,7 @@ BLANK_PRODUCT_ORDER_COUNT_SQL = f"WITH {PARSED_ORDERS_CTE} SELECT count(*)::BIGI
 def present_product_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order triples whose product code is present, published as comma-separated text."""
     present = filter_blank_item(parse_orders(tables.order_export(spark, folder)), keep="present").select(*TRIPLE)
-    write_text(present, "present_product_orders")
-    return present
+    return publish(present, "present_product_orders")
 
 
 PRESENT_PRODUCT_ORDERS_SQL = f"WITH {PARSED_ORDERS_CTE} SELECT user_id, item_id, dt FROM parsed_orders WHERE coalesce(item_id, '') <> ''"
@@ -108,16 +107,30 @@ def classify_order_lines(order_export: DataFrame) -> DataFrame:
 def order_export_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Split raw order lines into clean typed triples and quarantined lines with a reason.
 
-    Writes the clean table and the quarantine table; every input row lands in
-    exactly one. Returns the quarantined lines.
+    One pass over the export writes one table partitioned by status: the
+    ``status=clean`` folder holds file_name, line_no, user_id, item_id, dt of
+    clean lines and the ``status=quarantine`` folder the raw line and reason
+    of the others, so every input row lands in exactly one. Returns the
+    quarantined lines.
     """
     classified = classify_order_lines(tables.order_export(spark, folder))
-    write_table(classified.where(F.col("reason").isNull()).select("file_name", "line_no", *TRIPLE), "order_export_validation", "clean")
-    return write_table(
-        classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
-        "order_export_validation",
-        "quarantine",
+    bad = F.col("reason").isNotNull()
+    rows = classified.select(
+        "file_name",
+        "line_no",
+        *[F.when(~bad, F.col(c)).alias(c) for c in TRIPLE],
+        F.when(bad, F.col("line")).alias("line"),
+        "reason",
+        F.when(bad, "quarantine").otherwise("clean").alias("status"),
     )
+    path = job_path(spark, "order_export_validation", "lines")
+    rows.write.mode("overwrite").partitionBy("status").parquet(path)
+    return spark.read.parquet(f"{path}/status=quarantine").select("file_name", "line_no", "line", "reason")
+
+
+def validated_orders(spark: SparkSession, output: str) -> DataFrame:
+    """The clean typed triples written by ``order_export_validation`` under ``output``."""
+    return spark.read.parquet(f"{output}/status=clean").select("file_name", "line_no", *TRIPLE)
 
 
 ORDER_EXPORT_VALIDATION_SQL = f"""WITH {PARSED_ORDERS_CTE}
@@ -205,8 +218,7 @@ def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
 def product_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per product code over the whole raw export, published as 'item count' lines."""
     counts = item_counts(parse_orders(tables.order_export(spark, folder)))
-    write_text(counts, "product_order_counts", sep=" ")
-    return counts
+    return publish(counts, "product_order_counts", sep=" ")
 
 
 PRODUCT_ORDER_COUNTS_SQL = f"WITH {PARSED_ORDERS_CTE} SELECT item_id, count(*)::BIGINT AS n_orders FROM parsed_orders GROUP BY item_id"

@@ -9,7 +9,7 @@ from recfeed.operators.cohorts import user_activity
 from recfeed.operators.features import MODEL_FEATURE_SELECTOR, raw_positions, select_user_features
 from recfeed.operators.parse import LABEL_KEY_FIELD, label_fields, label_users
 from recfeed.plans.alignment import aligned_split
-from recfeed.plans.publish import write_text
+from recfeed.plans.publish import publish
 from recfeed.plans.sql_views import ALIGNED_CTE, LABEL_FIELDS_CTE
 from recfeed.sources import tables
 
@@ -26,8 +26,7 @@ SELECT fields[51] AS user_id, len(fields)::INTEGER AS n_fields, fields FROM labe
 def user_feature_records(spark: SparkSession, folder: str) -> DataFrame:
     """The model's 35 features per profile line, published as user then features."""
     records = select_user_features(label_fields(tables.user_labels(spark, folder)), MODEL_FEATURE_SELECTOR, LABEL_KEY_FIELD)
-    write_text(records, "user_feature_records")
-    return records
+    return publish(records, "user_feature_records")
 
 
 def _feature_sql() -> str:

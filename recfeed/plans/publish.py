@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recfeed.sources.storage import job_path, save_table
 from recfeed.sources.text import write_delimited
@@ -27,3 +28,24 @@ def fail_if_any(df: DataFrame, message: str) -> None:
     rows = df.limit(1).collect()
     if rows:
         raise RuntimeError(f"{message}: {rows[0].asDict()}")
+
+
+def publish(
+    df: DataFrame,
+    job: str,
+    sep: str = ",",
+    columns: Sequence[str] | None = None,
+    sort_by: str | None = None,
+    name: str = "text",
+) -> DataFrame:
+    """Write the job's result once as a table, publish it as text, and return the table.
+
+    The text is written from the table, so the result is computed once; the
+    caller gets a plan that starts from the written files. With ``sort_by``
+    the text parts are globally sorted on that column (as text), and so is
+    the returned DataFrame.
+    """
+    table = write_table(df, job, "table")
+    out = table.orderBy(F.col(sort_by).asc_nulls_first()) if sort_by else table
+    write_text(out, job, name, sep, columns)
+    return out

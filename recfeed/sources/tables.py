@@ -30,9 +30,25 @@ def load_table(spark: SparkSession, folder: str, name: str, columns: tuple[str,
     return df.select(*columns) if columns else df
 
 
+def spread_narrow_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the cluster has task slots.
+
+    A large file written as one row group is read by a single task, and
+    every narrow step after it (parsing long raw lines, the map side of
+    aggregations) would run in that task alone. Spreading the rows by
+    ``keys`` first lets all slots work; a scan that already has enough splits
+    is returned unchanged, so large inputs never pay for the extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
 def order_export(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order lines: file_name, line_no, line."""
-    return load_table(spark, folder, ORDER_EXPORT, ("file_name", "line_no", "line"))
+    raw = load_table(spark, folder, ORDER_EXPORT, ("file_name", "line_no", "line"))
+    return spread_narrow_scan(raw, ("file_name", "line_no"))
 
 
 def product_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +58,7 @@ def product_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Wide subscriber profile lines: line."""
-    return load_table(spark, folder, USER_LABELS, ("line",))
+    return spread_narrow_scan(load_table(spark, folder, USER_LABELS, ("line",)), ("line",))
 
 
 def train_rows(spark: SparkSession, folder: str) -> DataFrame:
