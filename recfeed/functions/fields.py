@@ -96,23 +96,6 @@ def digits_to_long(text: str | Column) -> Column:
     return F.when(only_digits, c.try_cast("bigint"))
 
 
-def joined_line(cols: list[Column], sep: str = ",") -> Column:
-    """Join columns as one text line; a null value becomes an empty field.
-
-    Fails the task if a value contains the separator or a line break, since
-    the written line could not be split back into the same fields.
-    """
-    parts = []
-    for c in cols:
-        s = F.coalesce(c.cast("string"), F.lit(""))
-        bad = F.instr(s, sep) > 0
-        bad = bad | (F.instr(s, "\n") > 0) | (F.instr(s, "\r") > 0)
-        parts.append(
-            F.when(bad, F.raise_error(F.concat(F.lit("value cannot be written unescaped: "), s))).otherwise(s)
-        )
-    return F.concat_ws(sep, *parts)
-
-
 def joined_array(arr: Column, sep: str = ",") -> Column:
     """Join the elements of an array, nulls as empty fields, refusing embedded separators."""
     as_text = F.transform(arr, lambda x: F.coalesce(x.cast("string"), F.lit("")))
