@@ -56,10 +56,14 @@ def split_consistency(train: DataFrame, test: DataFrame, user: str = "user_id")
     return train_only.unionByName(test_only)
 
 
-def sort_by_user(df: DataFrame, user: str = "user_id", then_by: tuple[str, ...] = ()) -> DataFrame:
-    """Global ascending sort by user as text, then by ``then_by``.
+def sort_by_user(df: DataFrame, user: str = "user_id", then_by: tuple[str, ...] | None = None) -> DataFrame:
+    """Global ascending sort by user as text, ties broken by ``then_by`` (default: all other columns).
 
     Spark range-partitions on sampled boundaries and sorts each partition,
-    so part files read in order give the whole table in order.
+    so part files read in order give the whole table in order. The
+    tie-breaking columns let the boundaries fall inside one user's rows, so
+    a user holding a large share of the table is spread over several sort
+    tasks instead of one, and the order is fully deterministic.
     """
-    return df.orderBy(F.col(user).asc_nulls_first(), *[F.col(c).asc() for c in then_by])
+    rest = tuple(c for c in df.columns if c != user) if then_by is None else then_by
+    return df.orderBy(F.col(user).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest])

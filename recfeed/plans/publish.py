@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from recfeed.operators.splits import sort_by_user
 from recfeed.sources.storage import job_path, save_table
 from recfeed.sources.text import write_delimited
 
@@ -42,10 +42,10 @@ def publish(
 
     The text is written from the table, so the result is computed once; the
     caller gets a plan that starts from the written files. With ``sort_by``
-    the text parts are globally sorted on that column (as text), and so is
-    the returned DataFrame.
+    the text parts are globally sorted on that column (as text, ties broken
+    by the other columns), and so is the returned DataFrame.
     """
     table = write_table(df, job, "table")
-    out = table.orderBy(F.col(sort_by).asc_nulls_first()) if sort_by else table
+    out = sort_by_user(table, sort_by) if sort_by else table
     write_text(out, job, name, sep, columns)
     return out

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from recfeed.operators.cohorts import keep_active_users
 from recfeed.operators.features import MODEL_FEATURE_SELECTOR, expand_candidate_vectors, item_vector_table, select_user_features
 from recfeed.operators.parse import LABEL_KEY_FIELD, label_fields
-from recfeed.operators.splits import align_train_test, restrict_to_users_of
+from recfeed.operators.splits import align_train_test, restrict_to_users_of, sort_by_user
 from recfeed.plans.publish import write_table, write_text
 from recfeed.sources import tables
 from recfeed.sources.storage import job_path
@@ -37,7 +37,7 @@ MANIFEST_SCHEMA = "dataset string, path string, n_rows bigint, n_users bigint, n
 
 def _emit(df: DataFrame, name: str, sort: bool) -> tuple[DataFrame, str]:
     table = write_table(df, JOB, f"{name}/table")
-    out = table.orderBy(F.col("user_id").asc_nulls_first()) if sort else table
+    out = sort_by_user(table) if sort else table
     write_text(out, JOB, f"{name}/text")
     return table, job_path(df.sparkSession, JOB, name)
 
@@ -66,7 +66,7 @@ def model_input_refresh(spark: SparkSession, folder: str) -> DataFrame:
     vectors = item_vector_table(tables.item_vectors(spark, folder))
     expanded = expand_candidate_vectors(tables.candidate_lists(spark, folder), vectors, on_missing="skip")
     scoring = write_table(expanded, JOB, "candidate_vectors/table")
-    write_text(scoring.select("user_id", "features").orderBy(F.col("user_id").asc_nulls_first()), JOB, "candidate_vectors/text")
+    write_text(sort_by_user(scoring.select("user_id", "features")), JOB, "candidate_vectors/text")
     results.append(("candidate_vectors", scoring, job_path(spark, JOB, "candidate_vectors"), F.sum("n_missing")))
 
     rows = []
