@@ -58,3 +58,31 @@ def implicit_factor_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = scored.select("user_id", "item_id", F.when(F.col("uf").isNotNull() & F.col("vf").isNotNull(), dot).alias("score"))
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc_nulls_last(), F.col("item_id").asc())
     return scored.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+HIT_RATE_K = 10
+
+
+def candidate_hit_rate(spark: SparkSession, folder: str, k: int = HIT_RATE_K) -> DataFrame:
+    """Hit rate at ``k`` of the scored candidate lists against the held-out test products.
+
+    Over test rows with a product (repeats count): ``n_evaluable`` rows whose
+    user has a scored candidate list, ``n_hits`` of those whose product is
+    listed with rank at most ``k``, and ``hit_rate`` = n_hits / n_evaluable.
+    """
+    scores = implicit_factor_scores(spark, folder)
+    test = tables.test_rows(spark, folder).where(F.col("item_id").isNotNull()).select("user_id", "item_id")
+    scored_users = scores.select("user_id").distinct()
+    evaluable = test.join(scored_users, on="user_id", how="left_semi")
+    top = scores.where(F.col("rank") <= k).select("user_id", "item_id", F.lit(True).alias("_hit"))
+    marked = evaluable.join(top, on=["user_id", "item_id"], how="left")
+    summary = marked.agg(
+        F.count(F.lit(1)).alias("n_evaluable"),
+        F.count_if(F.col("_hit").isNotNull()).alias("n_hits"),
+    )
+    return summary.select(
+        F.lit(k).cast("int").alias("k"),
+        "n_evaluable",
+        "n_hits",
+        F.when(F.col("n_evaluable") > 0, F.col("n_hits") / F.col("n_evaluable")).alias("hit_rate"),
+    )

@@ -65,3 +65,18 @@ def test_factor_scores_rank_held_out_products_above_chance(spark, data_dir):
     mean_rank_share = sum(rank / n for rank, n in hits) / len(hits)
     # A random ordering puts the held-out product at about half of the list on average.
     assert mean_rank_share < 0.5
+
+
+def test_candidate_hit_rate_matches_scores(spark, data_dir):
+    from recfeed.plans.scoring import candidate_hit_rate
+
+    folder = data_dir / "sf0.01"
+    scores = implicit_factor_scores(spark, str(folder)).collect()
+    users = {r.user_id for r in scores}
+    top = {(r.user_id, r.item_id) for r in scores if r.rank <= 10}
+    test = duck_for(folder).execute("SELECT user_id, item_id FROM test_rows WHERE item_id IS NOT NULL").fetchall()
+    evaluable = [t for t in test if t[0] in users]
+    hits = sum(1 for t in evaluable if t in top)
+    row = candidate_hit_rate(spark, str(folder)).first()
+    assert (row.k, row.n_evaluable, row.n_hits) == (10, len(evaluable), hits)
+    assert row.hit_rate == hits / len(evaluable)
