@@ -2,9 +2,9 @@
 
 Matrix factorization needs ids in ``[0, n)``. The distinct keys are
 hash-partitioned, numbered within each partition in key order, and shifted
-by the number of keys in all earlier partitions. Only one count per
-partition reaches the driver-side plan (as a small join input); the keys
-themselves stay distributed. The numbering is a pure function of the key
+by the number of keys in all earlier partitions. The only gathered data
+is one count per partition, a small table joined back to the keys; the
+keys themselves stay distributed. The numbering is a pure function of the key
 set and the partition count, so recomputing any partition after a lost
 executor gives the same ids.
 """
