@@ -110,3 +110,23 @@ def test_text_readers(spark):
     assert [r.fields for r in read_quoted_export(spark, f"{folder}/lines.txt").collect()] == [["a", "b", "c"], ["k"]]
     assert [r.fields for r in read_quoted_export(spark, f"{folder}/lines.txt", quotes="parse").collect()] == [["a,b", "c"], ["k"]]
     assert [r.item_id for r in read_key_list(spark, f"{folder}/lines.txt").collect()] == ['"a,b",c', '"k"']
+
+
+def test_candidate_export_writes_nothing_when_an_item_lacks_a_vector(spark, data_dir):
+    from recfeed.plans import candidates
+    from recfeed.sources.storage import job_path
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up candidate lists: one lists an item that has no vector.
+    spark.createDataFrame([("u1", ["a", "b"]), ("u2", ["zz"])], "user_id string, items array<string>").write.parquet(f"{folder}/candidate_lists.parquet")
+    spark.createDataFrame([("a", [1.0]), ("b", [2.0])], "item_id string, vec array<double>").write.parquet(f"{folder}/item_vectors.parquet")
+    out = job_path(spark, "candidate_vector_export")
+    before = os.path.exists(out.replace("file:", ""))
+    try:
+        candidates.candidate_vector_export(spark, folder)
+    except RuntimeError as e:
+        assert "zz" in str(e)
+    else:
+        raise AssertionError("an item without a vector did not fail the job")
+    if not before:
+        assert not os.path.exists(out.replace("file:", ""))
