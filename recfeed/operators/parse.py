@@ -98,6 +98,10 @@ def label_fields(user_labels: DataFrame) -> DataFrame:
 
 
 def label_users(user_labels: DataFrame) -> DataFrame:
-    """user_id (field 50) and the raw line of every profile line; nothing past field 50 is split."""
-    fields = split_fields("line", ",", LABEL_KEY_FIELD + 2)
-    return user_labels.select(field(fields, LABEL_KEY_FIELD).alias("user_id"), "line")
+    """user_id (field 50) and the raw line of every profile line; nothing past field 50 is split.
+
+    As in ``parse_orders``, the key comes out of a one-row generator so that
+    filters on it do not carry their own copy of the split.
+    """
+    split = user_labels.select("line", split_fields("line", ",", LABEL_KEY_FIELD + 2).alias("_f"))
+    return split.select("line", F.inline(F.array(F.struct(field("_f", LABEL_KEY_FIELD).alias("user_id"))))).select("user_id", "line")

@@ -39,8 +39,13 @@ def spread_narrow_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     ``keys`` first lets all slots work; a scan that already has enough splits
     is returned unchanged, so large inputs never pay for the extra shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs (Spark Connect) keep the scan as it is.
+        return df
+    if splits >= slots:
         return df
     return df.repartition(slots, *keys)
 
