@@ -194,12 +194,17 @@ def train_kcore(spark: SparkSession, folder: str) -> DataFrame:
     return k_core(train, KCORE_MIN_ROWS, job="train_kcore")
 
 
-TRAIN_KCORE_SQL = """WITH RECURSIVE core(step, user_id, item_id, dt) AS (
-  SELECT 0, user_id, item_id, dt FROM train_rows WHERE item_id IS NOT NULL
+TRAIN_KCORE_SQL = """WITH RECURSIVE core(step, n, user_id, item_id, dt) AS (
+  SELECT 0, count(*) OVER (), user_id, item_id, dt FROM train_rows WHERE item_id IS NOT NULL
   UNION ALL
-  SELECT step + 1, user_id, item_id, dt FROM core
-  WHERE step < 64
-    AND user_id IN (SELECT user_id FROM core GROUP BY user_id HAVING count(*) >= 4)
-    AND item_id IN (SELECT item_id FROM core GROUP BY item_id HAVING count(*) >= 4)
-)
-SELECT user_id, item_id, dt FROM core WHERE step = 64"""
+  SELECT step, n_new, user_id, item_id, dt FROM (
+    SELECT c.step + 1 AS step, count(*) OVER () AS n_new, c.n, c.user_id, c.item_id, c.dt FROM core c
+    WHERE c.user_id IN (SELECT user_id FROM core GROUP BY user_id HAVING count(*) >= 4)
+      AND c.item_id IN (SELECT item_id FROM core GROUP BY item_id HAVING count(*) >= 4)
+  ) pruned
+  WHERE n_new < n
+),
+last AS (SELECT user_id, item_id, dt FROM core WHERE step = (SELECT max(step) FROM core))
+SELECT user_id, item_id, dt FROM last
+WHERE NOT EXISTS (SELECT 1 FROM last GROUP BY user_id HAVING count(*) < 4)
+  AND NOT EXISTS (SELECT 1 FROM last GROUP BY item_id HAVING count(*) < 4)"""

@@ -215,6 +215,12 @@ def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
     return heavy_hitters(items, "item_id", share=0.01, name="n_orders_approx")
 
 
+APPROX_HEAVY_PRODUCTS_SQL = f"""WITH {PARSED_ORDERS_CTE},
+counts AS (SELECT item_id, count(*) AS n FROM parsed_orders GROUP BY item_id)
+SELECT item_id, n::BIGINT AS n_orders_approx FROM counts
+WHERE n >= 0.01 * (SELECT count(*) FROM order_export)"""
+
+
 def product_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per product code over the whole raw export, published as 'item count' lines."""
     counts = item_counts(parse_orders(tables.order_export(spark, folder)))
