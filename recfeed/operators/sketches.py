@@ -7,15 +7,16 @@
   and keep those above the share of all rows. The shuffle carries at most
   one row per key per map task, and the reported counts are exact, which
   is within any error bound a sketch would give.
-* Quantiles of per-user counts use Spark's Greenwald-Khanna based
-  ``percentile_approx`` with a stated accuracy.
+* Quantiles of per-user counts are exact: counts are integers with few
+  distinct values, so their histogram is small and a running total over it
+  answers every quantile at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,14 +36,21 @@ def heavy_hitters(df: DataFrame, col: str, share: float, name: str = "n") -> Dat
     return counts.where(F.col(name) >= F.lit(threshold))
 
 
-def count_quantiles(counts: DataFrame, col: str, probabilities: Sequence[float], accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of an integer column: one row per ``p`` with ``n_rows_at``.
+def count_quantiles(counts: DataFrame, col: str, probabilities: Sequence[float]) -> DataFrame:
+    """Exact quantiles of a column of positive counts: one row per ``p`` with ``n_rows_at``.
 
-    The rank error is at most ``1 / accuracy`` of the number of rows.
+    ``n_rows_at`` is the smallest count whose cumulative share of rows
+    reaches ``p``. The counts are first reduced to their histogram (count
+    value, number of rows with it). Counts that sum to N take at most about
+    sqrt(2N) distinct values, so the histogram stays small even over full
+    data, and the running total over it runs in one task without sampling
+    or approximation.
     """
     probs = [float(p) for p in probabilities]
-    qs = counts.agg(F.percentile_approx(col, probs, accuracy).alias("q"))
-    plist = F.array(*[F.lit(p) for p in probs])
-    return qs.select(F.posexplode("q").alias("i", "v")).select(
-        F.element_at(plist, F.col("i") + 1).cast("double").alias("p"), F.col("v").cast("bigint").alias("n_rows_at")
-    )
+    hist = counts.groupBy(col).agg(F.count(F.lit(1)).alias("_k"))
+    running = F.sum("_k").over(Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("_k").over(Window.partitionBy(F.lit(1)))
+    cumulative = hist.select(col, (running / total).alias("_share"))
+    picks = cumulative.agg(*[F.min(F.when(F.col("_share") >= p, F.col(col))).alias(f"_q{i}") for i, p in enumerate(probs)])
+    rows = F.array(*[F.struct(F.lit(p).cast("double").alias("p"), F.col(f"_q{i}").cast("bigint").alias("n_rows_at")) for i, p in enumerate(probs)])
+    return picks.select(F.explode(rows).alias("_r")).select("_r.p", "_r.n_rows_at")

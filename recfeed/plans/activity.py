@@ -157,11 +157,17 @@ SELECT n_rows::BIGINT AS n_rows, count(*)::BIGINT AS n_users FROM train_activity
 
 
 def train_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate quantiles of training rows per user, rank error at most 1/10000 of the users."""
+    """Quantiles of training rows per user (exact, from the histogram of per-user row counts)."""
     counts = user_activity(tables.train_rows(spark, folder))
     return count_quantiles(counts, "n_rows", QUANTILES)
 
 
+TRAIN_ACTIVITY_QUANTILES_SQL = f"""WITH {TRAIN_ACTIVITY_CTE},
+ranked AS (SELECT n_rows, cume_dist() OVER (ORDER BY n_rows) AS share FROM train_activity),
+ps AS (SELECT unnest([0.5, 0.9, 0.99, 0.999]) AS p)
+SELECT p::DOUBLE AS p, (SELECT min(n_rows) FROM ranked WHERE share >= p)::BIGINT AS n_rows_at FROM ps"""
+
+
 def train_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct products of the training interactions with their rows and users."""
     train = tables.train_rows(spark, folder).where(F.col("item_id").isNotNull())
