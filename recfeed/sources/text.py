@@ -61,6 +61,8 @@ def delimited_lines(df: DataFrame, sep: str = ",", columns: Sequence[str] | None
     """
     cols = list(columns) if columns is not None else list(df.columns)
     types = dict(df.dtypes)
+    if not any(types[c].startswith("array") for c in cols):
+        return df.select(_joined_scalars([F.col(c) for c in cols], sep).alias("value"))
     arrays: list[Column] = []
     for c in cols:
         if types[c].startswith("array"):
@@ -71,6 +73,16 @@ def delimited_lines(df: DataFrame, sep: str = ",", columns: Sequence[str] | None
     return df.select(joined_array(F.concat(*arrays), sep).alias("value"))
 
 
+def _joined_scalars(cols: list[Column], sep: str) -> Column:
+    """Scalar columns joined by ``sep``, nulls as empty fields; plain expressions that stay in generated code."""
+    texts = [F.coalesce(c.cast("string"), F.lit("")) for c in cols]
+    bad = F.lit(False)
+    for t in texts:
+        bad = bad | (F.instr(t, sep) > 0) | (F.instr(t, "\n") > 0) | (F.instr(t, "\r") > 0)
+    line = F.concat_ws(sep, *texts)
+    return F.when(bad, F.raise_error(F.concat(F.lit("value cannot be written unescaped: "), line))).otherwise(line)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[str] | None = None) -> None:
     """Write rows as unquoted delimited text parts, replacing earlier output at ``path``."""
     delimited_lines(df, sep, columns).write.mode("overwrite").text(path)
