@@ -94,12 +94,3 @@ def digits_to_long(text: str | Column) -> Column:
     c = _col(text)
     only_digits = (F.length(c) > 0) & (F.translate(c, "0123456789", "") == "")
     return F.when(only_digits, c.try_cast("bigint"))
-
-
-def joined_array(arr: Column, sep: str = ",") -> Column:
-    """Join the elements of an array, nulls as empty fields, refusing embedded separators."""
-    as_text = F.transform(arr, lambda x: F.coalesce(x.cast("string"), F.lit("")))
-    bad = F.exists(as_text, lambda x: (F.instr(x, sep) > 0) | (F.instr(x, "\n") > 0) | (F.instr(x, "\r") > 0))
-    return F.when(bad, F.raise_error(F.lit("array value cannot be written unescaped"))).otherwise(
-        F.array_join(as_text, sep)
-    )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recfeed.functions.fields import joined_array, split_csv_record, split_fields, split_quoted_line
+from recfeed.functions.fields import split_csv_record, split_fields, split_quoted_line
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -55,32 +55,34 @@ def delimited_lines(df: DataFrame, sep: str = ",", columns: Sequence[str] | None
     """Rows as unquoted delimited lines in a ``value`` column.
 
     Array columns are spread into their elements, so a row of a key and a
-    list becomes ``key,e1,...,eK``. Nulls become empty fields. A value holding
-    the separator or a line break fails the job instead of producing a line
-    that would split into other fields.
+    list becomes ``key,e1,...,eK``; an empty or null array adds no field.
+    Nulls become empty fields. A value holding the separator or a line break
+    fails the job instead of producing a line that would split into other
+    fields: the line must hold exactly one separator fewer than its fields.
+    Every step is a plain expression, so the writer stays in generated code.
     """
+    if len(sep) != 1:
+        raise ValueError("separator must be a single character")
     cols = list(columns) if columns is not None else list(df.columns)
     types = dict(df.dtypes)
-    if not any(types[c].startswith("array") for c in cols):
-        return df.select(_joined_scalars([F.col(c) for c in cols], sep).alias("value"))
-    arrays: list[Column] = []
+    parts: list[Column] = []
+    n_fields: Column = F.lit(0)
     for c in cols:
         if types[c].startswith("array"):
-            as_text = F.transform(F.col(c), lambda x: x.cast("string"))
-            arrays.append(F.coalesce(as_text, F.array().cast("array<string>")))
+            size = F.coalesce(F.size(F.col(c)), F.lit(0))
+            size = F.when(size < 0, 0).otherwise(size)
+            joined = F.array_join(F.col(c).cast("array<string>"), sep, "")
+            parts.append(F.when(size > 0, joined))
+            n_fields = n_fields + size
         else:
-            arrays.append(F.array(F.col(c).cast("string")))
-    return df.select(joined_array(F.concat(*arrays), sep).alias("value"))
-
-
-def _joined_scalars(cols: list[Column], sep: str) -> Column:
-    """Scalar columns joined by ``sep``, nulls as empty fields; plain expressions that stay in generated code."""
-    texts = [F.coalesce(c.cast("string"), F.lit("")) for c in cols]
-    bad = F.lit(False)
-    for t in texts:
-        bad = bad | (F.instr(t, sep) > 0) | (F.instr(t, "\n") > 0) | (F.instr(t, "\r") > 0)
-    line = F.concat_ws(sep, *texts)
-    return F.when(bad, F.raise_error(F.concat(F.lit("value cannot be written unescaped: "), line))).otherwise(line)
+            parts.append(F.coalesce(F.col(c).cast("string"), F.lit("")))
+            n_fields = n_fields + 1
+    line = F.concat_ws(sep, *parts)
+    separators = F.length(line) - F.length(F.replace(line, F.lit(sep), F.lit("")))
+    expected = F.greatest(n_fields - 1, F.lit(0))
+    bad = (separators != expected) | (F.instr(line, "\n") > 0) | (F.instr(line, "\r") > 0)
+    checked = F.when(bad, F.raise_error(F.concat(F.lit("value cannot be written unescaped: "), line))).otherwise(line)
+    return df.select(checked.alias("value"))
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[str] | None = None) -> None:
