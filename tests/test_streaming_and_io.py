@@ -130,3 +130,17 @@ def test_candidate_export_writes_nothing_when_an_item_lacks_a_vector(spark, data
         raise AssertionError("an item without a vector did not fail the job")
     if not before:
         assert not os.path.exists(out.replace("file:", ""))
+
+
+def test_write_delimited_refuses_separator_inside_array_element(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([("u", ["a", "b,c"])], "user_id string, items array<string>")
+    try:
+        write_delimited(df, f"{folder}/bad")
+    except Exception as e:
+        assert "unescaped" in str(e)
+    else:
+        raise AssertionError("an element holding the separator was written")
+    ok = spark.createDataFrame([("u", ["a", "", None]), ("v", None)], "user_id string, items array<string>")
+    write_delimited(ok, f"{folder}/ok")
+    assert sorted(r.value for r in spark.read.text(f"{folder}/ok").collect()) == ["u,a,,", "v"]
