@@ -7,8 +7,13 @@ and starting it again resumes after the last committed micro-batch:
 
 * ``streaming_order_ingest`` appends parsed rows through Spark's file sink,
   whose commit log makes every micro-batch land exactly once;
-* the other jobs merge each micro-batch into a ``VersionedTable``, where a
-  replayed batch rewrites the same version from the same inputs.
+* ``streaming_product_counts`` publishes the complete counts of every
+  micro-batch as a new ``VersionedTable`` version;
+* the pair merge and the latest-product upsert keep their running maxima
+  in Spark's state store and log only changed keys per micro-batch
+  (``ChangeLog``), compacted into the stored table after each run. A
+  replayed batch rewrites the same version or log partition from the same
+  inputs.
 
 The job folder is keyed by the input location, so two inputs never share
 a checkpoint.
@@ -26,7 +31,7 @@ from recfeed.operators.parse import parse_orders
 from recfeed.plans.catalog import catalog
 from recfeed.sources.storage import job_path
 from recfeed.sources.tables import ORDER_EXPORT, table_path
-from recfeed.streaming.store import VersionedTable
+from recfeed.streaming.store import ChangeLog, VersionedTable
 
 ORDER_EXPORT_SCHEMA = "file_name string, line_no bigint, line string"
 PARSED_SCHEMA = "file_name string, line_no bigint, user_id string, item_id string, dt bigint"
@@ -102,24 +107,25 @@ def merge_latest_products(previous: DataFrame | None, batch: DataFrame) -> DataF
     return latest_item_per_user(rows)
 
 
+def _catalogued_order_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    orders = parse_orders(order_export_stream(spark, folder, max_files_per_trigger)).select("user_id", "item_id", "dt")
+    return filter_by_catalog(orders, catalog(spark, folder)).where(F.col("user_id").isNotNull())
+
+
 def incremental_pair_merge(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving catalogue orders into the stored (user, product, latest date) table.
 
-    Each micro-batch of new export files is collapsed to its own latest date
-    per pair first, then merged into the stored pairs; a batch replayed
-    after a failure leaves the table unchanged.
+    The running latest date per pair lives in Spark's state store; each
+    micro-batch logs only the pairs it inserted or raised, so a batch costs
+    as much as its own rows. A replayed batch rewrites its own log partition
+    with the same rows and leaves the table unchanged. After the run the
+    log is compacted into the stored pairs table, which is returned.
     """
     base = _job_folder(spark, "incremental_pair_merge", folder)
-    store = VersionedTable(spark, f"{base}/table", PAIRS_SCHEMA)
-    codes = catalog(spark, folder)
-    orders = parse_orders(order_export_stream(spark, folder, max_files_per_trigger)).select("user_id", "item_id", "dt")
-    catalogued = filter_by_catalog(orders, codes)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_batch(latest_per_user_item(batch), batch_id, merge_latest_pairs)
-
-    _run(catalogued.writeStream.foreachBatch(merge), f"{base}/checkpoint")
-    return store.read()
+    log = ChangeLog(spark, base, PAIRS_SCHEMA)
+    running = _catalogued_order_stream(spark, folder, max_files_per_trigger).groupBy("user_id", "item_id").agg(F.max("dt").alias("dt"))
+    _run(running.writeStream.outputMode("update").foreachBatch(log.append_batch), f"{base}/checkpoint")
+    return log.compact(latest_per_user_item)
 
 
 def streaming_latest_product_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -127,16 +133,18 @@ def streaming_latest_product_upsert(spark: SparkSession, folder: str, max_files_
 
     There is no lateness cut-off: a late line wins whenever its date is
     greater than the stored one, and date ties go to the greater product.
+    The state store keeps each user's best (date, product); each micro-batch
+    logs the users whose best changed, and the log is compacted into the
+    target table keyed by user, which is returned.
     """
     base = _job_folder(spark, "streaming_latest_product_upsert", folder)
-    store = VersionedTable(spark, f"{base}/table", PAIRS_SCHEMA)
-    codes = catalog(spark, folder)
-    orders = parse_orders(order_export_stream(spark, folder, max_files_per_trigger)).select("user_id", "item_id", "dt")
-    catalogued = filter_by_catalog(orders, codes)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        best = latest_item_per_user(latest_per_user_item(batch))
-        store.merge_batch(best, batch_id, merge_latest_products)
-
-    _run(catalogued.writeStream.foreachBatch(upsert), f"{base}/checkpoint")
-    return store.read()
+    log = ChangeLog(spark, base, PAIRS_SCHEMA)
+    best = F.max(F.struct(F.col("dt").isNotNull().alias("has"), F.col("dt").alias("d"), F.col("item_id").alias("i")))
+    running = (
+        _catalogued_order_stream(spark, folder, max_files_per_trigger)
+        .groupBy("user_id")
+        .agg(best.alias("_best"))
+        .select("user_id", F.col("_best.i").alias("item_id"), F.col("_best.d").alias("dt"))
+    )
+    _run(running.writeStream.outputMode("update").foreachBatch(log.append_batch), f"{base}/checkpoint")
+    return log.compact(latest_item_per_user)

@@ -58,3 +58,38 @@ class VersionedTable:
         merged = merge(previous, batch)
         merged.write.mode("overwrite").parquet(self.version_path(batch_id))
         self.spark.createDataFrame([(batch_id,)], "version bigint").coalesce(1).write.mode("overwrite").parquet(self.pointer_path)
+
+
+class ChangeLog:
+    """Changed rows of a streaming aggregation, one Parquet partition per micro-batch.
+
+    A streaming aggregation in update mode keeps the running result for every
+    key in Spark's state store and emits only the keys a micro-batch changed.
+    Appending those rows under ``batch=<id>`` costs as much as the batch, not
+    the whole table; a replayed batch overwrites its own partition with the
+    same rows. For aggregates that only grow (maxima, counts), the current
+    table is the per-key maximum over all logged rows, which ``compact``
+    writes as one table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def append_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id:012d}")
+
+    def changes(self) -> DataFrame:
+        """All logged rows (without the batch column); empty before the first batch."""
+        columns = [f.strip().split(" ")[0] for f in self.schema.split(",")]
+        try:
+            return self.spark.read.parquet(f"{self.path}/changes").select(*columns)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write ``merge(changes)`` as the current table and return it."""
+        table = f"{self.path}/table"
+        merge(self.changes()).write.mode("overwrite").parquet(table)
+        return self.spark.read.schema(self.schema).parquet(table)

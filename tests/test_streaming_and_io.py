@@ -144,3 +144,18 @@ def test_write_delimited_refuses_separator_inside_array_element(spark):
     ok = spark.createDataFrame([("u", ["a", "", None]), ("v", None)], "user_id string, items array<string>")
     write_delimited(ok, f"{folder}/ok")
     assert sorted(r.value for r in spark.read.text(f"{folder}/ok").collect()) == ["u,a,,", "v"]
+
+
+def test_change_log_replay_leaves_table_unchanged(spark):
+    from recfeed.operators.orders import latest_per_user_item
+    from recfeed.streaming.store import ChangeLog
+
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), streaming.PAIRS_SCHEMA)
+    assert log.compact(latest_per_user_item).count() == 0
+    b0 = spark.createDataFrame([("u", "a", 1), ("u", "b", 2)], streaming.PAIRS_SCHEMA)
+    b1 = spark.createDataFrame([("u", "a", 5), ("v", "c", None)], streaming.PAIRS_SCHEMA)
+    log.append_batch(b0, 0)
+    log.append_batch(b1, 1)
+    once = bag(log.compact(latest_per_user_item).collect())
+    log.append_batch(b1, 1)
+    assert bag(log.compact(latest_per_user_item).collect()) == once == bag([("u", "a", 5), ("u", "b", 2), ("v", "c", None)])
