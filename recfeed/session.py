@@ -1,8 +1,9 @@
 """A SparkSession configured for these jobs.
 
 The settings that matter at scale are adaptive execution (coalescing small
-shuffle partitions, splitting skewed join partitions at run time) and a
-shuffle partition count sized to the cluster. Operators never change
+shuffle partitions, splitting skewed join partitions at run time), a
+shuffle partition count sized to the cluster, and a RocksDB state store for
+the streaming merges. Operators never change
 session settings themselves; a deployment passes its own values here or
 builds its session elsewhere.
 """
@@ -19,6 +20,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming merges keep one state row per user or pair; RocksDB keeps it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
