@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from recfeed.functions.fields import digits_to_long, split_csv_record, split_fields, split_quoted_line
 from recfeed.operators.cohorts import (
@@ -243,3 +244,27 @@ def test_candidate_expansion_missing_item(spark):
 def test_vector_table_takes_greatest(spark):
     table = item_vector_table(vectors(spark, [("a", [1.0, 2.0]), ("a", [3.0, 4.0]), ("a", [3.0]), ("a", [1.0, 2.0])]))
     assert [tuple(r) for r in table.collect()] == [("a", [3.0, 4.0])]
+
+
+def test_small_operators(spark):
+    from recfeed.operators.audit import count_distinct_users, count_rows
+    from recfeed.operators.cohorts import count_users_by_activity
+    from recfeed.operators.orders import distinct_keys
+    from recfeed.operators.parse import drop_short_records, project_fields
+
+    records = lines(spark, ["u,i,1", "u,i,", "u,,1"]).select(split_fields("line").alias("fields"))
+    assert [r[0] for r in records.select(F.size("fields")).collect()] == [3, 2, 3]
+    complete = drop_short_records(records, 3)
+    assert complete.count() == 2
+    projected = project_fields(complete, {"user_id": 0, "item_id": 1, "dt": 2, "extra": 7}).collect()
+    assert [tuple(r) for r in projected] == [("u", "i", "1", None), ("u", "", "1", None)]
+
+    df = spark.createDataFrame([("1", "a", 1), ("1", "a", 1), ("12", "b", 2), (None, "c", 3)], TRIPLE)
+    assert count_rows(df).first()[0] == 4
+    assert count_distinct_users(df).first()[0] == 2
+    assert sorted((r.item_id for r in distinct_keys(df, "item_id").collect())) == ["a", "b", "c"]
+    assert count_users_by_activity(df, min_rows=2).first()[0] == 1
+    assert count_users_by_activity(df, max_rows=1).first()[0] == 1
+    listed = spark.createDataFrame([("1",), ("1",), (None,)], "user_id string")
+    kept = exclude_users(df, listed).collect()
+    assert sorted((r.user_id or "") for r in kept) == ["", "12"]
