@@ -268,3 +268,14 @@ def test_small_operators(spark):
     listed = spark.createDataFrame([("1",), ("1",), (None,)], "user_id string")
     kept = exclude_users(df, listed).collect()
     assert sorted((r.user_id or "") for r in kept) == ["", "12"]
+
+
+def test_split_laws_on_export_lines(spark, data_dir):
+    raw = spark.read.parquet(str(data_dir / "odd" / "order_export.parquet"))
+    rows = raw.select("line", split_quoted_line("line").alias("plain"), split_csv_record("line").alias("csv")).collect()
+    assert rows
+    for r in rows:
+        assert ",".join(r.plain) == r.line.replace('"', "").rstrip(","), r.line
+        parsed = next(csv.reader([r.line]))
+        if not any(("," in f) or ('"' in f) for f in parsed):
+            assert r.csv == r.plain + [""] * (len(r.csv) - len(r.plain)), r.line
