@@ -159,3 +159,17 @@ def test_change_log_replay_leaves_table_unchanged(spark):
     once = bag(log.compact(latest_per_user_item).collect())
     log.append_batch(b1, 1)
     assert bag(log.compact(latest_per_user_item).collect()) == once == bag([("u", "a", 5), ("u", "b", 2), ("v", "c", None)])
+
+
+def test_validation_splits_every_row_into_clean_or_quarantine(spark, data_dir):
+    from recfeed.plans import ingest
+    from recfeed.sources.storage import job_path
+
+    folder = str(data_dir / "odd")
+    quarantine = ingest.order_export_validation(spark, folder)
+    clean = ingest.validated_orders(spark, job_path(spark, "order_export_validation", "lines"))
+    total = spark.read.parquet(f"{folder}/order_export.parquet").count()
+    assert clean.count() + quarantine.count() == total
+    assert clean.where("user_id = '' OR item_id = '' OR dt IS NULL OR user_id = 'SERIAL_NUMBER'").count() == 0
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert reasons <= {"header", "short", "no_user", "no_item", "bad_date"}
