@@ -60,21 +60,25 @@ def parse_orders(order_export: DataFrame, keep_line: bool = False) -> DataFrame:
     the date. Only the first nine fields are split out; remarks after them
     are never cut into pieces.
 
-    The typed fields come out of a one-row generator over the split array.
-    Filters on them (including the not-null filters Catalyst infers from
-    joins) then stay above it instead of being pushed down with a copy of the
-    split each, so every line is split exactly once, after any shuffle that
-    spreads the raw lines.
+    The split array passes through a one-row generator before the typed
+    fields are read from it. Filters on those fields (including the not-null
+    filters Catalyst infers from joins) then stay above the generator instead
+    of being pushed down with a copy of the split each, so every line is
+    split exactly once, after any shuffle that spreads the raw lines, and a
+    job computes only the fields it uses.
     """
     line = ["line"] if keep_line else []
     split = order_export.select("file_name", "line_no", *line, split_quoted_line("line", ORDER_MIN_FIELDS + 1).alias("_f"))
-    typed = F.struct(
-        field("_f", ORDER_FIELD_USER).alias("user_id"),
-        field("_f", ORDER_FIELD_ITEM).alias("item_id"),
-        digits_to_long(field("_f", ORDER_FIELD_DATE)).alias("dt"),
-        (F.size("_f") >= ORDER_MIN_FIELDS).alias("complete"),
+    barrier = split.select("file_name", "line_no", *line, F.inline(F.array(F.struct(F.col("_f").alias("_g")))))
+    return barrier.select(
+        "file_name",
+        "line_no",
+        *line,
+        field("_g", ORDER_FIELD_USER).alias("user_id"),
+        field("_g", ORDER_FIELD_ITEM).alias("item_id"),
+        digits_to_long(field("_g", ORDER_FIELD_DATE)).alias("dt"),
+        (F.size("_g") >= ORDER_MIN_FIELDS).alias("complete"),
     )
-    return split.select("file_name", "line_no", *line, F.inline(F.array(typed)))
 
 
 def order_triples(order_export: DataFrame) -> DataFrame:
