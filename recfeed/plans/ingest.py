@@ -228,3 +228,48 @@ def product_order_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRODUCT_ORDER_COUNTS_SQL = f"WITH {PARSED_ORDERS_CTE} SELECT item_id, count(*)::BIGINT AS n_orders FROM parsed_orders GROUP BY item_id"
+
+
+LATENESS_BANDS = ("future", "same_day", "1-2", "3-9", "10-90", "over_90", "unknown")
+
+
+def order_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late order lines arrive: lines and files per band of days between order date and extract date.
+
+    The extract date is the ``yyyyMMdd`` in the file name (``ord_<date>_...``);
+    the order date is the line's date (a 14-digit value is cut to its day).
+    Bands: 'future' (order after extract), 'same_day', '1-2', '3-9', '10-90',
+    'over_90', and 'unknown' when either date is missing or not a calendar
+    day. Every raw line counts, repeats included; this tells how far back a
+    streaming upsert must accept late lines.
+    """
+    orders = parse_orders(tables.order_export(spark, folder)).select("file_name", "dt")
+    extract = F.try_to_date(F.regexp_extract("file_name", r"^ord_([0-9]{8})_", 1), "yyyyMMdd")
+    day = F.when(F.col("dt") >= F.lit(10_000_000_000_000), F.floor(F.col("dt") / 1_000_000)).otherwise(F.col("dt"))
+    ordered = F.try_to_date(day.cast("string"), "yyyyMMdd")
+    late = F.datediff(extract, ordered)
+    band = (
+        F.when(late.isNull(), "unknown")
+        .when(late < 0, "future")
+        .when(late == 0, "same_day")
+        .when(late <= 2, "1-2")
+        .when(late <= 9, "3-9")
+        .when(late <= 90, "10-90")
+        .otherwise("over_90")
+    )
+    return orders.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("file_name").alias("n_files")
+    )
+
+
+ORDER_LATENESS_PROFILE_SQL = f"""WITH {PARSED_ORDERS_CTE},
+dated AS (
+  SELECT file_name,
+         try_strptime(nullif(regexp_extract(file_name, '^ord_([0-9]{{8}})_', 1), ''), '%Y%m%d')::DATE AS extract_day,
+         try_strptime(CAST(CASE WHEN dt >= 10000000000000 THEN dt // 1000000 ELSE dt END AS VARCHAR), '%Y%m%d')::DATE AS order_day
+  FROM parsed_orders),
+late AS (SELECT file_name, date_diff('day', order_day, extract_day) AS d FROM dated)
+SELECT CASE WHEN d IS NULL THEN 'unknown' WHEN d < 0 THEN 'future' WHEN d = 0 THEN 'same_day'
+            WHEN d <= 2 THEN '1-2' WHEN d <= 9 THEN '3-9' WHEN d <= 90 THEN '10-90' ELSE 'over_90' END AS band,
+       count(*)::BIGINT AS n_lines, count(DISTINCT file_name)::BIGINT AS n_files
+FROM late GROUP BY band"""
