@@ -61,3 +61,25 @@ def test_few_item_lists_built_from_counts(spark):
     got = {r.user_id: r for r in users_with_few_items(df, 3).collect()}
     assert got[HOT].n_items == 2 and got[HOT].items == ["a"] + ["b"] * 3000
     assert got["v"].items == ["c"]
+
+
+def test_scan_spread_only_for_narrow_scans(spark):
+    import contextlib
+    import io
+    import tempfile
+
+    from recfeed.sources import tables
+
+    def plan(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        return buf.getvalue()
+
+    rows = [(f"ord_2018010{k % 9 + 1}_00.csv", k, f'"o","p","c","u{k}","t","i","n","s","20180101"') for k in range(400)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    export = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    export.coalesce(1).write.parquet(f"{folder}/one/order_export.parquet")
+    export.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(f"{folder}/many/order_export.parquet")
+    assert "REPARTITION_BY_NUM" in plan(tables.order_export(spark, f"{folder}/one"))
+    assert "REPARTITION_BY_NUM" not in plan(tables.order_export(spark, f"{folder}/many"))
