@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recfeed.sources.storage import parallelism
+
 
 def dense_ids(keys: DataFrame, key: str, id_col: str, partitions: int | None = None) -> DataFrame:
     """``(key, id)`` for the distinct non-null keys, ids dense from 0."""
-    n = partitions or keys.sparkSession.sparkContext.defaultParallelism
+    n = partitions or parallelism(keys.sparkSession)
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct().repartition(n, key)
     tagged = distinct.withColumn("_part", F.spark_partition_id())
     local = tagged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(key)) - 1)

@@ -22,7 +22,7 @@ from recfeed.operators.features import candidate_positions
 from recfeed.operators.indexing import dense_ids
 from recfeed.plans.alignment import aligned_split
 from recfeed.sources import tables
-from recfeed.sources.storage import cut_lineage
+from recfeed.sources.storage import checkpoint_dir, cut_lineage
 
 RANK = 16
 ITERATIONS = 10
@@ -41,7 +41,7 @@ def implicit_factor_scores(spark: SparkSession, folder: str) -> DataFrame:
     als = ALS(
         rank=RANK, maxIter=ITERATIONS, regParam=REG, alpha=ALPHA, implicitPrefs=True,
         userCol="uid", itemCol="iid", ratingCol="weight", seed=SEED, coldStartStrategy="nan",
-        checkpointInterval=5 if spark.sparkContext.getCheckpointDir() else -1,
+        checkpointInterval=5 if checkpoint_dir(spark) else -1,
     )
     model = als.fit(ratings)
     user_f = model.userFactors.withColumnRenamed("id", "uid").withColumnRenamed("features", "uf")

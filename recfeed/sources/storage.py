@@ -35,7 +35,21 @@ def job_path(spark: SparkSession, job: str, *parts: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's reliable checkpoint directory, or None when it has none."""
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) expose only the setting.
+        found = None
+    return found or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster, or the shuffle partition count where the context is not reachable."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
