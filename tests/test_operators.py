@@ -61,6 +61,8 @@ def test_csv_record_matches_python_csv(spark):
         ',lead',
         '"",""',
         'plain,"quoted ""inner"" text",end',
+        '"cut","short inside, quotes',
+        '"a","b',
     ]
     got = [r[0] for r in lines(spark, samples).select(split_csv_record("line")).collect()]
     want = [next(csv.reader([s])) for s in samples]
