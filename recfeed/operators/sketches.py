@@ -25,12 +25,14 @@ def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = 0.01) -> Da
     return df.agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(name))
 
 
-def heavy_hitters(df: DataFrame, col: str, share: float, name: str = "n") -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, share: float, name: str = "n", total: int | None = None) -> DataFrame:
     """Values of ``col`` carried by at least ``share`` of all rows, with their counts.
 
-    Null is a value like any other. The total row count is one scalar job.
+    Null is a value like any other. The total row count is one scalar job
+    unless the caller passes it (for example from a plain count of the
+    source table, which Parquet answers without decoding any column).
     """
-    total = df.count()
+    total = df.count() if total is None else total
     threshold = share * total
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
     return counts.where(F.col(name) >= F.lit(threshold))

@@ -212,7 +212,8 @@ def approx_order_user_count(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
     """Product codes carrying at least one percent of all raw order lines, with their counts."""
     items = parse_orders(tables.order_export(spark, folder)).select("item_id")
-    return heavy_hitters(items, "item_id", share=0.01, name="n_orders_approx")
+    total = tables.load_table(spark, folder, tables.ORDER_EXPORT).count()
+    return heavy_hitters(items, "item_id", share=0.01, name="n_orders_approx", total=total)
 
 
 APPROX_HEAVY_PRODUCTS_SQL = f"""WITH {PARSED_ORDERS_CTE},
