@@ -173,3 +173,21 @@ def test_validation_splits_every_row_into_clean_or_quarantine(spark, data_dir):
     assert clean.where("user_id = '' OR item_id = '' OR dt IS NULL OR user_id = 'SERIAL_NUMBER'").count() == 0
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons <= {"header", "short", "no_user", "no_item", "bad_date"}
+
+
+def test_sorted_export_returns_rows_in_written_part_order(spark, data_dir):
+    import glob
+
+    from recfeed.plans import activity
+    from recfeed.sources.storage import job_path
+
+    returned = activity.sorted_train_export(spark, str(data_dir / "odd")).collect()
+    folder = job_path(spark, "sorted_train_export", "text").replace("file:", "")
+    written = []
+    for part in sorted(glob.glob(f"{folder}/part-*")):
+        with open(part) as fh:
+            written += [line.rstrip("\n") for line in fh]
+    as_lines = [",".join("" if v is None else str(v) for v in r) for r in returned]
+    assert written == as_lines
+    users = [r.user_id for r in returned]
+    assert users == sorted(users)
