@@ -9,6 +9,7 @@ makes visible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recfeed.operators.cohorts import distinct_item_bands, join_user_cohort, users_with_few_items, users_with_many_items
 from recfeed.operators.orders import filter_blank_item
@@ -83,3 +84,29 @@ per_user AS (SELECT user_id, count(DISTINCT item_id) AS n_items, count(*) AS n_r
 SELECT CASE WHEN n_items <= 3 THEN '1-3' WHEN n_items = 4 THEN '4' ELSE '5+' END AS band,
        count(*)::BIGINT AS n_users, sum(n_rows)::BIGINT AS n_rows
 FROM per_user GROUP BY band"""
+
+
+def order_user_product_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subscriber and product: order lines, distinct order days, first and last day.
+
+    Lines with a present product code count, repeats included; the day is the
+    order date's ``yyyyMMdd`` (a 14-digit date is cut to its day). Many lines
+    on one day point at redelivered or duplicated lines, many days at repeat
+    purchases.
+    """
+    orders = present_orders(spark, folder).where(F.col("user_id").isNotNull())
+    day = F.when(F.col("dt") >= F.lit(10_000_000_000_000), F.floor(F.col("dt") / 1_000_000)).otherwise(F.col("dt")).cast("bigint")
+    return orders.groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct(day).alias("n_days"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+    )
+
+
+ORDER_USER_PRODUCT_DAYS_SQL = f"""WITH {PRESENT_ORDERS_CTE},
+days AS (SELECT user_id, item_id, CASE WHEN dt >= 10000000000000 THEN dt // 1000000 ELSE dt END AS day
+         FROM present_orders WHERE user_id IS NOT NULL)
+SELECT user_id, item_id, count(*)::BIGINT AS n_lines, count(DISTINCT day)::BIGINT AS n_days,
+       min(day)::BIGINT AS first_day, max(day)::BIGINT AS last_day
+FROM days GROUP BY user_id, item_id"""

@@ -62,3 +62,54 @@ USERS_WITHOUT_FEATURES_SQL = f"""WITH {ALIGNED_CTE}, {LABEL_FIELDS_CTE}
 SELECT user_id, count(*)::BIGINT AS n_train_rows FROM aligned_train
 WHERE user_id NOT IN (SELECT fields[51] FROM label_fields WHERE fields[51] IS NOT NULL)
 GROUP BY user_id"""
+
+
+def profile_feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """For each of the model's 35 profile features, how many aligned training users have it filled.
+
+    ``position`` is the feature's 1-based place in the model input and
+    ``selector`` its selector entry. ``n_users`` counts the distinct users of
+    the aligned training set; ``n_filled`` those with at least one profile
+    line whose value is present and not empty; ``share`` = n_filled / n_users.
+    """
+    train, _ = aligned_split(spark, folder)
+    users = train.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    n_users = users.count()
+    records = select_user_features(label_fields(tables.user_labels(spark, folder)), MODEL_FEATURE_SELECTOR, LABEL_KEY_FIELD)
+    aligned = records.join(users, on="user_id", how="left_semi")
+    filled = aligned.select("user_id", F.posexplode("features").alias("_pos", "_v")).where(
+        F.col("_v").isNotNull() & (F.col("_v") != "")
+    )
+    per_position = filled.select("user_id", "_pos").distinct().groupBy("_pos").agg(F.count(F.lit(1)).alias("n_filled"))
+    positions = spark.createDataFrame(list(enumerate(MODEL_FEATURE_SELECTOR)), "_pos int, selector int")
+    counts = positions.join(per_position, on="_pos", how="left")
+    n_filled = F.coalesce(F.col("n_filled"), F.lit(0))
+    return counts.select(
+        (F.col("_pos") + 1).cast("int").alias("position"),
+        "selector",
+        F.lit(n_users).cast("bigint").alias("n_users"),
+        n_filled.cast("bigint").alias("n_filled"),
+        F.when(F.lit(n_users) > 0, n_filled / F.lit(n_users)).alias("share"),
+    )
+
+
+def _coverage_sql() -> str:
+    picks = ", ".join(f"fields[{r + 1}]" for r in raw_positions(MODEL_FEATURE_SELECTOR, [0, LABEL_KEY_FIELD]))
+    selector = ", ".join(str(v) for v in MODEL_FEATURE_SELECTOR)
+    return f"""WITH {ALIGNED_CTE}, {LABEL_FIELDS_CTE},
+users AS (SELECT DISTINCT user_id FROM aligned_train),
+records AS (SELECT fields[51] AS user_id, [{picks}] AS features FROM label_fields),
+aligned AS (SELECT * FROM records WHERE user_id IN (SELECT user_id FROM users)),
+filled AS (SELECT DISTINCT user_id, i AS pos FROM aligned, range(1, 36) t(i)
+           WHERE features[i] IS NOT NULL AND features[i] <> ''),
+positions AS (SELECT i AS pos, [{selector}][i] AS selector FROM range(1, 36) t(i))
+SELECT p.pos::INTEGER AS position, p.selector::INTEGER AS selector,
+       (SELECT count(*) FROM users)::BIGINT AS n_users,
+       count(f.user_id)::BIGINT AS n_filled,
+       CASE WHEN (SELECT count(*) FROM users) > 0
+            THEN count(f.user_id) / (SELECT count(*) FROM users) END AS share
+FROM positions p LEFT JOIN filled f ON f.pos = p.pos
+GROUP BY p.pos, p.selector"""
+
+
+PROFILE_FEATURE_COVERAGE_SQL = _coverage_sql()
