@@ -92,9 +92,15 @@ def catalog_codes(product_export: DataFrame) -> DataFrame:
 
 
 def label_fields(user_labels: DataFrame) -> DataFrame:
-    """Profile lines split on commas: user_id (field 50), n_fields, fields."""
-    fields = split_fields("line", ",")
-    return user_labels.select(fields.alias("fields")).select(
+    """Profile lines split on commas: user_id (field 50), n_fields, fields.
+
+    The split array passes through a one-row generator, as in
+    ``parse_orders``, so filters that Catalyst infers on the key or the
+    selected features are not pushed below it with a full split each.
+    """
+    split = user_labels.select(split_fields("line", ",").alias("_f"))
+    barrier = split.select(F.inline(F.array(F.struct(F.col("_f").alias("fields")))))
+    return barrier.select(
         field("fields", LABEL_KEY_FIELD).alias("user_id"),
         F.size("fields").alias("n_fields"),
         "fields",
