@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ CHUNK_CHARS = 1_500_000
 
 #: Pieces that the tokenizers library encodes as one text.
 PIECES_PER_TEXT = 200
+#: How byte-level vocabularies write a blank.
+BLANK = "\u0120"
 
 IDS = np.dtype("<u4")
 
@@ -49,14 +51,15 @@ class PieceCache(dict):
 class BatchEncoder:
     """Encodes lists of texts, remembering the ids of pieces seen before."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        """``encode_pieces`` gives the ids of pieces in any order, and where each piece's ids begin and how many it has."""
         self.encode_pieces = encode_pieces
         self._reset()
 
     def _reset(self) -> None:
         self.slots = PieceCache()
         self.ids = np.zeros(0, IDS)
-        self.ends = np.zeros(1, np.int64)
+        self.begins = self.sizes = np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the offset of each text's ids (one more than texts)."""
@@ -66,13 +69,12 @@ class BatchEncoder:
         slots = self.slots
         found = np.fromiter((slots[p] for p in pieces), np.int64, len(pieces))
         if slots.fresh:
-            new = self.encode_pieces(slots.fresh)
-            sizes = np.fromiter(map(len, new), np.int64, len(new))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in new for i in x), IDS, int(sizes.sum()))])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            ids, begins, sizes = self.encode_pieces(slots.fresh)
+            self.begins = np.concatenate([self.begins, len(self.ids) + begins])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, ids])
             slots.fresh = []
-        begins = self.ends[found]
-        sizes = self.ends[found + 1] - begins
+        begins, sizes = self.begins[found], self.sizes[found]
         upto = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[gather(begins, sizes, upto)]
         return ids, upto[np.concatenate([[0], np.cumsum(per_text)])]
@@ -110,23 +112,36 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts]
 
 
-def library_pieces(library, pieces: list[str]) -> list[list[int]]:
-    """Ids of every piece by the tokenizers library.
+def merged_pieces(ranks: dict[bytes, int], pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, begins and sizes of pieces by :func:`merge_piece`."""
+    found = [merge_piece(p.encode(), ranks) for p in pieces]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter((i for ids in found for i in ids), IDS, int(sizes.sum())), np.cumsum(sizes) - sizes, sizes
+
+
+def library_pieces(library, with_blank: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, begins and sizes of pieces by the tokenizers library.
 
     A blank before a non-space always begins a piece, so pieces that begin so
-    can share a text, which saves most of the cost of a call; the others are
-    encoded one by one.
+    can share a text, which saves most of the cost of a call: there, the ids
+    whose token begins with a blank (``with_blank``) begin the pieces. The
+    other pieces are encoded one by one.
     """
-    shared = [i for i, p in enumerate(pieces) if p[0] == " " and len(p) > 1 and not p[1].isspace()]
-    groups = [shared[i : i + PIECES_PER_TEXT] for i in range(0, len(shared), PIECES_PER_TEXT)]
-    found: list[list[int]] = [[] for _ in pieces]
-    for group, text in zip(groups, library.encode_batch(["".join(pieces[i] for i in g) for g in groups], add_special_tokens=False), strict=True):
-        for word, token in zip(text.word_ids, text.ids, strict=True):
-            found[group[word]].append(token)
-    alone = [i for i, ids in enumerate(found) if not ids]
-    for i, text in zip(alone, library.encode_batch_fast([pieces[i] for i in alone], add_special_tokens=False), strict=True):
-        found[i] = text.ids
-    return found
+    joins = np.fromiter((p[0] == " " and len(p) > 1 and not p[1].isspace() for p in pieces), bool, len(pieces))
+    shared = [p for p, join in zip(pieces, joins.tolist(), strict=True) if join]
+    texts = ["".join(shared[i : i + PIECES_PER_TEXT]) for i in range(0, len(shared), PIECES_PER_TEXT)]
+    together = [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    alone = [e.ids for e in library.encode_batch_fast([p for p, join in zip(pieces, joins.tolist(), strict=True) if not join], add_special_tokens=False)]
+    ids = np.array([i for part in together for i in part], IDS)
+    starts = np.flatnonzero(with_blank[ids])
+    single = np.fromiter(map(len, alone), np.int64, len(alone))
+    begins = np.empty(len(pieces), np.int64)
+    begins[joins] = starts
+    begins[~joins] = len(ids) + np.cumsum(single) - single
+    sizes = np.empty(len(pieces), np.int64)
+    sizes[joins] = np.diff(starts, append=len(ids))
+    sizes[~joins] = single
+    return np.concatenate([ids, np.array([i for part in alone for i in part], IDS)]), begins, sizes
 
 
 @lru_cache(maxsize=2)
@@ -143,9 +158,10 @@ def encoder(path: str) -> BatchEncoder:
 
         library = Tokenizer.from_file(path)
         library.encode_special_tokens = True
-        return BatchEncoder(lambda pieces: library_pieces(library, pieces))
+        with_blank = np.array([(library.id_to_token(i) or "").startswith(BLANK) for i in range(library.get_vocab_size())])
+        return BatchEncoder(partial(library_pieces, library, with_blank))
     ranks = read_ranks(path)
-    return BatchEncoder(lambda pieces: [merge_piece(p.encode(), ranks) for p in pieces])
+    return BatchEncoder(partial(merged_pieces, ranks))
 
 
 @lru_cache(maxsize=2)
