@@ -23,7 +23,7 @@ from recfeed.llm.words import BYTE_VALUES, Words, mixed, run_hashes, text_window
 LABELLED_DOCUMENTS = 20_000
 BUCKET_BITS = 17
 #: Weight of the corpus distribution, in n-grams, when the trusted one is smoothed.
-SMOOTHING = 10_000.0
+SMOOTHING = 100_000.0
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 RULE_COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -143,11 +143,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOC
     place the threshold. Without such labels every ratio is 0 and nothing is
     rejected.
     """
-    good = (F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)
-    marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
-    sample = F.broadcast(hashed_sample(marks, "doc_id", labelled).select("doc_id", "good", (F.crc32(F.col("doc_id").cast("string")) % 2 == 0).alias("fits")))
+    marks = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"), F.coalesce(F.max("toxic"), F.lit(0)).alias("toxic"))
+    sample = F.broadcast(hashed_sample(marks, "doc_id", labelled).select("doc_id", "good", "toxic", (F.crc32(F.col("doc_id").cast("string")) % 2 == 0).alias("fits")))
     known = docs.select("doc_id", "text").join(sample, "doc_id", "left")
-    corpus, target = bucket_counts(known.withColumn("trusted", F.coalesce(F.col("good") & F.col("fits"), F.lit(False))))
+    corpus, target = bucket_counts(known.withColumn("trusted", F.coalesce(F.expr("good and fits and toxic = 0"), F.lit(False))))
     if not target.any():
         return QualityModel(np.zeros(len(corpus)), float("-inf"))
     share = (corpus + 0.5) / (corpus + 0.5).sum()
