@@ -174,11 +174,11 @@ def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(t for t, _ in tokens), np.uint8), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def chunks(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``CHUNK_CHARS`` characters."""
+def chunks(texts: list[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
+    """The texts in order, in lists of at most ``chars`` characters; a longer text is alone."""
     part, size = [], 0
     for text in texts:
-        if part and size + len(text) > CHUNK_CHARS:
+        if part and size + len(text) > chars:
             yield part
             part, size = [], 0
         part.append(text)
