@@ -190,7 +190,7 @@ def cut_passages(docs: DataFrame, examples: DataFrame) -> DataFrame:
                     spans = zip(rows.column("start").to_pylist(), rows.column("size").to_pylist(), strict=True)
                     yield pa.RecordBatch.from_arrays([*rows.select(names[:-1]).columns, pa.array([data[a : a + n] for a, n in spans], pa.binary())], names=names)
 
-    return docs.join(wanted, ["doc_id", "version"], "left").select("text", "passages").mapInArrow(cut, "anchor long, content long, copies long, i int, j int, passage binary")
+    return docs.join(wanted, ["doc_id", "version"], "left").mapInArrow(cut, "anchor long, content long, copies long, i int, j int, passage binary")
 
 
 def index_passages(passages: DataFrame, length: int) -> DataFrame:
@@ -228,13 +228,16 @@ def index_passages(passages: DataFrame, length: int) -> DataFrame:
 def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else in ``docs``.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept,
-    the remaining bytes joined. All strings are judged on the input, within one
-    document or across several, and every copy is removed. Null texts count as
-    empty. Repeated rows are copies of each other.
+    Replaces ``text`` by n_bytes, n_removed, n_spans (maximal removed runs) and
+    kept, the remaining bytes joined; other columns stay, except any named like
+    these. All strings are judged on the input, within one document or across
+    several, and every copy is removed. Null texts count as empty. Repeated rows
+    are copies of each other.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.hash("text"))
-    passages = written(find_passages(texts, length, anchor), "passages")
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept")]
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.alias("text"), F.hash(text).alias("version"), F.struct(F.lit(0), *others).alias("others"))
+    passages = written(find_passages(texts.drop("others"), length, anchor), "passages")
     again = passages.groupBy("anchor").count().where("count > 1").select("anchor")
     repeated = written(passages.join(again, "anchor"), "repeated-passages")
     distinct = written(repeated.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "size")).alias("example")), "distinct-passages")
@@ -259,13 +262,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append((len(data), len(data) - len(kept), len(merged), kept))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)] if rows else [pa.array([], k) for k in [pa.int64()] * 3 + [pa.binary()]]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("others"), *columns], names=["doc_id", "others", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(found, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Both joins take the same columns of the documents, so that these are shuffled once.
+    joined = texts.join(found, ["doc_id", "version"], "left")
+    schema = f"doc_id long, others {texts.schema['others'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
+    return joined.mapInArrow(remove, schema).select("doc_id", *(F.col("others")[c].alias(c) for c in others), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def documents_without_repeats(spark, sf_dir: str) -> DataFrame:
     """What is left of every document once strings of 400 bytes that occur again are removed."""
-    kept = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    kept = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
