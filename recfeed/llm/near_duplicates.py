@@ -28,6 +28,9 @@ SKETCH_WORDS = 32
 BLOCK = 4096
 #: Characters sketched in one go.
 SKETCHED_CHARS = 500_000
+#: What names a block of documents to compare.
+PLACE = ["band", "i", "j"]
+PAIRS = pa.schema([*((name, pa.int64()) for name in (*PLACE, "a", "b")), ("sure", pa.bool_())]).empty_table()
 #: Words per shingle, and least similarity in percent.
 SHINGLE, SIMILARITY = 5, 80
 
@@ -151,26 +154,32 @@ def shared_bands(sets: DataFrame) -> DataFrame:
     Bands with the same documents are one group. A large group is dealt into
     blocks and every pair of blocks becomes a task's work.
     """
-    rows = sets.select("doc_id", F.explode("keys").alias("key"))
+    rows = sets.select("doc_id", F.explode("keys").alias("key")).repartition("key")
     members = rows.groupBy("key").agg(F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members")).where("size > 1")
     groups = rows.join(members, "key").select(F.xxhash64("members", "size").alias("band"), "size", "doc_id").distinct()
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = groups.select("band", "doc_id", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id", "band"), blocks).cast("int").alias("block"))
-    other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = groups.select("band", "doc_id", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id", "band"), blocks).alias("block"))
+    other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return other.select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id")
 
 
-def spanning_pairs(sketches: np.ndarray, sizes: np.ndarray, similarity: int, linked: list[tuple[int, int]], refuted: set[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Pairs that connect all rows whose sketches allow it, given pairs known to be linked or not."""
+def spanning_pairs(sketches: np.ndarray, sizes: np.ndarray, similarity: int, linked: list[list[int]], refuted: list[list[int]]) -> list[tuple[int, int, bool]]:
+    """Pairs to compare so that all similar rows end up connected, and whether each is expected to be similar.
+
+    Rows whose sketches are clearly close enough are connected by as few pairs
+    as possible. Between the groups that this gives, every pair that is close
+    enough at all is returned: tokens that share a bit hide a few differences.
+    ``linked`` and ``refuted`` are pairs already compared.
+    """
     group = np.arange(len(sizes))
     for a, b in linked:
         group[group == group[b]] = group[a]
-    waiting = np.ones(len(sizes), bool)
-    found = []
-    barred: dict[int, list[int]] = {}
+    barred: dict[int, set[int]] = {}
     for a, b in refuted:
-        barred.setdefault(a, []).append(b)
-        barred.setdefault(b, []).append(a)
+        barred.setdefault(a, set()).add(b)
+        barred.setdefault(b, set()).add(a)
+    waiting = np.ones(len(sizes), bool)
+    found, doubtful = [], []
     for start in range(len(sizes)):
         if not waiting[start]:
             continue
@@ -181,42 +190,47 @@ def spanning_pairs(sketches: np.ndarray, sizes: np.ndarray, similarity: int, lin
             others = np.flatnonzero(waiting)
             if not len(others):
                 break
+            allowed = most_difference(sizes[others] + sizes[row], similarity)
             distance = np.bitwise_count(sketches[others] ^ sketches[row]).sum(1, dtype=np.int64)
-            near = others[(distance <= most_difference(sizes[others] + sizes[row], similarity)) & (100 * np.minimum(sizes[others], sizes[row]) >= similarity * np.maximum(sizes[others], sizes[row]))]
-            for other in near.tolist():
-                if waiting[other] and other not in barred.get(row, ()):
-                    found.append((row, other))
+            near = (distance <= allowed) & (100 * np.minimum(sizes[others], sizes[row]) >= similarity * np.maximum(sizes[others], sizes[row]))
+            hidden = 4 + 3 * allowed * allowed // (64 * SKETCH_WORDS)
+            for other, sure in zip(others[near].tolist(), (distance + hidden <= allowed)[near].tolist(), strict=True):
+                if other in barred.get(row, ()):
+                    continue
+                if not sure:
+                    doubtful.append((row, other))
+                elif waiting[other]:
+                    found.append((row, other, True))
                     joined = np.flatnonzero(group == group[other])
                     waiting[joined] = False
+                    group[joined] = group[start]
                     frontier += joined.tolist()
-    return found
+    return found + [(a, b, False) for a, b in doubtful if group[a] != group[b]]
 
 
 def candidate_pairs(blocks: DataFrame, tested: DataFrame, similarity: int) -> DataFrame:
-    """Untested pairs that would connect the documents of each block: band, i, j, a, b."""
+    """Untested pairs that would connect the documents of each block: band, i, j, a, b, sure."""
 
     def connect(rows: pa.Table, known: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return PAIRS
         rows = rows.sort_by("doc_id")
         ids = rows.column("doc_id").to_numpy()
         sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(ids), SKETCH_WORDS)
-        ends = np.searchsorted(ids, np.stack([known.column("a").to_numpy(), known.column("b").to_numpy()], 1)).reshape(-1, 2).tolist()
-        right = known.column("linked").to_pylist()
-        linked = [(a, b) for (a, b), ok in zip(ends, right, strict=True) if ok]
-        refuted = {(a, b) for (a, b), ok in zip(ends, right, strict=True) if not ok}
-        found = np.array(spanning_pairs(sketches, rows.column("n_shingles").to_numpy(), similarity, linked, refuted), np.int64).reshape(-1, 2)
-        a, b = ids[found.min(1)], ids[found.max(1)]
-        place = [pa.array(np.full(len(a), rows.column(c)[0].as_py()), t) for c, t in (("band", pa.int64()), ("i", pa.int32()), ("j", pa.int32()))]
-        return pa.table([*place, pa.array(a), pa.array(b)], names=["band", "i", "j", "a", "b"])
+        ends = np.searchsorted(ids, np.stack([known.column("a").to_numpy(), known.column("b").to_numpy()], 1)).reshape(-1, 2)
+        linked = known.column("linked").to_numpy().astype(bool)
+        pairs = spanning_pairs(sketches, rows.column("n_shingles").to_numpy(), similarity, ends[linked].tolist(), ends[~linked].tolist())
+        found = np.array(pairs, np.int64).reshape(-1, 3)
+        place = [np.full(len(found), rows.column(c)[0].as_py()) for c in PLACE]
+        return pa.Table.from_arrays([pa.array(c) for c in (*place, ids[found[:, :2].min(1)], ids[found[:, :2].max(1)], found[:, 2] == 1)], schema=PAIRS.schema)
 
-    place = ["band", "i", "j"]
-    return blocks.groupBy(*place).cogroup(tested.groupBy(*place)).applyInArrow(lambda rows, known: connect(rows, known) if rows.num_rows else PAIRS, "band long, i int, j int, a long, b long")
+    return blocks.groupBy(*PLACE).cogroup(tested.groupBy(*PLACE)).applyInArrow(connect, "band long, i long, j long, a long, b long, sure boolean")
 
 
-PAIRS = pa.table({"band": pa.array([], pa.int64()), "i": pa.array([], pa.int32()), "j": pa.array([], pa.int32()), "a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-
-
-def linked_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """Compare the shingles of every pair ``a``, ``b``: adds ``linked``."""
+    met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = written(docs.select("doc_id", "text").join(met, "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,24 +264,20 @@ def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, similarit
     sets = written(sketch_documents(docs, shingle, similarity), "shingle-sets")
     first = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first")).where("first is not null")
     distinct = sets.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = written(shared_bands(distinct), "shared-bands")
-    met = groups.select("doc_id").distinct()
-    texts = written(docs.select("doc_id", "text").join(met, "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
-    blocks = groups.join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    place = ["band", "i", "j"]
-    tested = links = None
+    blocks = written(shared_bands(distinct).join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id"), "shared-bands")
+    tested = docs.sparkSession.createDataFrame([], "band long, i long, j long, a long, b long, linked boolean")
+    links = tested.select("a", "b")
     while True:
-        known = docs.sparkSession.createDataFrame([], "band long, i int, j int, a long, b long, linked boolean") if tested is None else tested
-        pairs = written(candidate_pairs(blocks, known, similarity), "candidate-pairs")
-        judged = written(linked_pairs(pairs.select("a", "b").distinct(), texts, shingle, similarity), "judged-pairs")
-        links = judged.where("linked") if links is None else links.union(judged.where("linked"))
-        results = pairs.join(judged, ["a", "b"]).select(*place, "a", "b", "linked")
-        refuted = results.where("not linked").select(*place).distinct()
-        if refuted.isEmpty():
+        pairs = written(candidate_pairs(blocks, tested, similarity), "candidate-pairs")
+        judged = written(linked_pairs(pairs.select("a", "b").distinct(), docs, shingle, similarity), "judged-pairs")
+        links = links.union(judged.where("linked").select("a", "b"))
+        results = pairs.join(judged, ["a", "b"])
+        mistaken = results.where("sure and not linked").select(*PLACE).distinct()
+        if mistaken.isEmpty():
             break
-        tested = written((results if tested is None else tested.union(results)).join(refuted, place, "left_semi"), "tested-pairs")
-        blocks = blocks.join(refuted, place, "left_semi")
-    component = connected_components(links.select("a", "b"))
+        tested = written(tested.unionByName(results.drop("sure")).join(mistaken, PLACE, "left_semi"), "tested-pairs")
+        blocks = blocks.join(mistaken, PLACE, "left_semi")
+    component = connected_components(links)
     grouped = first.join(component, F.col("first") == F.col("id"), "left").select("digest", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     return sets.select("doc_id", "n_shingles", "digest").join(grouped, ["digest", "n_shingles"], "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
