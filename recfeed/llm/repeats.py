@@ -25,9 +25,9 @@ from recfeed.llm.words import BASE, BYTE_VALUES, INVERSE, mixed, powers, run_has
 #: Length of strings that may occur only once, and of the k-grams that anchor them.
 LENGTH, ANCHOR = 400, 128
 #: Bytes indexed together.
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 2 << 20
 #: Distinct passages of an anchor indexed together; more are indexed block by block.
-BLOCK = 4096
+BLOCK = 2048
 #: Ends a passage in the index; no UTF-8 text has this byte.
 SEPARATOR = b"\xff"
 POSITION_BITS = np.uint64(31)
