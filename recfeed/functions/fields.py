@@ -58,15 +58,16 @@ def split_quoted_line(line: str | Column, limit: int = -1) -> Column:
 
 # Possessive quantifiers: a run of ordinary characters is one regex step, so
 # long remarks cannot exhaust the matcher's stack through backtracking.
-_CSV_TOKEN = r'(?<=^|,)("(?:[^"]++|"")*+"?|[^,]*+)'
-_CSV_QUOTED = r'^"((?:[^"]++|"")*+)"?$'
+_CSV_TOKEN = r'(?<=^|,)("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
+_CSV_QUOTED = r'^"((?:[^"]++|"")*+)"?([^,]*+)$'
 
 
 def split_csv_record(line: str | Column) -> Column:
     """Split a line as one CSV record with ``"`` as the quote character.
 
     A quoted field keeps its commas, its enclosing quotes are removed and a
-    doubled quote inside it stands for one quote. Empty fields are empty
+    doubled quote inside it stands for one quote. Text between the closing
+    quote and the next comma belongs to the field as it is. Empty fields are empty
     strings and trailing empty fields are kept. An unterminated quoted field
     at the end of a cut-short line runs to the end of the line.
     """
@@ -75,7 +76,7 @@ def split_csv_record(line: str | Column) -> Column:
         tokens,
         lambda t: F.when(
             t.startswith('"'),
-            F.replace(F.regexp_extract(t, _CSV_QUOTED, 1), F.lit('""'), F.lit('"')),
+            F.concat(F.replace(F.regexp_extract(t, _CSV_QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(t, _CSV_QUOTED, 2)),
         ).otherwise(t),
     )
 

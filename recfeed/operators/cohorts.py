@@ -3,7 +3,9 @@
 Every membership test is a semi-join on the exact key, never a search in a
 joined string, so no user is lost or matched by a substring. Per-user
 counts aggregate partially on the map side, so a subscriber owning a large
-share of all rows adds one partial row per map task to the shuffle.
+share of all rows adds one partial row per map task to the shuffle. Key sets
+are written before they are joined: Spark splits a skewed join partition only
+when both sides come straight from a shuffle, which an aggregate does not.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recfeed.sources.storage import cut_lineage
+
 
 def _bounded(df: DataFrame, col: str, lo: int | None, hi: int | None) -> DataFrame:
     cond = F.lit(True)
@@ -41,7 +45,7 @@ def keep_active_users(df: DataFrame, min_rows: int = 4, user: str = "user_id") -
 
 def restrict_to_active_users(df: DataFrame, activity_source: DataFrame, min_rows: int = 4, user: str = "user_id") -> DataFrame:
     """Rows of ``df`` whose user has at least ``min_rows`` rows in ``activity_source``."""
-    active = user_activity(activity_source, min_rows=min_rows, user=user).select(user)
+    active = cut_lineage(user_activity(activity_source, min_rows=min_rows, user=user).select(user), "active_users")
     return df.join(active, on=user, how="left_semi").select(*df.columns)
 
 
@@ -52,7 +56,7 @@ def rows_of_frequent_users(df: DataFrame, min_rows: int = 5, user: str = "user_i
     a window would put every row of the busiest user into one task, while
     the counts aggregate partially and the join splits skewed partitions.
     """
-    counts = user_activity(df, min_rows=min_rows, user=user)
+    counts = cut_lineage(user_activity(df, min_rows=min_rows, user=user), "frequent_users")
     return df.join(counts, on=user, how="inner").select(*df.columns, "n_rows")
 
 
@@ -96,7 +100,8 @@ def distinct_item_bands(df: DataFrame, user: str = "user_id", item: str = "item_
 def join_user_cohort(orders: DataFrame, cohort: DataFrame, user: str = "user_id") -> DataFrame:
     """Order rows of cohort users, each with the cohort's columns."""
     extra = [c for c in cohort.columns if c != user and c not in orders.columns]
-    return orders.join(cohort, on=user, how="inner").select(*orders.columns, *extra)
+    written = cut_lineage(cohort.select(user, *extra), "user_cohort")
+    return orders.join(written, on=user, how="inner").select(*orders.columns, *extra)
 
 
 def exclude_users(df: DataFrame, users: Iterable[str] | DataFrame, user: str = "user_id") -> DataFrame:

@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recfeed.sources.storage import parallelism
+#: Partitions that keys are numbered in. The numbering depends on it, so it does not follow the cluster's size.
+PARTITIONS = 64
 
 
-def dense_ids(keys: DataFrame, key: str, id_col: str, partitions: int | None = None) -> DataFrame:
+def dense_ids(keys: DataFrame, key: str, id_col: str, partitions: int = PARTITIONS) -> DataFrame:
     """``(key, id)`` for the distinct non-null keys, ids dense from 0."""
-    n = partitions or parallelism(keys.sparkSession)
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct().repartition(n, key)
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct().repartition(partitions, key)
     tagged = distinct.withColumn("_part", F.spark_partition_id())
     local = tagged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(key)) - 1)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

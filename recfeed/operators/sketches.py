@@ -1,7 +1,7 @@
 """Approximate and threshold statistics for monitoring at full scale.
 
-* Distinct counts use Spark's HyperLogLog++ aggregate: each task keeps a
-  fixed-size register array, merged after the shuffle, so memory does not
+* Distinct counts use Spark's HyperLogLog sketch aggregate: each task keeps
+  a sketch of bounded size, merged after the shuffle, so memory does not
   grow with the number of users and a hot key costs nothing extra.
 * Heavy hitters count every key with a partial (map-side) hash aggregate
   and keep those above the share of all rows. The shuffle carries at most
@@ -20,9 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """One row: the estimated number of distinct non-null values of ``col``."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(name))
+def approx_distinct(df: DataFrame, col: str, name: str, registers_log2: int = 14) -> DataFrame:
+    """One row: the estimated number of distinct non-null values of ``col``.
+
+    The relative error is about 1 / sqrt(2 ** ``registers_log2``).
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col, registers_log2))
+    return df.agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(name))
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float, name: str = "n", total: int | None = None) -> DataFrame:

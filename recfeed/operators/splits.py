@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recfeed.operators.cohorts import user_activity
+from recfeed.sources.storage import cut_lineage
 
 
 def users_of(df: DataFrame, user: str = "user_id") -> DataFrame:
@@ -45,7 +46,7 @@ def aligned_users(train: DataFrame, test: DataFrame, min_train_rows: int = 2, us
 
 def align_train_test(train: DataFrame, test: DataFrame, min_train_rows: int = 2, user: str = "user_id") -> tuple[DataFrame, DataFrame]:
     """Train and test rows of exactly the aligned users; both sides hold the same users."""
-    keep = aligned_users(train, test, min_train_rows, user)
+    keep = cut_lineage(aligned_users(train, test, min_train_rows, user), "aligned_users")
     return restrict_to_users_of(train, keep, user), restrict_to_users_of(test, keep, user)
 
 
@@ -57,13 +58,16 @@ def split_consistency(train: DataFrame, test: DataFrame, user: str = "user_id")
 
 
 def sort_by_user(df: DataFrame, user: str = "user_id", then_by: tuple[str, ...] | None = None) -> DataFrame:
-    """Global ascending sort by user as text, ties broken by ``then_by`` (default: all other columns).
+    """Global ascending sort by user as text, ties broken by ``then_by`` (default: a hash of all other columns).
 
     Spark range-partitions on sampled boundaries and sorts each partition,
     so part files read in order give the whole table in order. The
-    tie-breaking columns let the boundaries fall inside one user's rows, so
+    tie-breaking key lets the boundaries fall inside one user's rows, so
     a user holding a large share of the table is spread over several sort
-    tasks instead of one, and the order is fully deterministic.
+    tasks instead of one. The hash keeps the sampled keys short however long
+    the rows' lists are.
     """
-    rest = tuple(c for c in df.columns if c != user) if then_by is None else then_by
-    return df.orderBy(F.col(user).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest])
+    if then_by is None:
+        rest = [c for c in df.columns if c != user]
+        return df.orderBy(F.col(user).asc_nulls_first(), *([F.xxhash64(*rest)] if rest else []))
+    return df.orderBy(F.col(user).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in then_by])

@@ -107,30 +107,19 @@ def classify_order_lines(order_export: DataFrame) -> DataFrame:
 def order_export_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Split raw order lines into clean typed triples and quarantined lines with a reason.
 
-    One pass over the export writes one table partitioned by status: the
-    ``status=clean`` folder holds file_name, line_no, user_id, item_id, dt of
-    clean lines and the ``status=quarantine`` folder the raw line and reason
-    of the others, so every input row lands in exactly one. Returns the
-    quarantined lines.
+    Writes two tables: ``clean`` with file_name, line_no, user_id, item_id and
+    dt, and ``quarantine`` with file_name, line_no, the raw line and the reason.
+    Every input row lands in exactly one of them, and both exist with all their
+    columns even when they are empty. Returns the quarantined lines.
     """
     classified = classify_order_lines(tables.order_export(spark, folder))
-    bad = F.col("reason").isNotNull()
-    rows = classified.select(
-        "file_name",
-        "line_no",
-        *[F.when(~bad, F.col(c)).alias(c) for c in TRIPLE],
-        F.when(bad, F.col("line")).alias("line"),
-        "reason",
-        F.when(bad, "quarantine").otherwise("clean").alias("status"),
-    )
-    path = job_path(spark, "order_export_validation", "lines")
-    rows.write.mode("overwrite").partitionBy("status").parquet(path)
-    return spark.read.parquet(f"{path}/status=quarantine").select("file_name", "line_no", "line", "reason")
+    write_table(classified.where("reason is null").select("file_name", "line_no", *TRIPLE), "order_export_validation", "clean")
+    return write_table(classified.where("reason is not null").select("file_name", "line_no", "line", "reason"), "order_export_validation", "quarantine")
 
 
-def validated_orders(spark: SparkSession, output: str) -> DataFrame:
-    """The clean typed triples written by ``order_export_validation`` under ``output``."""
-    return spark.read.parquet(f"{output}/status=clean").select("file_name", "line_no", *TRIPLE)
+def validated_orders(spark: SparkSession) -> DataFrame:
+    """The clean typed triples that ``order_export_validation`` wrote last."""
+    return spark.read.parquet(job_path(spark, "order_export_validation", "clean"))
 
 
 ORDER_EXPORT_VALIDATION_SQL = f"""WITH {PARSED_ORDERS_CTE}
@@ -156,15 +145,16 @@ ORDER_LINES_DEDUPLICATED_SQL = "SELECT file_name, line_no, line, count(*)::BIGIN
 def order_export_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: rows, distinct line numbers, greatest line number, distinct lines, short lines.
 
+    Distinct lines are counted by their SHA-256 digests, so no text is shuffled.
+
     Two small aggregates joined on the file name instead of one aggregate
     with two distinct counts, which would copy every line once per count.
     """
     export = tables.order_export(spark, folder)
     short = (F.size(split_quoted_line("line", ORDER_MIN_FIELDS + 1)) < ORDER_MIN_FIELDS).cast("bigint")
     by_line = (
-        export.groupBy("file_name", "line")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("file_name", "n", (F.col("n") * short).alias("n_short_rows"))
+        export.groupBy("file_name", F.unhex(F.sha2("line", 256)).alias("digest"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(short).alias("n_short_rows"))
         .groupBy("file_name")
         .agg(
             F.sum("n").cast("bigint").alias("n_rows"),
@@ -204,7 +194,7 @@ ORDER_USER_COUNT_SQL = f"WITH {PARSED_ORDERS_CTE} SELECT count(DISTINCT user_id)
 
 
 def approx_order_user_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of distinct subscribers (HyperLogLog++, about 1% relative error)."""
+    """Estimated number of distinct subscribers (HyperLogLog sketch, about 1% relative error)."""
     users = parse_orders(tables.order_export(spark, folder)).select("user_id")
     return approx_distinct(users, "user_id", "n_users_approx")
 
@@ -223,9 +213,14 @@ WHERE n >= 0.01 * (SELECT count(*) FROM order_export)"""
 
 
 def product_order_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders per product code over the whole raw export, published as 'item count' lines."""
-    counts = item_counts(parse_orders(tables.order_export(spark, folder)))
-    return publish(counts, "product_order_counts", sep=" ")
+    """Orders per product code over the whole raw export, published as 'item count' lines.
+
+    A code may hold spaces itself: the count is what follows the last one.
+    """
+    counts = write_table(item_counts(parse_orders(tables.order_export(spark, folder))), "product_order_counts")
+    line = F.concat(F.coalesce("item_id", F.lit("")), F.lit(" "), F.col("n_orders").cast("string"))
+    counts.select(line.alias("value")).write.mode("overwrite").text(job_path(spark, "product_order_counts", "text"))
+    return counts
 
 
 PRODUCT_ORDER_COUNTS_SQL = f"WITH {PARSED_ORDERS_CTE} SELECT item_id, count(*)::BIGINT AS n_orders FROM parsed_orders GROUP BY item_id"

@@ -40,7 +40,7 @@ USER_FEATURE_RECORDS_SQL = _feature_sql()
 def user_profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribers with more than one profile line: lines and distinct line texts."""
     users = label_users(tables.user_labels(spark, folder)).where(F.col("user_id").isNotNull())
-    per_line = users.groupBy("user_id", "line").agg(F.count(F.lit(1)).alias("_n"))
+    per_line = users.groupBy("user_id", F.unhex(F.sha2("line", 256)).alias("digest")).agg(F.count(F.lit(1)).alias("_n"))
     per_user = per_line.groupBy("user_id").agg(F.sum("_n").cast("bigint").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct"))
     return per_user.where(F.col("n_lines") >= 2)
 

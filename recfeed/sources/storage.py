@@ -44,14 +44,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return found or spark.conf.get("spark.checkpoint.dir", None)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Task slots of the cluster, or the shuffle partition count where the context is not reachable."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table.
 

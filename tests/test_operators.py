@@ -63,6 +63,8 @@ def test_csv_record_matches_python_csv(spark):
         'plain,"quoted ""inner"" text",end',
         '"cut","short inside, quotes',
         '"a","b',
+        '"abc"def,x',
+        '"a,b" c,"d"e"f",',
     ]
     got = [r[0] for r in lines(spark, samples).select(split_csv_record("line")).collect()]
     want = [next(csv.reader([s])) for s in samples]

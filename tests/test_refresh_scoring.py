@@ -72,6 +72,7 @@ def test_candidate_hit_rate_matches_scores(spark, data_dir):
 
     folder = data_dir / "sf0.01"
     scores = implicit_factor_scores(spark, str(folder)).collect()
+    scores = [r for r in scores if r.score is not None]
     users = {r.user_id for r in scores}
     top = {(r.user_id, r.item_id) for r in scores if r.rank <= 10}
     test = duck_for(folder).execute("SELECT user_id, item_id FROM test_rows WHERE item_id IS NOT NULL").fetchall()
@@ -80,3 +81,15 @@ def test_candidate_hit_rate_matches_scores(spark, data_dir):
     row = candidate_hit_rate(spark, str(folder)).first()
     assert (row.k, row.n_evaluable, row.n_hits) == (10, len(evaluable), hits)
     assert row.hit_rate == hits / len(evaluable)
+
+
+def test_hit_rate_ignores_what_the_model_cannot_score(spark):
+    from recfeed.plans.scoring import hit_rate
+
+    scores = spark.createDataFrame(
+        [("u", "a", 0.9, 1), ("u", "b", 0.1, 2), ("u", "new product", None, 3), ("new user", "a", None, 1)],
+        "user_id string, item_id string, score double, rank int",
+    )
+    test = spark.createDataFrame([("u", "a"), ("u", "new product"), ("u", "b"), ("new user", "a"), ("u", None)], "user_id string, item_id string")
+    assert tuple(hit_rate(scores, test, 3).first()) == (3, 3, 2, 2 / 3)
+    assert tuple(hit_rate(scores, test, 1).first()) == (1, 3, 1, 1 / 3)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from recfeed.operators.cohorts import rows_of_frequent_users, user_activity, users_with_few_items
+from recfeed.operators.cohorts import join_user_cohort, keep_active_users, rows_of_frequent_users, user_activity, users_with_few_items
 from recfeed.operators.orders import latest_item_per_user, latest_per_user_item
-from recfeed.operators.splits import sort_by_user
+from recfeed.operators.splits import align_train_test, sort_by_user
+from recfeed.sources import tables
 
 TRIPLE = "user_id string, item_id string, dt bigint"
 HOT = "10999999999"
@@ -63,23 +65,48 @@ def test_few_item_lists_built_from_counts(spark):
     assert got["v"].items == ["c"]
 
 
-def test_scan_spread_only_for_narrow_scans(spark):
-    import contextlib
-    import io
-    import tempfile
-
-    from recfeed.sources import tables
-
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
+@pytest.fixture
+def shuffled_joins(spark):
+    """No broadcast joins, and partitions small enough that the hot user's counts as skewed."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda df: keep_active_users(df, 3),
+        lambda df: rows_of_frequent_users(df, 2),
+        lambda df: join_user_cohort(df, user_activity(df, 2)),
+        lambda df: align_train_test(df, df.dropDuplicates(["user_id"]))[0],
+    ],
+    ids=["active", "frequent", "cohort", "aligned"],
+)
+def test_joins_split_the_hot_user(spark, shuffled_joins, tmp_path, join):
+    spark.createDataFrame(skewed_rows() * 4, TRIPLE).repartition(12).write.parquet(str(tmp_path / "rows"))
+    joined = join(spark.read.parquet(str(tmp_path / "rows")))
+    assert joined.where(F.col("user_id") == HOT).count() == 4000
+    joined.collect()
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_do_not_depend_on_the_number_of_files(spark, tmp_path):
     rows = [(f"ord_2018010{k % 9 + 1}_00.csv", k, f'"o","p","c","u{k}","t","i","n","s","20180101"') for k in range(400)]
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     export = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    export.coalesce(1).write.parquet(f"{folder}/one/order_export.parquet")
-    export.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(f"{folder}/many/order_export.parquet")
-    assert "REPARTITION_BY_NUM" in plan(tables.order_export(spark, f"{folder}/one"))
-    assert "REPARTITION_BY_NUM" not in plan(tables.order_export(spark, f"{folder}/many"))
+    export.coalesce(1).write.parquet(str(tmp_path / "one/order_export.parquet"))
+    export.repartition(16).write.parquet(str(tmp_path / "many/order_export.parquet"))
+    plans = [tables.order_export(spark, str(tmp_path / d))._jdf.queryExecution().executedPlan().toString() for d in ("one", "many")]
+    assert not any("Exchange" in plan for plan in plans)

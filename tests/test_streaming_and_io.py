@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 import tempfile
 
@@ -163,11 +165,10 @@ def test_change_log_replay_leaves_table_unchanged(spark):
 
 def test_validation_splits_every_row_into_clean_or_quarantine(spark, data_dir):
     from recfeed.plans import ingest
-    from recfeed.sources.storage import job_path
 
     folder = str(data_dir / "odd")
     quarantine = ingest.order_export_validation(spark, folder)
-    clean = ingest.validated_orders(spark, job_path(spark, "order_export_validation", "lines"))
+    clean = ingest.validated_orders(spark)
     total = spark.read.parquet(f"{folder}/order_export.parquet").count()
     assert clean.count() + quarantine.count() == total
     assert clean.where("user_id = '' OR item_id = '' OR dt IS NULL OR user_id = 'SERIAL_NUMBER'").count() == 0
@@ -191,3 +192,30 @@ def test_sorted_export_returns_rows_in_written_part_order(spark, data_dir):
     assert written == as_lines
     users = [r.user_id for r in returned]
     assert users == sorted(users)
+
+
+GOOD_LINE = '"o1","p","c","u1","t","i1","n","s","20180101"'
+
+
+@pytest.mark.parametrize(("lines", "clean", "bad"), [([GOOD_LINE], 1, 0), (['"short"'], 0, 1), ([], 0, 0)])
+def test_validation_writes_both_tables_even_when_one_is_empty(spark, tmp_path, lines, clean, bad):
+    from recfeed.plans import ingest
+
+    rows = [("ord_20180101_00.csv", n, line) for n, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(str(tmp_path / "order_export.parquet"))
+    quarantine = ingest.order_export_validation(spark, str(tmp_path))
+    assert quarantine.columns == ["file_name", "line_no", "line", "reason"]
+    assert quarantine.count() == bad
+    assert ingest.validated_orders(spark).columns == ["file_name", "line_no", "user_id", "item_id", "dt"]
+    assert ingest.validated_orders(spark).count() == clean
+
+
+def test_product_counts_keep_codes_with_spaces(spark, tmp_path):
+    from recfeed.plans import ingest
+    from recfeed.sources.storage import job_path
+
+    rows = [("ord_20180101_00.csv", 1, GOOD_LINE.replace("i1", "i 1")), ("ord_20180101_00.csv", 2, GOOD_LINE)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(str(tmp_path / "order_export.parquet"))
+    assert bag(ingest.product_order_counts(spark, str(tmp_path)).collect()) == [("i 1", 1), ("i1", 1)]
+    text = spark.read.text(job_path(spark, "product_order_counts", "text")).collect()
+    assert sorted(tuple(r.value.rsplit(" ", 1)) for r in text) == [("i 1", "1"), ("i1", "1")]
