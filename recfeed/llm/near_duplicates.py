@@ -228,9 +228,13 @@ def candidate_pairs(blocks: DataFrame, tested: DataFrame, similarity: int) -> Da
 
 
 def linked_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """Compare the shingles of every pair ``a``, ``b``: adds ``linked``."""
+    """Compare the shingles of every pair ``a``, ``b``: adds ``linked``.
+
+    How many documents meet has no bound, so their ids are joined by sorting at
+    every size and never broadcast.
+    """
     met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(met, "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
+    texts = written(docs.select("doc_id", "text").join(met.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,7 +253,7 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: in
     sides = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
     joined = pairs
     for side, table in zip("ab", sides, strict=True):
-        joined = joined.join(table, side)
+        joined = joined.join(table.hint("merge"), side)
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long, linked boolean")
 
 
