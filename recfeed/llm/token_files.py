@@ -65,9 +65,9 @@ class TokenFileWriter:
             part = ids[at : min(at + LANES * BLOCK_IDS, upto)]
             blocks = np.zeros((-(-len(part) // BLOCK_IDS), BLOCK_IDS), IDS)
             blocks.ravel()[: len(part)] = part
-            for block, coded in zip(blocks, encode_blocks(blocks, self.id_bits), strict=True):
+            for coded in encode_blocks(blocks, self.id_bits):
                 self.file.write(coded)
-                self.blocks.append((len(coded), zlib.crc32(block.tobytes())))
+                self.blocks.append((len(coded), zlib.crc32(coded)))
         self.waiting, self.held = [ids[upto:].copy()], len(ids) - upto
 
     def close(self) -> None:
@@ -97,9 +97,9 @@ def read_documents(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
                 lanes = slice(block, block + LANES)
                 data = file.read_at(int(table["size"][lanes].sum()), int(begins[block]))
                 coded = [data[a : a + n] for a, n in zip((begins[lanes] - begins[block]).tolist(), table["size"][lanes].tolist(), strict=True)]
-                ids = np.ascontiguousarray(decode_blocks(coded, BLOCK_IDS, id_bits), IDS)
-                if [zlib.crc32(row.tobytes()) for row in ids] != table["crc32"][lanes].tolist():
+                if [zlib.crc32(one) for one in coded] != table["crc32"][lanes].tolist():
                     raise ValueError(f"{path} has a damaged block from number {block} on")
+                ids = np.ascontiguousarray(decode_blocks(coded, BLOCK_IDS, id_bits), IDS)
                 parts.append(ids.ravel())
                 size += ids.size
                 block += len(coded)
