@@ -4,18 +4,19 @@ A document's shingles are XORed into parity sketches. One token changes one
 bit, so the Hamming distance of two sketches is never more than the symmetric
 difference of the sets. For the join, the shingles are dealt into more bands
 than sets of that size may differ in, and each band's hashes are XORed: two
-similar sets agree in at least one band. Documents that meet in a band are
-compared by sketch, and pairs that pass by their shingles.
+similar sets agree in at least one band. Sets that meet in a band are compared
+by sketch, which gives clusters that no similar pair lies across, and within
+these by their shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recfeed.llm.bpe import chunks
@@ -24,13 +25,10 @@ from recfeed.llm.shared import written
 from recfeed.llm.words import Words, mixed, text_windows, words_of
 
 SKETCH_WORDS = 32
-#: Documents of a band compared in one task; larger groups are compared block by block.
-BLOCK = 4096
+#: Sets compared in one task; larger groups are compared block by block.
+BLOCK = 2048
 #: Characters sketched in one go.
 SKETCHED_CHARS = 500_000
-#: What names a block of documents to compare.
-PLACE = ["band", "i", "j"]
-PAIRS = pa.schema([*((name, pa.int64()) for name in (*PLACE, "a", "b")), ("sure", pa.bool_())]).empty_table()
 #: Words per shingle, and least similarity in percent.
 SHINGLE, SIMILARITY = 5, 80
 
@@ -57,13 +55,21 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=4)
-def size_classes(similarity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Least size of each class, and how many tokens two similar sets of the class may differ in at most."""
+def size_classes(similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Least size of each class, how many tokens two similar sets there may differ in at most, and spare bands.
+
+    Spare bands outnumber those that a set of the least size usually leaves empty.
+    """
     least = [1]
     while least[-1] < 1 << 40:
         least.append(least[-1] + max(1, least[-1] // 2))
     edges = np.array(least)
-    return edges[:-1], most_difference(2 * (edges[1:] - 1), similarity)
+    difference = most_difference(2 * (edges[1:] - 1), similarity)
+    spare = np.zeros(len(difference))
+    for _ in range(9):
+        bands = difference + 1 + spare
+        spare = np.ceil(3 + 1.5 * bands * np.exp(-edges[:-1] / bands))
+    return edges[:-1], difference, spare.astype(np.int64)
 
 
 def most_difference(sizes: np.ndarray, similarity: int) -> np.ndarray:
@@ -78,15 +84,22 @@ def parity_sketches(hashes: np.ndarray, text: np.ndarray, texts: int) -> np.ndar
     return np.packbits(counts & 1, bitorder="little").reshape(texts, -1)
 
 
+def set_digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash per text's set, equal for equal sets."""
+    upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes + np.uint64(7)))])
+    ends = np.cumsum(sizes)
+    return mixed(upto[ends] - upto[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+
+
 def band_keys(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of every text, and the text of each.
 
     A text takes part in its own size class and, if a set of the next class can
     still be similar, in that one. There are more bands than differences, plus
-    some that may be empty; only a text with more empty bands than those uses
-    the empty ones as keys too.
+    spare ones that may be empty; only a text with more empty bands than those
+    uses the empty ones as keys too.
     """
-    least, difference = size_classes(similarity)
+    least, difference, spares = size_classes(similarity)
     own = np.searchsorted(least, sizes, side="right") - 1
     keys, owners = [], []
     for step in (0, 1):
@@ -94,7 +107,7 @@ def band_keys(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, similarit
         joins = (sizes > 0) & (difference[size_class] > 0)
         if step:
             joins &= 100 * sizes >= similarity * least[size_class]
-        spare = 1 + difference[size_class] // 20
+        spare = spares[size_class]
         bands = np.where(joins, difference[size_class] + 1 + spare, 0)
         begin = np.cumsum(bands) - bands
         used = joins[text]
@@ -117,144 +130,128 @@ def band_keys(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, similarit
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def sketch_documents(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """Per document: size and digest of its shingle set, parity sketch and join keys."""
+def from_shingles(docs: DataFrame, shingle: int, schema: str, convert: Callable[..., list[pa.Array]]) -> DataFrame:
+    """Rows that ``convert`` makes from the doc_ids, shingles, their texts and the set sizes of a batch."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in chunks([t or "" for t in batch.column("text").to_pylist()], SKETCHED_CHARS):
                 hashes, text = shingles(words_of(texts, lower=True), shingle)
-                sizes = np.bincount(text, minlength=len(texts))
-                upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes + np.uint64(7)))])
-                ends = np.cumsum(sizes)
-                digests = upto[ends] - upto[ends - sizes]
-                keys, owner = band_keys(hashes, text, sizes, similarity)
-                order = np.argsort(owner, kind="stable")
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))])
-                sketches = parity_sketches(hashes, text, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(at, len(texts)),
-                        pa.array(sizes),
-                        pa.array(digests.view(np.int64)),
-                        pa.array([row.tobytes() for row in sketches], pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[order].view(np.int64))),
-                    ],
-                    names=["doc_id", "n_shingles", "digest", "sketch", "keys"],
-                )
+                doc_ids = batch.column("doc_id").slice(at, len(texts))
+                yield pa.RecordBatch.from_arrays(convert(doc_ids, hashes, text, np.bincount(text, minlength=len(texts))), names=names)
                 at += len(texts)
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, digest long, sketch binary, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(read, schema)
+
+
+def sketch_sets(docs: DataFrame, shingle: int) -> DataFrame:
+    """Size, digest and parity sketch of every document's set; ``id`` is the digest."""
+
+    def sketch(doc_ids: pa.Array, hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
+        sketches = parity_sketches(hashes, text, len(sizes))
+        return [doc_ids, pa.array(sizes), pa.array(set_digests(hashes, sizes)), pa.array([row.tobytes() for row in sketches], pa.binary())]
+
+    return from_shingles(docs, shingle, "doc_id long, n_shingles long, id long, sketch binary", sketch)
 
 
-def shared_bands(sets: DataFrame) -> DataFrame:
-    """Groups of documents that meet in a band, in blocks: band, i, j, doc_id.
+def band_rows(docs: DataFrame, shingle: int, similarity: int, buckets: int) -> DataFrame:
+    """Join keys of every set, dealt into buckets by key: bucket, id, keys.
 
-    Bands with the same documents are one group. A large group is dealt into
-    blocks and every pair of blocks becomes a task's work.
+    A row holds all keys of a set in one bucket, which takes far less room in a
+    shuffle than a row per key. Half of a key's bits choose the bucket.
     """
-    rows = sets.select("doc_id", F.explode("keys").alias("key")).repartition("key")
-    members = rows.groupBy("key").agg(F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members")).where("size > 1")
-    groups = rows.join(members, "key").select(F.xxhash64("members", "size").alias("band"), "size", "doc_id").distinct()
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = groups.select("band", "doc_id", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id", "band"), blocks).alias("block"))
+
+    def deal(doc_ids: pa.Array, hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
+        keys, owner = band_keys(hashes, text, sizes, similarity)
+        place = owner * buckets + ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), pa.int32()), pa.array(keys[order].astype(np.uint32).view(np.int32)))
+        return [pa.array((place[first] % buckets).astype(np.int32)), pa.array(set_digests(hashes, sizes)[place[first] // buckets]), lists]
+
+    return from_shingles(docs, shingle, "bucket int, id long, keys array<int>", deal)
+
+
+def in_blocks(groups: DataFrame, group: str, size: str) -> DataFrame:
+    """Deal the ids of large groups into blocks and make every pair of blocks a task's work: adds i and j."""
+    blocks = F.ceil(F.col(size) / BLOCK)
+    dealt = groups.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id", group), "blocks"))
     other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return other.select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id")
+    return other.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("blocks", "block", "other", size)
 
 
-def spanning_pairs(sketches: np.ndarray, sizes: np.ndarray, similarity: int, linked: list[list[int]], refuted: list[list[int]]) -> list[tuple[int, int, bool]]:
-    """Pairs to compare so that all similar rows end up connected, and whether each is expected to be similar.
+def shared_bands(rows: DataFrame) -> DataFrame:
+    """Groups of sets that meet in a band: band, size, id. Bands with the same sets are one group."""
+    keys = rows.repartition("bucket").dropDuplicates(["bucket", "id"]).select("bucket", "id", F.explode("keys").alias("key"))
+    same = Window.partitionBy("bucket", "key")
+    members = F.sum(F.xxhash64("id").cast("decimal(20,0)")).over(same)
+    met = keys.select("id", F.count("*").over(same).alias("size"), members.alias("members")).where("size > 1")
+    return met.select(F.xxhash64("members", "size").alias("band"), "size", "id").distinct()
 
-    Rows whose sketches are clearly close enough are connected by as few pairs
-    as possible. Between the groups that this gives, every pair that is close
-    enough at all is returned: tokens that share a bit hide a few differences.
-    ``linked`` and ``refuted`` are pairs already compared.
-    """
-    group = np.arange(len(sizes))
-    for a, b in linked:
-        group[group == group[b]] = group[a]
-    barred: dict[int, set[int]] = {}
-    for a, b in refuted:
-        barred.setdefault(a, set()).add(b)
-        barred.setdefault(b, set()).add(a)
-    waiting = np.ones(len(sizes), bool)
-    found, doubtful = [], []
-    for start in range(len(sizes)):
+
+def spanning_pairs(count: int, similar: Callable[[int], np.ndarray]) -> np.ndarray:
+    """As few pairs as connect all that are similar; ``similar`` tells which rows are similar to one."""
+    waiting = np.ones(count, bool)
+    found = []
+    for start in range(count):
         if not waiting[start]:
             continue
-        frontier = np.flatnonzero(group == group[start]).tolist()
-        waiting[frontier] = False
-        while frontier:
+        waiting[start] = False
+        frontier = [start]
+        while frontier and waiting.any():
             row = frontier.pop()
-            others = np.flatnonzero(waiting)
-            if not len(others):
-                break
-            allowed = most_difference(sizes[others] + sizes[row], similarity)
-            distance = np.bitwise_count(sketches[others] ^ sketches[row]).sum(1, dtype=np.int64)
-            near = (distance <= allowed) & (100 * np.minimum(sizes[others], sizes[row]) >= similarity * np.maximum(sizes[others], sizes[row]))
-            hidden = 4 + 3 * allowed * allowed // (64 * SKETCH_WORDS)
-            for other, sure in zip(others[near].tolist(), (distance + hidden <= allowed)[near].tolist(), strict=True):
-                if other in barred.get(row, ()):
-                    continue
-                if not sure:
-                    doubtful.append((row, other))
-                elif waiting[other]:
-                    found.append((row, other, True))
-                    joined = np.flatnonzero(group == group[other])
-                    waiting[joined] = False
-                    group[joined] = group[start]
-                    frontier += joined.tolist()
-    return found + [(a, b, False) for a, b in doubtful if group[a] != group[b]]
-
-
-def candidate_pairs(blocks: DataFrame, tested: DataFrame, similarity: int) -> DataFrame:
-    """Untested pairs that would connect the documents of each block: band, i, j, a, b, sure."""
-
-    def connect(rows: pa.Table, known: pa.Table) -> pa.Table:
-        if not rows.num_rows:
-            return PAIRS
-        rows = rows.sort_by("doc_id")
-        ids = rows.column("doc_id").to_numpy()
-        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(ids), SKETCH_WORDS)
-        ends = np.searchsorted(ids, np.stack([known.column("a").to_numpy(), known.column("b").to_numpy()], 1)).reshape(-1, 2)
-        linked = known.column("linked").to_numpy().astype(bool)
-        pairs = spanning_pairs(sketches, rows.column("n_shingles").to_numpy(), similarity, ends[linked].tolist(), ends[~linked].tolist())
-        found = np.array(pairs, np.int64).reshape(-1, 3)
-        place = [np.full(len(found), rows.column(c)[0].as_py()) for c in PLACE]
-        return pa.Table.from_arrays([pa.array(c) for c in (*place, ids[found[:, :2].min(1)], ids[found[:, :2].max(1)], found[:, 2] == 1)], schema=PAIRS.schema)
-
-    return blocks.groupBy(*PLACE).cogroup(tested.groupBy(*PLACE)).applyInArrow(connect, "band long, i long, j long, a long, b long, sure boolean")
-
-
-def linked_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """Compare the shingles of every pair ``a``, ``b``: adds ``linked``.
-
-    How many documents meet has no bound, so their ids are joined by sorting at
-    every size and never broadcast.
-    """
-    met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(met.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
+            near = np.flatnonzero(similar(row) & waiting)
+            waiting[near] = False
+            found += [(row, other) for other in near.tolist()]
+            frontier += near.tolist()
+    return np.array(found, np.int64).reshape(-1, 2)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for left in chunks(batch.column("text_a").to_pylist(), SKETCHED_CHARS):
-                right = batch.column("text_b").slice(at, len(left)).to_pylist()
-                (one, of_one), (two, of_two) = (shingles(words_of(side, lower=True), shingle) for side in (left, right))
-                pair, hashes = np.concatenate([of_one, of_two]), np.concatenate([one, two])
-                order = np.lexsort((hashes, pair))
-                pair, hashes = pair[order], hashes[order]
-                shared = np.bincount(pair[1:][(pair[1:] == pair[:-1]) & (hashes[1:] == hashes[:-1])], minlength=len(left))
-                union = np.bincount(pair, minlength=len(left)) - shared
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(at, len(left)) for c in "ab"), pa.array(100 * shared >= similarity * union)], names=["a", "b", "linked"])
-                at += len(left)
-
-    sides = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-    joined = pairs
-    for side, table in zip("ab", sides, strict=True):
-        joined = joined.join(table.hint("merge"), side)
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long, linked boolean")
+
+def pairs_of(ids: np.ndarray, pairs: np.ndarray) -> pa.Table:
+    return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+
+def possible_pairs(groups: DataFrame, similarity: int) -> DataFrame:
+    """Pairs that connect all sets of each block whose sketches do not rule out that they are similar."""
+
+    def connect(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id")
+        sizes = rows.column("n_shingles").to_numpy()
+        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), SKETCH_WORDS)
+
+        def similar(row: int) -> np.ndarray:
+            distance = np.bitwise_count(sketches ^ sketches[row]).sum(1, dtype=np.int64)
+            return (distance <= most_difference(sizes + sizes[row], similarity)) & (100 * np.minimum(sizes, sizes[row]) >= similarity * np.maximum(sizes, sizes[row]))
+
+        return pairs_of(rows.column("id").to_numpy(), spanning_pairs(len(sizes), similar))
+
+    return groups.groupBy("band", "i", "j").applyInArrow(connect, "a long, b long")
+
+
+def similar_pairs(clusters: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """Pairs that connect all similar sets of each block, compared by their shingles."""
+
+    def connect(rows: pa.Table) -> pa.Table:
+        hashes, text = shingles(words_of(rows.column("text").to_pylist(), lower=True), shingle)
+        sizes = np.bincount(text, minlength=rows.num_rows)
+        ids = rows.column("id").to_numpy()
+        own = set_digests(hashes, sizes) == ids  # a repeated doc_id may bring another text along
+        token = np.unique(hashes, return_inverse=True)[1]
+        users = text[np.argsort(token, kind="stable")]
+        upto = np.concatenate([[0], np.cumsum(np.bincount(token))])
+        begin = np.concatenate([[0], np.cumsum(sizes)])
+
+        def similar(row: int) -> np.ndarray:
+            tokens = token[begin[row] : begin[row + 1]]
+            shared = np.bincount(np.concatenate([users[upto[t] : upto[t + 1]] for t in tokens.tolist()]), minlength=len(sizes))
+            return own & own[row] & (100 * shared >= similarity * (sizes + sizes[row] - shared))
+
+        return pairs_of(ids, spanning_pairs(len(sizes), similar))
+
+    return clusters.groupBy("component", "i", "j").applyInArrow(connect, "a long, b long")
 
 
 def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
@@ -265,25 +262,21 @@ def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, similarit
     ``component_id`` is the smallest id that links lead to. A document without
     words, or without an id, is linked with nothing. Repeated rows are kept.
     """
-    sets = written(sketch_documents(docs, shingle, similarity), "shingle-sets")
-    first = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first")).where("first is not null")
-    distinct = sets.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    blocks = written(shared_bands(distinct).join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id"), "shared-bands")
-    tested = docs.sparkSession.createDataFrame([], "band long, i long, j long, a long, b long, linked boolean")
-    links = tested.select("a", "b")
-    while True:
-        pairs = written(candidate_pairs(blocks, tested, similarity), "candidate-pairs")
-        judged = written(linked_pairs(pairs.select("a", "b").distinct(), docs, shingle, similarity), "judged-pairs")
-        links = links.union(judged.where("linked").select("a", "b"))
-        results = pairs.join(judged, ["a", "b"])
-        mistaken = results.where("sure and not linked").select(*PLACE).distinct()
-        if mistaken.isEmpty():
-            break
-        tested = written(tested.unionByName(results.drop("sure")).join(mistaken, PLACE, "left_semi"), "tested-pairs")
-        blocks = blocks.join(mistaken, PLACE, "left_semi")
-    component = connected_components(links)
-    grouped = first.join(component, F.col("first") == F.col("id"), "left").select("digest", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-    return sets.select("doc_id", "n_shingles", "digest").join(grouped, ["digest", "n_shingles"], "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    sets = written(sketch_sets(docs, shingle), "shingle-sets")
+    usable = sets.where("n_shingles > 0 and doc_id is not null")
+    distinct = usable.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = in_blocks(shared_bands(band_rows(docs.where("doc_id is not null"), shingle, similarity, buckets)), "band", "size")
+    clusters = written(connected_components(possible_pairs(groups.join(distinct.drop("doc_id"), "id"), similarity)), "clusters")
+    dealt = in_blocks(clusters.join(clusters.groupBy("component").agg(F.count("*").alias("size")), "component"), "component", "size")
+    # How many documents are in clusters has no bound, so their ids are joined by sorting at every size and never broadcast.
+    texts = docs.select("doc_id", "text").join(dealt.join(distinct.select("id", "doc_id"), "id").hint("merge"), "doc_id")
+    links = connected_components(similar_pairs(texts.select("component", "i", "j", "id", "text"), shingle, similarity))
+    linked = distinct.select("id", "doc_id").join(links, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = linked.join(smallest, "component").select("id", "component_id")
+    label = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return sets.drop("sketch").join(labels, "id", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), label).alias("component_id"))
 
 
 def similar_documents(spark, sf_dir: str) -> DataFrame:
