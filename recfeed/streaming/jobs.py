@@ -9,11 +9,8 @@ and starting it again resumes after the last committed micro-batch:
   whose commit log makes every micro-batch land exactly once;
 * ``streaming_product_counts`` publishes the complete counts of every
   micro-batch as a new ``VersionedTable`` version;
-* the pair merge and the latest-product upsert keep their running maxima
-  in Spark's state store and log only changed keys per micro-batch
-  (``ChangeLog``), compacted into the stored table after each run. A
-  replayed batch rewrites the same version or log partition from the same
-  inputs.
+* the pair merge and the latest-product upsert merge every micro-batch into
+  a ``BucketedTable``, rewriting only the buckets it touches.
 
 The job folder is keyed by the input location, so two inputs never share
 a checkpoint.
@@ -31,7 +28,7 @@ from recfeed.operators.parse import parse_orders
 from recfeed.plans.catalog import catalog
 from recfeed.sources.storage import job_path
 from recfeed.sources.tables import ORDER_EXPORT, table_path
-from recfeed.streaming.store import ChangeLog, VersionedTable
+from recfeed.streaming.store import BucketedTable, VersionedTable
 
 ORDER_EXPORT_SCHEMA = "file_name string, line_no bigint, line string"
 PARSED_SCHEMA = "file_name string, line_no bigint, user_id string, item_id string, dt bigint"
@@ -101,12 +98,6 @@ def merge_latest_pairs(previous: DataFrame | None, batch: DataFrame) -> DataFram
     return latest_per_user_item(rows)
 
 
-def merge_latest_products(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per-user latest product after a batch: the batch's candidates compete with the stored row."""
-    rows = batch if previous is None else previous.unionByName(batch)
-    return latest_item_per_user(rows)
-
-
 def _catalogued_order_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
     orders = parse_orders(order_export_stream(spark, folder, max_files_per_trigger)).select("user_id", "item_id", "dt")
     return filter_by_catalog(orders, catalog(spark, folder)).where(F.col("user_id").isNotNull())
@@ -115,17 +106,14 @@ def _catalogued_order_stream(spark: SparkSession, folder: str, max_files_per_tri
 def incremental_pair_merge(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving catalogue orders into the stored (user, product, latest date) table.
 
-    The running latest date per pair lives in Spark's state store; each
-    micro-batch logs only the pairs it inserted or raised, so a batch costs
-    as much as its own rows. A replayed batch rewrites its own log partition
-    with the same rows and leaves the table unchanged. After the run the
-    log is compacted into the stored pairs table, which is returned.
+    Every micro-batch inserts its new pairs and raises dates where its own are
+    greater. A replayed batch leaves the table unchanged.
     """
     base = _job_folder(spark, "incremental_pair_merge", folder)
-    log = ChangeLog(spark, base, PAIRS_SCHEMA)
-    running = _catalogued_order_stream(spark, folder, max_files_per_trigger).groupBy("user_id", "item_id").agg(F.max("dt").alias("dt"))
-    _run(running.writeStream.outputMode("update").foreachBatch(log.append_batch), f"{base}/checkpoint")
-    return log.compact(latest_per_user_item)
+    table = BucketedTable(spark, f"{base}/table", PAIRS_SCHEMA, key="user_id")
+    orders = _catalogued_order_stream(spark, folder, max_files_per_trigger)
+    _run(orders.writeStream.foreachBatch(lambda batch, _: table.merge_batch(batch, latest_per_user_item)), f"{base}/checkpoint")
+    return table.read()
 
 
 def streaming_latest_product_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -133,18 +121,11 @@ def streaming_latest_product_upsert(spark: SparkSession, folder: str, max_files_
 
     There is no lateness cut-off: a late line wins whenever its date is
     greater than the stored one, and date ties go to the greater product.
-    The state store keeps each user's best (date, product); each micro-batch
-    logs the users whose best changed, and the log is compacted into the
-    target table keyed by user, which is returned.
+    Every micro-batch is merged into the target table keyed by user, so a
+    stream that keeps running keeps its target current.
     """
     base = _job_folder(spark, "streaming_latest_product_upsert", folder)
-    log = ChangeLog(spark, base, PAIRS_SCHEMA)
-    best = F.max(F.struct(F.col("dt").isNotNull().alias("has"), F.col("dt").alias("d"), F.col("item_id").alias("i")))
-    running = (
-        _catalogued_order_stream(spark, folder, max_files_per_trigger)
-        .groupBy("user_id")
-        .agg(best.alias("_best"))
-        .select("user_id", F.col("_best.i").alias("item_id"), F.col("_best.d").alias("dt"))
-    )
-    _run(running.writeStream.outputMode("update").foreachBatch(log.append_batch), f"{base}/checkpoint")
-    return log.compact(latest_item_per_user)
+    table = BucketedTable(spark, f"{base}/table", PAIRS_SCHEMA, key="user_id")
+    orders = _catalogued_order_stream(spark, folder, max_files_per_trigger)
+    _run(orders.writeStream.foreachBatch(lambda batch, _: table.merge_batch(batch, latest_item_per_user)), f"{base}/checkpoint")
+    return table.read()

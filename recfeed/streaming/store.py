@@ -1,6 +1,7 @@
-"""A table that streaming micro-batches merge into, one Parquet version per batch.
+"""Tables that streaming micro-batches merge into.
 
-Micro-batch ``n`` reads version ``n - 1``, merges its new rows and writes
+``BucketedTable`` rewrites the hash buckets that a batch touches.
+``VersionedTable`` is for results that every batch replaces: micro-batch ``n`` reads version ``n - 1``, merges its new rows and writes
 version ``n`` with overwrite mode. Structured Streaming replays a batch with
 the same id and the same input after a failure, so a replay rewrites the
 same version from the same inputs and leaves the table as it was: no row is
@@ -18,6 +19,9 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from recfeed.sources.storage import cut_lineage
 
 MergeFn = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -29,7 +33,8 @@ class VersionedTable:
         self.schema = schema
 
     def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
+        """Versions take two folders in turn, so that the table never holds more than the last two."""
+        return f"{self.path}/v={version % 2}"
 
     @property
     def pointer_path(self) -> str:
@@ -60,36 +65,40 @@ class VersionedTable:
         self.spark.createDataFrame([(batch_id,)], "version bigint").coalesce(1).write.mode("overwrite").parquet(self.pointer_path)
 
 
-class ChangeLog:
-    """Changed rows of a streaming aggregation, one Parquet partition per micro-batch.
+class BucketedTable:
+    """A table kept in hash buckets of a key, into which micro-batches are merged.
 
-    A streaming aggregation in update mode keeps the running result for every
-    key in Spark's state store and emits only the keys a micro-batch changed.
-    Appending those rows under ``batch=<id>`` costs as much as the batch, not
-    the whole table; a replayed batch overwrites its own partition with the
-    same rows. For aggregates that only grow (maxima, counts), the current
-    table is the per-key maximum over all logged rows, which ``compact``
-    writes as one table.
+    A batch reads and rewrites only the buckets its keys fall into, through
+    Spark's dynamic partition overwrite: new files are staged first and replace
+    the old ones when the write commits. The merge must give the same result
+    when a batch is merged again, as maxima do; then a replayed batch leaves the
+    table unchanged.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
-    def append_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id:012d}")
-
-    def changes(self) -> DataFrame:
-        """All logged rows (without the batch column); empty before the first batch."""
-        columns = [f.strip().split(" ")[0] for f in self.schema.split(",")]
+    def _stored(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(f"{self.path}/changes").select(*columns)
+            self.spark.read.parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], f"{self.schema}, bucket int")
+        return self.spark.read.schema(f"{self.schema}, bucket int").parquet(self.path)
 
-    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Write ``merge(changes)`` as the current table and return it."""
-        table = f"{self.path}/table"
-        merge(self.changes()).write.mode("overwrite").parquet(table)
-        return self.spark.read.schema(self.schema).parquet(table)
+    def read(self) -> DataFrame:
+        """The current table; empty with the table's schema before the first batch."""
+        return self._stored().select(*self.columns)
+
+    def merge_batch(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace each bucket that the batch touches by ``merge`` of its stored and new rows."""
+        new = cut_lineage(batch.select(*self.columns).withColumn("bucket", self.bucket), "merged_batch")
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        rows = self._stored().where(F.col("bucket").isin(touched)).unionByName(new)
+        merged = merge(rows.select(*self.columns)).withColumn("bucket", self.bucket)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)

@@ -12,7 +12,8 @@ import duckdb
 from recfeed.plans import history, ingest
 from recfeed.sources.text import read_delimited, read_key_list, read_quoted_export, write_delimited
 from recfeed.streaming import jobs as streaming
-from recfeed.streaming.store import VersionedTable
+from recfeed.operators.orders import latest_per_user_item
+from recfeed.streaming.store import BucketedTable, VersionedTable
 
 from .conftest import bag
 
@@ -148,19 +149,22 @@ def test_write_delimited_refuses_separator_inside_array_element(spark):
     assert sorted(r.value for r in spark.read.text(f"{folder}/ok").collect()) == ["u,a,,", "v"]
 
 
-def test_change_log_replay_leaves_table_unchanged(spark):
-    from recfeed.operators.orders import latest_per_user_item
-    from recfeed.streaming.store import ChangeLog
-
-    log = ChangeLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), streaming.PAIRS_SCHEMA)
-    assert log.compact(latest_per_user_item).count() == 0
-    b0 = spark.createDataFrame([("u", "a", 1), ("u", "b", 2)], streaming.PAIRS_SCHEMA)
-    b1 = spark.createDataFrame([("u", "a", 5), ("v", "c", None)], streaming.PAIRS_SCHEMA)
-    log.append_batch(b0, 0)
-    log.append_batch(b1, 1)
-    once = bag(log.compact(latest_per_user_item).collect())
-    log.append_batch(b1, 1)
-    assert bag(log.compact(latest_per_user_item).collect()) == once == bag([("u", "a", 5), ("u", "b", 2), ("v", "c", None)])
+def test_bucketed_table_after_each_batch_and_a_replay(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = BucketedTable(spark, f"{base}/table", streaming.PAIRS_SCHEMA, key="user_id", buckets=4)
+    assert table.read().count() == 0
+    b0 = spark.createDataFrame([("u", "a", 1), ("u", "b", 2), ("w", "a", 3)], streaming.PAIRS_SCHEMA)
+    b1 = spark.createDataFrame([("u", "a", 5), ("u", "b", 1), ("v", "c", None)], streaming.PAIRS_SCHEMA)
+    table.merge_batch(b0, latest_per_user_item)
+    assert bag(table.read().collect()) == bag(b0.collect())
+    after = bag([("u", "a", 5), ("u", "b", 2), ("v", "c", None), ("w", "a", 3)])
+    for _ in range(3):
+        table.merge_batch(b1, latest_per_user_item)
+        assert bag(table.read().collect()) == after
+    table.merge_batch(b1.limit(0), latest_per_user_item)
+    assert bag(table.read().collect()) == after
+    files = [f for _, _, names in os.walk(f"{base}/table") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 4 * spark.sparkContext.defaultParallelism
 
 
 def test_validation_splits_every_row_into_clean_or_quarantine(spark, data_dir):
