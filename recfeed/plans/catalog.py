@@ -21,7 +21,7 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_orders_of(spark: SparkSession, folder: str) -> DataFrame:
     """Order triples whose item is a catalogue code."""
-    return filter_by_catalog(order_triples(tables.order_export(spark, folder)), catalog(spark, folder))
+    return filter_by_catalog(order_triples(tables.order_export(spark, folder)), catalog_codes(tables.product_export(spark, folder)))
 
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
