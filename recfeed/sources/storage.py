@@ -4,7 +4,10 @@ Jobs write under one output root:
 
 * the session setting ``recfeed.output.dir`` when it is set, otherwise
 * a ``recfeed_output`` folder inside the session's warehouse directory
-  (``spark.sql.warehouse.dir``), which on a cluster is shared storage.
+  (``spark.sql.warehouse.dir``).
+
+On a cluster that root must be storage which the driver and all executors
+share; set one of the two, as the warehouse defaults to a local folder.
 
 Each job writes below ``<root>/<job>`` with overwrite mode, so rerunning a
 job replaces its earlier output. Intermediate results that must outlive a
