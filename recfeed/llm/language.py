@@ -102,17 +102,19 @@ def fit_language(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, features:
     sample = F.broadcast(hashed_sample(usable.select("doc_id"), "doc_id", documents))
     counts = feature_counts(usable.join(sample, "doc_id", "left_semi"))
     per_feature = counts.groupBy("size", "feature").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    rows = per_feature.where("total > 1").orderBy(F.desc("total"), "size", "feature").limit(features).collect()
-    languages = sorted({lang for row in rows for lang in row["by_lang"]})
-    counted = np.array([[row["by_lang"].get(lang, 0) for lang in languages] for row in rows], float).reshape(len(rows), len(languages))
-    sizes = np.array([row["size"] for row in rows], int)
+    table = per_feature.where("total > 1").orderBy(F.desc("total"), "size", "feature").limit(features).toArrow()
+    keys, sizes = (table.column(c).to_numpy() for c in ("feature", "size"))
+    by_lang = table.column("by_lang").combine_chunks()
+    languages, lang = np.unique(np.array(by_lang.keys.to_pylist(), str), return_inverse=True)
+    counted = np.zeros((len(keys), len(languages)))
+    counted[np.repeat(np.arange(len(keys)), np.diff(by_lang.offsets.to_numpy())), lang] = by_lang.items.to_numpy()
     scores = np.zeros_like(counted)
     for size in np.unique(sizes):
         kind = sizes == size
         scores[kind] = np.log((counted[kind] + 0.1) / (counted[kind].sum(0) + 0.1 * kind.sum()))
-    keys = np.array([row["feature"] for row in rows], np.int64).view(np.uint64)
+    keys = keys.view(np.uint64)
     order = np.argsort(keys)
-    return LanguageModel(languages, keys[order], scores[order].astype(np.float32))
+    return LanguageModel(languages.tolist(), keys[order], scores[order].astype(np.float32))
 
 
 def classify(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:

@@ -115,10 +115,11 @@ def bucket_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         used = np.flatnonzero(corpus)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, corpus[used], target[used])], names=["bucket", "corpus", "target"])
 
-    rows = docs.select("text", "trusted").mapInArrow(count, "bucket long, corpus long, target long").groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).collect()
+    counted = docs.select("text", "trusted").mapInArrow(count, "bucket long, corpus long, target long")
+    summed = counted.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toArrow()
     corpus, target = np.zeros((2, 1 << BUCKET_BITS))
-    for bucket, n, m in rows:
-        corpus[bucket], target[bucket] = n, m
+    bucket = summed.column("bucket").to_numpy()
+    corpus[bucket], target[bucket] = summed.column("corpus").to_numpy(), summed.column("target").to_numpy()
     return corpus, target
 
 
