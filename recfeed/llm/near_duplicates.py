@@ -27,6 +27,8 @@ from recfeed.llm.words import Words, mixed, text_windows, words_of
 SKETCH_WORDS = 32
 #: Sets compared in one task; larger groups are compared block by block.
 BLOCK = 2048
+#: Buckets of join keys per shuffle partition. With one each, hashing leaves half of the partitions empty.
+BUCKETS = 4
 #: Characters sketched in one go.
 SKETCHED_CHARS = 500_000
 #: Words per shingle, and least similarity in percent.
@@ -265,7 +267,7 @@ def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, similarit
     sets = written(sketch_sets(docs, shingle), "shingle-sets")
     usable = sets.where("n_shingles > 0 and doc_id is not null")
     distinct = usable.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = in_blocks(shared_bands(band_rows(docs.where("doc_id is not null"), shingle, similarity, buckets)), "band", "size")
     clusters = written(connected_components(possible_pairs(groups.join(distinct.drop("doc_id"), "id"), similarity)), "clusters")
     dealt = in_blocks(clusters.join(clusters.groupBy("component").agg(F.count("*").alias("size")), "component"), "component", "size")
