@@ -25,7 +25,7 @@ from recfeed.llm.pretokens import split_texts
 #: Distinct pieces a worker remembers before it starts afresh, which bounds its memory.
 CACHE_PIECES = 300_000
 #: Characters encoded in one go; a longer single text is encoded alone.
-CHUNK_CHARS = 1_500_000
+CHUNK_CHARS = 500_000
 
 #: Pieces that the tokenizers library encodes as one text.
 PIECES_PER_TEXT = 200

@@ -30,7 +30,7 @@ BLOCK = 2048
 #: Buckets of join keys per shuffle partition. With one each, hashing leaves half of the partitions empty.
 BUCKETS = 4
 #: Characters sketched in one go.
-SKETCHED_CHARS = 500_000
+SKETCHED_CHARS = 250_000
 #: Words per shingle, and least similarity in percent.
 SHINGLE, SIMILARITY = 5, 80
 
