@@ -225,6 +225,19 @@ def index_passages(passages: DataFrame, length: int) -> DataFrame:
     return passages.repartition(*place).sortWithinPartitions(*place).mapInArrow(grouped, "anchor long, content long, first int, last int")
 
 
+def repeated_strings(texts: DataFrame, length: int, anchor: int) -> DataFrame:
+    """Where strings of ``length`` bytes stand that also start anywhere else: doc_id, version, begin, end."""
+    passages = written(find_passages(texts.select("doc_id", "text", "version"), length, anchor), "passages")
+    again = passages.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = written(passages.join(again, "anchor"), "repeated-passages")
+    distinct = written(repeated.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "size")).alias("example")), "distinct-passages")
+    blocks = distinct.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = distinct.join(blocks, "anchor").withColumn("block", F.pmod("content", "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    examples = dealt.select("example.*", "anchor", "content", "copies", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    runs = index_passages(cut_passages(texts, examples), length)
+    return repeated.join(runs, ["anchor", "content"]).select("doc_id", "version", (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else in ``docs``.
 
@@ -236,16 +249,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept")]
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text"), F.hash(text).alias("version"), F.struct(F.lit(0), *others).alias("others"))
-    passages = written(find_passages(texts.drop("others"), length, anchor), "passages")
-    again = passages.groupBy("anchor").count().where("count > 1").select("anchor")
-    repeated = written(passages.join(again, "anchor"), "repeated-passages")
-    distinct = written(repeated.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "size")).alias("example")), "distinct-passages")
-    blocks = distinct.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = distinct.join(blocks, "anchor").withColumn("block", F.pmod("content", "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    examples = dealt.select("example.*", "anchor", "content", "copies", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    runs = index_passages(cut_passages(texts, examples), length)
-    spans = repeated.join(runs, ["anchor", "content"]).select("doc_id", "version", (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end"))
+    # Joins never match a null id, so such a row goes by its text's hash.
+    key = F.coalesce("doc_id", F.xxhash64(text))
+    texts = docs.select(key.alias("doc_id"), text.alias("text"), F.hash(text).alias("version"), F.struct("doc_id", *others).alias("others"))
+    spans = repeated_strings(texts, length, anchor)
     found = spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,12 +269,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append((len(data), len(data) - len(kept), len(merged), kept))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)] if rows else [pa.array([], k) for k in [pa.int64()] * 3 + [pa.binary()]]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("others"), *columns], names=["doc_id", "others", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("others"), *columns], names=["others", "n_bytes", "n_removed", "n_spans", "kept"])
 
     # Both joins take the same columns of the documents, so that these are shuffled once.
     joined = texts.join(found, ["doc_id", "version"], "left")
-    schema = f"doc_id long, others {texts.schema['others'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return joined.mapInArrow(remove, schema).select("doc_id", *(F.col("others")[c].alias(c) for c in others), "n_bytes", "n_removed", "n_spans", "kept")
+    schema = f"others {texts.schema['others'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
+    return joined.mapInArrow(remove, schema).select(*(F.col("others")[c].alias(c) for c in ["doc_id", *others]), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def documents_without_repeats(spark, sf_dir: str) -> DataFrame:

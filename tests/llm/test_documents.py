@@ -120,8 +120,9 @@ def test_repeats_match_brute_force(documents, odd_texts):
     for d in data:
         for i in range(len(d) - length + 1):
             seen[d[i : i + length]] = seen.get(d[i : i + length], 0) + 1
-    docs = documents(texts).withColumn("kept", F.lit("replaced"))
-    rows = {r.doc_id: r for r in remove_repeats(docs, length, 16).collect()}
+    docs = documents(texts).withColumn("kept", F.lit("replaced")).withColumn("n", F.col("doc_id"))
+    docs = docs.withColumn("doc_id", F.when(~F.col("n").isin(len(texts) - 1, len(texts) - 2), F.col("n")))
+    rows = {r.n: r for r in remove_repeats(docs, length, 16).collect()}
     for n, d in enumerate(data):
         gone = np.zeros(len(d), bool)
         for i in range(len(d) - length + 1):
@@ -131,7 +132,7 @@ def test_repeats_match_brute_force(documents, odd_texts):
         spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         r = rows[n]
         assert (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).digest()) == (len(d), int(gone.sum()), spans, hashlib.sha256(kept).digest())
-        assert r.source == "made up"
+        assert (r.source, r.doc_id) == ("made up", n if n < len(texts) - 2 else None)
 
 
 def test_pipeline_packs_what_every_stage_keeps(spark, tmp_path, documents):
