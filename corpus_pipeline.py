@@ -20,6 +20,8 @@ from recfeed.llm.shared import written
 
 #: Least probability of a document's language.
 LANGUAGE_SCORE = 0.5
+#: Words of a passage that may occur only once.
+PASSAGE_WORDS = 51
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that occur more than once; documents of nothing else go.
+    """Cut passages of over 50 words, or of 400 bytes, that occur more than once; documents of nothing else go.
 
     Characters that a cut splits are left out.
     """
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = remove_repeats(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return cut.where("n_chars > 0 or n_bytes = 0").select(docs.columns)
+    cut = remove_repeats(docs, words=PASSAGE_WORDS).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.where(F.col("text").rlike(r"\S") | (F.col("n_removed") == 0)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ streaming over the text, each at least the one before less one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from recfeed.llm.bpe import chunks
 from recfeed.llm.shared import written
-from recfeed.llm.words import BASE, BYTE_VALUES, INVERSE, mixed, powers, run_hashes
+from recfeed.llm.words import BASE, BYTE_VALUES, INVERSE, mixed, powers, run_hashes, words_of
 
 #: Length of strings that may occur only once, and of the k-grams that anchor them.
 LENGTH, ANCHOR = 400, 128
+#: Bytes that stand for a word where passages are measured in words.
+WORD_BYTES = 4
 #: Bytes indexed together.
 INDEX_BYTES = 2 << 20
 #: Distinct passages of an anchor indexed together; more are indexed block by block.
@@ -32,6 +34,8 @@ BLOCK = 2048
 SEPARATOR = b"\xff"
 POSITION_BITS = np.uint64(31)
 
+Encoder = Callable[[list[str]], list[bytes]]
+
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest of the ``width`` values from each position on."""
@@ -159,14 +163,33 @@ def repeated_runs(passages: list[bytes], copies: np.ndarray, length: int) -> tup
     return owner[first], first - begins[owner[first]], last - begins[owner[first]]
 
 
-def find_passages(docs: DataFrame, length: int, anchor: int) -> DataFrame:
+def utf8(texts: list[str]) -> list[bytes]:
+    return [text.encode() for text in texts]
+
+
+def word_codes(texts: list[str]) -> list[bytes]:
+    """Each text with one four-byte character for every word and nothing between them.
+
+    There are 786,432 such characters. Two words may share one, but hardly two
+    passages of many words.
+    """
+    words = words_of(texts)
+    codes = np.empty((len(words.hashes), WORD_BYTES), np.uint8)
+    codes[:, 0] = 0xF1 + words.hashes % np.uint64(3)
+    for k in range(1, WORD_BYTES):
+        codes[:, k] = 0x80 | words.hashes >> np.uint64(16 * k) & np.uint64(63)
+    data, ends = codes.tobytes(), np.cumsum(words.per_text) * WORD_BYTES
+    return [data[end - n * WORD_BYTES : end] for end, n in zip(ends.tolist(), words.per_text.tolist(), strict=True)]
+
+
+def find_passages(docs: DataFrame, length: int, anchor: int, encode: Encoder) -> DataFrame:
     """The passages of all documents: doc_id, version, start, size, anchor, content."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in chunks(batch.column("text").to_pylist()):
-                text, start, size, anchors, contents = anchored_passages([t.encode() for t in texts], length, anchor)
+                text, start, size, anchors, contents = anchored_passages(encode(texts), length, anchor)
                 own = pa.array(at + text)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(own), batch.column("version").take(own), *(pa.array(x.astype(np.int32)) for x in (start, size)), *(pa.array(x.view(np.int64)) for x in (anchors, contents))],
@@ -177,7 +200,7 @@ def find_passages(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     return docs.mapInArrow(find, "doc_id long, version int, start int, size int, anchor long, content long")
 
 
-def cut_passages(docs: DataFrame, examples: DataFrame) -> DataFrame:
+def cut_passages(docs: DataFrame, examples: DataFrame, encode: Encoder) -> DataFrame:
     """Add the bytes of one example of every distinct passage: anchor, content, copies, i, j, passage."""
     wanted = examples.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "size", "anchor", "content", "copies", "i", "j")).alias("passages"))
     names = ["anchor", "content", "copies", "i", "j", "passage"]
@@ -186,7 +209,7 @@ def cut_passages(docs: DataFrame, examples: DataFrame) -> DataFrame:
         for batch in batches:
             for text, passages in zip(batch.column("text"), batch.column("passages"), strict=True):
                 if passages.is_valid:
-                    data, rows = text.as_py().encode(), pa.RecordBatch.from_struct_array(passages.values)
+                    data, rows = encode([text.as_py()])[0], pa.RecordBatch.from_struct_array(passages.values)
                     spans = zip(rows.column("start").to_pylist(), rows.column("size").to_pylist(), strict=True)
                     yield pa.RecordBatch.from_arrays([*rows.select(names[:-1]).columns, pa.array([data[a : a + n] for a, n in spans], pa.binary())], names=names)
 
@@ -225,42 +248,58 @@ def index_passages(passages: DataFrame, length: int) -> DataFrame:
     return passages.repartition(*place).sortWithinPartitions(*place).mapInArrow(grouped, "anchor long, content long, first int, last int")
 
 
-def repeated_strings(texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """Where strings of ``length`` bytes stand that also start anywhere else: doc_id, version, begin, end."""
-    passages = written(find_passages(texts.select("doc_id", "text", "version"), length, anchor), "passages")
+def repeated_strings(texts: DataFrame, length: int, anchor: int, encode: Encoder = utf8) -> DataFrame:
+    """Where strings of ``length`` bytes stand in the encoded texts that also start anywhere else: doc_id, version, begin, end."""
+    passages = written(find_passages(texts.select("doc_id", "text", "version"), length, anchor, encode), "passages")
     again = passages.groupBy("anchor").count().where("count > 1").select("anchor")
     repeated = written(passages.join(again, "anchor"), "repeated-passages")
     distinct = written(repeated.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "size")).alias("example")), "distinct-passages")
     blocks = distinct.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = distinct.join(blocks, "anchor").withColumn("block", F.pmod("content", "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     examples = dealt.select("example.*", "anchor", "content", "copies", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    runs = index_passages(cut_passages(texts, examples), length)
+    runs = index_passages(cut_passages(texts, examples, encode), length)
     return repeated.join(runs, ["anchor", "content"]).select("doc_id", "version", (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+def byte_spans(text: str, spans: list[dict], words: int) -> list[tuple[int, int]]:
+    """Sorted byte spans of a text; those in word codes become the whole words in them, if these are enough."""
+    found = [(s["begin"], s["end"]) for s in spans if not s["coded"]]
+    if len(found) < len(spans):
+        places = words_of([text])
+        for s in spans:
+            first, last = -(-s["begin"] // WORD_BYTES), s["end"] // WORD_BYTES
+            if s["coded"] and last - first >= words:
+                found.append((int(places.begins[first]), int(places.ends[last - 1])))
+    return sorted(found)
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, words: int = 0) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else in ``docs``.
 
     Replaces ``text`` by n_bytes, n_removed, n_spans (maximal removed runs) and
     kept, the remaining bytes joined; other columns stay, except any named like
     these. All strings are judged on the input, within one document or across
     several, and every copy is removed. Null texts count as empty. Repeated rows
-    are copies of each other.
+    are copies of each other. With ``words``, passages of that many words that
+    occur again are removed too, however short they are in bytes.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept")]
     text = F.coalesce("text", F.lit(""))
     # Joins never match a null id, so such a row goes by its text's hash.
     key = F.coalesce("doc_id", F.xxhash64(text))
     texts = docs.select(key.alias("doc_id"), text.alias("text"), F.hash(text).alias("version"), F.struct("doc_id", *others).alias("others"))
-    spans = repeated_strings(texts, length, anchor)
-    found = spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = repeated_strings(texts, length, anchor).withColumn("coded", F.lit(False))
+    if words:
+        coded = repeated_strings(texts, words * WORD_BYTES, -(-words // 3) * WORD_BYTES, word_codes)
+        spans = spans.union(coded.withColumn("coded", F.lit(True)))
+    found = spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("begin", "end", "coded")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, own in zip(batch.column("text"), batch.column("spans"), strict=True):
                 data, merged = text.as_py().encode(), []
-                for span in sorted((s["begin"], s["end"]) for s in own.as_py() or ()):
+                for span in byte_spans(text.as_py(), own.as_py() or [], words):
                     if merged and span[0] <= merged[-1][1]:
                         merged[-1][1] = max(merged[-1][1], span[1])
                     else:
@@ -271,7 +310,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)] if rows else [pa.array([], k) for k in [pa.int64()] * 3 + [pa.binary()]]
             yield pa.RecordBatch.from_arrays([batch.column("others"), *columns], names=["others", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    # Both joins take the same columns of the documents, so that these are shuffled once.
+    # All joins take the same columns of the documents, so that these are shuffled once.
     joined = texts.join(found, ["doc_id", "version"], "left")
     schema = f"others {texts.schema['others'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
     return joined.mapInArrow(remove, schema).select(*(F.col("others")[c].alias(c) for c in ["doc_id", *others]), "n_bytes", "n_removed", "n_spans", "kept")

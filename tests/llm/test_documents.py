@@ -135,6 +135,18 @@ def test_repeats_match_brute_force(documents, odd_texts):
         assert (r.source, r.doc_id) == ("made up", n if n < len(texts) - 2 else None)
 
 
+def test_repeated_passages_of_over_50_words_go(spark, documents):
+    def own(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    short, long, fewer = own("é", 51), own("passage", 51), own("w", 50)
+    assert len(short.encode()) < 400
+    texts = [f"{own('a', 60)} {short}\n{own('b', 9)}", f"{own('c', 7)}\t{short} {own('d', 60)}", f"{own('e', 60)} {long}", f" {long}\n", f"{own('f', 60)} {fewer}", f"{fewer} {own('g', 60)}"]
+    kept = {r.doc_id: r.text.split() for r in corpus_pipeline.drop_repeated_passages(spark, documents(texts), "").collect()}
+    want = {n: t.replace(short, "").replace(long, "").split() for n, t in enumerate(texts)}
+    assert kept == {n: t for n, t in want.items() if t}
+
+
 def test_pipeline_packs_what_every_stage_keeps(spark, tmp_path, documents):
     clean = [" ".join(f"{w}{n}x{i}" for i, w in enumerate(prose("en", 80, n).split())) for n in range(12)]
     documents([*clean, clean[0], None, "", "12 34", "the the the"]).write.parquet(str(tmp_path / "documents.parquet"))
