@@ -38,9 +38,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    surplus = near_duplicate_components(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, and one of each repeated row.
+
+    Ids may be missing or repeat with other texts, so rows go by a hash of both.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    linked = near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "text")).where("component_id <> doc_id")
+    links = written(linked.select("component_id", F.col("doc_id").alias("row")), "near-duplicate-rows")
+    members = links.union(links.select("component_id", F.col("component_id").alias("row"))).distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = members.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    surplus = members.select("row").join(first, "row", "left_anti")
+    # Joined by sorting at every size, which leaves equal rows side by side.
+    return rows.join(surplus.hint("merge"), "row", "left_anti").dropDuplicates(["row", "doc_id"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

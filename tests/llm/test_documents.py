@@ -155,6 +155,18 @@ def test_pipeline_packs_what_every_stage_keeps(spark, tmp_path, documents):
     assert {r.doc_id for r in packed} == set(range(12))
 
 
+def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path, documents):
+    texts = [" ".join(f"{w}{n}x{i}" for i, w in enumerate(prose("en", 80, n).split())) for n in range(6)]
+    # Row 1 comes twice; id 2 has a text of its own and a copy of row 0; the last text comes twice without an id.
+    ids = [0, 1, 1, 2, 2, None, None, 3, None]
+    rows = documents([texts[n] for n in (0, 1, 1, 2, 0, 3, 3, 4, 4)]).withColumn("doc_id", F.element_at(F.array(*map(F.lit, ids)), (F.col("doc_id") + 1).cast("int")).cast("long"))
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(zip([0, 1, 2, None, 3], texts, strict=False), key=str)
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1, 2, 3, None}
+
+
 def test_document_operators_accept_empty_tables(spark, documents):
     none = documents(["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
