@@ -9,7 +9,7 @@ the page's content.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,14 +24,25 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold a page's main text.
-SKIPPED = frozenset("aside button canvas dialog footer form head header iframe math menu nav noscript object script select style svg template textarea title".split())
-SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-#: Words in a class or id that mark an element as something other than the article.
+SKIPPED = frozenset("aside button canvas dialog footer head header iframe math menu nav noscript object script select style svg template textarea title".split())
+SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+#: Classes and ids that mark an element as something other than the article.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice popup promo promoted recommended related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "nav navbar navigation newsletter notice popup promo promoted recommended related share sharing sidebar social sponsor sponsored subscribe toolbar widget header".split()
 )
-SKIPPED_WHOLE_NAMES = frozenset("header page-header site-header".split())
+#: First and second parts of compound ones. Others, such as has-sidebar or widget-container, are often on a wrapper of the whole page.
+SKIPPED_COMPOUNDS = [
+    ("site page main global", "header footer nav navbar navigation menu"),
+    ("cookie cookies gdpr consent", "banner bar box consent dialog message modal notice popup"),
+    ("ad ads advert", "banner block box container slot unit wrapper"),
+    ("comment comments", "area form list section"),
+    ("newsletter subscribe", "box form popup signup"),
+    ("related recommended", "articles links posts stories"),
+    ("share sharing social", "bar buttons icons links"),
+    ("footer nav sidebar", "bar links menu nav widget widgets"),
+]
+SKIPPED_CLASSES = SKIPPED_NAMES | {f"{a}-{b}" for first, second in SKIPPED_COMPOUNDS for a in first.split() for b in second.split()}
 #: Elements that a new one of the same group closes.
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = frozenset("dl ol table ul".split())
@@ -47,26 +58,24 @@ def is_skipped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if name == "hidden" or (name == "role" and (value or "").strip().lower() in SKIPPED_ROLES):
             return True
         if name in ("class", "id") and value:
-            names = value.lower().split()
-            parts = names if tag == "article" else re.split(r"[\s_-]+", value.lower())
-            if not SKIPPED_WHOLE_NAMES.isdisjoint(names) or not SKIPPED_NAMES.isdisjoint(parts):
+            if not SKIPPED_CLASSES.isdisjoint(value.lower().replace("_", "-").split()):
                 return True
     return False
 
 
 class LineReader(HTMLParser):
-    """Collects (text, tags, region, region's kind) of every block outside skipped elements."""
+    """Collects (text, tags, region, region's kind, forms around it) of every block outside skipped elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, str]] = []
-        self.open: list[tuple[str, bool, int, str]] = []
+        self.lines: list[tuple[str, int, int, str, tuple[int, ...]]] = []
+        self.open: list[tuple[str, bool, int, str, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = 0
         self.elements = 0
 
-    def where(self) -> tuple[bool, int, str]:
-        return self.open[-1][1:] if self.open else (False, 0, "")
+    def where(self) -> tuple[bool, int, str, tuple[int, ...]]:
+        return self.open[-1][1:] if self.open else (False, 0, "", ())
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -94,13 +103,15 @@ class LineReader(HTMLParser):
         if tag in VOID:
             self.text.append(" " if tag == "br" else "")
             return
-        skipped, region, kind = self.where()
+        skipped, region, kind, forms = self.where()
         self.elements += 1
+        if tag == "form" or ("role", "form") in attrs:
+            forms = (*forms[:1], self.elements)
         if tag in ("article", "main") and kind != "article":
             region, kind = self.elements, tag
         elif tag in ("div", "section", "td") and not kind:
             region = self.elements
-        self.open.append((tag, skipped or is_skipped(tag, attrs), region, kind))
+        self.open.append((tag, skipped or is_skipped(tag, attrs), region, kind, forms))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -122,6 +133,15 @@ def smoothed(ratios: np.ndarray, width: float = SMOOTHING_WIDTH) -> np.ndarray:
     return np.convolve(ratios, kernel)[reach:-reach] / weights
 
 
+def outside_forms(lines: list[tuple]) -> list[tuple]:
+    """Lines that are in no form, or only in forms that wrap most of the page's text."""
+    sizes = Counter()
+    for line in lines:
+        sizes.update({form: len(line[0]) for form in line[4]})
+    total = sum(len(line[0]) for line in lines)
+    return [line for line in lines if all(2 * sizes[form] > total for form in line[4])]
+
+
 def main_text(html: str) -> str:
     """The blocks of the page's content, joined by an empty line; empty if it has none.
 
@@ -133,12 +153,13 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    kinds = {line[3] for line in reader.lines}
+    found = outside_forms(reader.lines)
+    kinds = {line[3] for line in found}
     kind = next((k for k in ("article", "main") if k in kinds), "")
-    lines = [line for line in reader.lines if line[3] == kind]
+    lines = [line for line in found if line[3] == kind]
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines]))
+    ratios = smoothed(np.array([len(text) / max(tags, 1) for text, tags, *_ in lines]))
     content = {line[2] for line, ratio in zip(lines, ratios, strict=True) if ratio >= ratios.std()}
     return "\n\n".join(line[0] for line in lines if line[2] in content)
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -30,6 +31,14 @@ def test_page_without_an_article_keeps_its_dense_region():
     assert main_text(page) == "Long text that is the content of this page, with more words.\n\nShort."
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div id="page" class="no-sidebar"', 'div class="elementor-widget-container"', 'form id="page-form"'])
+def test_wrappers_of_the_whole_page_stay(wrapper):
+    page = f"<{wrapper}><div class=site-footer>Imprint</div>{PAGE}</{wrapper.split()[0]}>"
+    assert main_text(page) == main_text(PAGE)
+    plain = f"<{wrapper}><p>Long text that is the content of this page, with more words.</p><form><p>Your mail</p></form></{wrapper.split()[0]}>"
+    assert main_text(plain) == "Long text that is the content of this page, with more words."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>unclosed <b>bold", "<!-- open", "<article></article>", "&#0;&bogus;<p>x", "<div>" * 3000 + "deep"]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("text", F.lit("replaced"))
