@@ -70,6 +70,7 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, str, tuple[int, ...]]] = []
         self.open: list[tuple[str, bool, int, str, tuple[int, ...]]] = []
+        self.parents = {0: 0}
         self.text: list[str] = []
         self.tags = 0
         self.elements = 0
@@ -110,6 +111,7 @@ class LineReader(HTMLParser):
         if tag in ("article", "main") and kind != "article":
             region, kind = self.elements, tag
         elif tag in ("div", "section", "td") and not kind:
+            self.parents[self.elements] = region
             region = self.elements
         self.open.append((tag, skipped or is_skipped(tag, attrs), region, kind, forms))
 
@@ -147,7 +149,8 @@ def main_text(html: str) -> str:
 
     Where a page names its article, or else its main part, only regions of that
     kind count. A region is kept or left as a whole, so short paragraphs of an
-    article stay.
+    article stay. Elsewhere what lies between kept regions of one parent region
+    stays too, so short sections of an article do.
     """
     reader = LineReader()
     reader.feed(html)
@@ -161,7 +164,14 @@ def main_text(html: str) -> str:
         return ""
     ratios = smoothed(np.array([len(text) / max(tags, 1) for text, tags, *_ in lines]))
     content = {line[2] for line, ratio in zip(lines, ratios, strict=True) if ratio >= ratios.std()}
-    return "\n\n".join(line[0] for line in lines if line[2] in content)
+    kept = np.array([line[2] in content for line in lines])
+    if not kind:
+        spans: dict[int, list[int]] = {}
+        for at in np.flatnonzero(kept).tolist():
+            spans.setdefault(reader.parents[lines[at][2]], [at, at])[1] = at
+        for first, last in spans.values():
+            kept[first : last + 1] = True
+    return "\n\n".join(line[0] for line, stays in zip(lines, kept, strict=True) if stays)
 
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

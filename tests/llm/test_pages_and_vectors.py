@@ -39,6 +39,13 @@ def test_wrappers_of_the_whole_page_stay(wrapper):
     assert main_text(plain) == "Long text that is the content of this page, with more words."
 
 
+def test_short_section_amid_plain_divs_stays():
+    sections = [[10, 400, 350], [10, 60, 50], [10, 45, 55], [10, 500, 420], [10, 40]]
+    lines = [["x" * size for size in section] for section in sections]
+    page = "".join(f"<div>{''.join(f'<p>{line}</p>' for line in section)}</div>" for section in lines)
+    assert main_text(page) == "\n\n".join(line for section in lines for line in section)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>unclosed <b>bold", "<!-- open", "<article></article>", "&#0;&bogus;<p>x", "<div>" * 3000 + "deep"]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("text", F.lit("replaced"))
