@@ -155,12 +155,14 @@ def read_record(path: str, frame: int, offset: int) -> tuple:
 def with_first_copies(pages: DataFrame, record_id: str, payload: str) -> DataFrame:
     """Add ``refers_to``: the smallest id among equal payloads, or null for that row itself.
 
-    Ids and digests alone are compared; payloads only meet the ids of revisits.
+    Ids and digests alone are compared; payloads only meet the ids and digests
+    of revisits, as an id may repeat with another payload.
     """
-    digests = pages.select(F.col(record_id).alias("copy"), F.sha1(F.coalesce(payload, F.lit(""))).alias("digest")).where("copy is not null")
+    pages = pages.drop("refers_to", "copy", "digest").withColumn("digest", F.sha1(F.coalesce(payload, F.lit(""))))
+    digests = pages.select(F.col(record_id).alias("copy"), "digest").where("copy is not null")
     first = digests.groupBy("digest").agg(F.min("copy").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    revisits = digests.join(first, "digest").where("copy <> refers_to").select("copy", "refers_to").distinct()
-    return pages.drop("refers_to", "copy").join(revisits, F.col(record_id) == F.col("copy"), "left").drop("copy")
+    revisits = digests.join(first, "digest").where("copy <> refers_to").select(F.col("copy").alias(record_id), "digest", "refers_to").distinct()
+    return pages.join(revisits, [record_id, "digest"], "left").drop("digest")
 
 
 def write_archives(pages: DataFrame, folder: str, record_id: str = "page_id", url: str = "url", payload: str = "html") -> DataFrame:

@@ -73,6 +73,12 @@ def test_archives_return_every_page(spark):
     assert read_archives(write_archives(pages.limit(0), shared_folder(spark, "archives"))).count() == 0
 
 
+def test_archives_hold_every_payload_of_a_repeated_id(spark):
+    pages = spark.createDataFrame([(1, "u", "first"), (2, "u", "first"), (2, "u", "other")], "page_id long, url string, html string")
+    rows = read_archives(write_archives(pages, shared_folder(spark, "archives"))).collect()
+    assert sorted((r.record_id, r.record_type, r.payload or b"") for r in rows) == [(1, "response", b"first"), (2, "response", b"other"), (2, "revisit", b"")]
+
+
 def test_top_scores_match_brute_force(spark):
     pick = np.random.default_rng(5)
     centers = pick.integers(-20, 20, (5, 8))
