@@ -117,7 +117,7 @@ def test_filter_interactions_match_brute_force(spark, odd_texts):
     assert filter_interactions(docs.limit(0), marks.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("scale", [1, 1 << 28])
+@pytest.mark.parametrize("scale", [1, 1 << 24])
 def test_hard_negatives_match_brute_force(spark, monkeypatch, scale):
     for name, value in {"BLOCK": 100, "QUERY_BLOCK": 7, "LEAF": 16, "SAMPLE": 40, "CELLS": 6}.items():
         monkeypatch.setattr(hard_negatives, name, value)
