@@ -44,7 +44,10 @@ def test_contamination_matches_brute_force(spark, documents, odd_texts, monkeypa
     monkeypatch.setattr(contamination, "PIECE_WORDS", 16)
     monkeypatch.setattr(contamination, "PLACES", 50)
     pick = random.Random(4)
-    say = lambda n: " ".join(pick.choice("the a É-tude b2 c_d e'f 漢字 Z").strip() or "x" for _ in range(n))
+
+    def say(n):
+        return " ".join(pick.choice("the a É-tude b2 c_d e'f 漢字 Z").strip() or "x" for _ in range(n))
+
     items = [(n, say(pick.choice([2, 5, 6, 40]))) for n in range(12)] + [(3, "x"), (None, say(9)), (50, None), (51, "..."), (52, "long long long")]
     texts = [t for t in odd_texts if len(t or "") < 10_000] + ["long " * 300] + [f"{say(9)} {pick.choice(items)[1]}! {say(20)} {(pick.choice(items)[1] or '').upper()}" for _ in range(40)]
     docs = documents(texts).withColumn("segment", F.lit("clash")).withColumn("n_hit", F.col("doc_id"))
@@ -84,7 +87,10 @@ def failing(text, doc_id, first):
 
 def test_filter_interactions_match_brute_force(spark, odd_texts):
     pick = random.Random(9)
-    say = lambda: " ".join(pick.choice(["Word", "é", "a%", f"w{pick.randrange(90)}", f"v{pick.randrange(900)}"]) for _ in range(pick.choice([9, 49, 50, 80])))
+
+    def say():
+        return " ".join(pick.choice(["Word", "é", "a%", f"w{pick.randrange(90)}", f"v{pick.randrange(900)}"]) for _ in range(pick.choice([9, 49, 50, 80])))
+
     texts = [*odd_texts, *(say() for _ in range(60))]
     texts += pick.choices(texts, k=40)
     ids = [*range(len(texts) - 3), 5, None, None]

@@ -112,7 +112,10 @@ def test_suffix_index_matches_brute_force(text):
 
 def test_repeats_match_brute_force(documents, odd_texts):
     pick = random.Random(3)
-    noise = lambda n: "".join(pick.choice("abcdé ") for _ in range(n))
+
+    def noise(n):
+        return "".join(pick.choice("abcdé ") for _ in range(n))
+
     passages = [noise(90) for _ in range(3)]
     texts = [t for t in odd_texts if len(t or "") < 10_000] + [noise(pick.randrange(60)) + pick.choice(passages) + noise(20) + pick.choice(passages)[pick.randrange(40) :] for _ in range(30)]
     length, data = 50, [(t or "").encode() for t in texts]
