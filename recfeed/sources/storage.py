@@ -57,6 +57,18 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def staged_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh folder on shared storage and return the written table.
+
+    Unlike a checkpoint, the copy is columnar, so that a step which reads few
+    columns of it reads only those, and its joins can split a hot key.
+    """
+    root = checkpoint_dir(df.sparkSession) or job_path(df.sparkSession, "_work")
+    path = f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame, job: str) -> DataFrame:
     """Materialize ``df`` on shared storage and return a plan that starts there.
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recfeed.functions.fields import split_csv_record, split_fields, split_quoted_line
+from recfeed.sources.storage import staged_table
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -22,6 +23,32 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths).withColumnRenamed("value", "line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str, named_folders: bool = False) -> DataFrame:
+    """Every line of a folder of text files with its place: file_name, line_no (from 1), line.
+
+    A line ends at a line feed, a carriage return or both, inside quotes too.
+    ``file_name`` is the file's own name. With ``named_folders`` each file lies in
+    a folder ``file_name=<name>`` instead, as Spark writes partitioned text, which
+    allows names that no file can have.
+
+    Large files are read in splits by many tasks. Each split numbers its lines,
+    and the number of lines in the splits before it is added.
+    """
+    if named_folders:
+        lines = spark.read.schema("value string, file_name string").text(path)
+        name = F.coalesce("file_name", F.lit(""))
+    else:
+        lines = spark.read.text(path)
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    # Ids ascend within a task, and a split is read by one task from its first line to its last.
+    place = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id")
+    read = staged_table(lines.select(name.alias("file_name"), *place, F.col("value").alias("line")), "text_lines")
+    splits = read.groupBy("path", "start").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = splits.select("path", "start", (before - F.col("first") + 1).alias("offset"))
+    return read.join(offsets, ["path", "start"]).select("file_name", (F.col("id") + F.col("offset")).alias("line_no"), "line")
+
+
 def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """Headerless delimited text to a ``fields`` array; width may vary per line.
 

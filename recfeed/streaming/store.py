@@ -68,11 +68,15 @@ class VersionedTable:
 class BucketedTable:
     """A table kept in hash buckets of a key, into which micro-batches are merged.
 
-    A batch reads and rewrites only the buckets its keys fall into, through
-    Spark's dynamic partition overwrite: new files are staged first and replace
-    the old ones when the write commits. The merge must give the same result
-    when a batch is merged again, as maxima do; then a replayed batch leaves the
-    table unchanged.
+    A batch reads and rewrites only the buckets its keys fall into. Each bucket
+    has two slots. A merge writes the slots that are not in use, and then one
+    small manifest file that names the slot in use of every bucket. Until that
+    file is in place readers see the table as it was, so a merge that stops
+    anywhere loses nothing and is simply done again. Manifests take two folders
+    in turn, and the one with the higher version counts.
+
+    The merge must keep a row of every key, and give the same result when a batch
+    is merged again, as maxima do; then a replayed batch leaves the table unchanged.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int = 64):
@@ -82,23 +86,46 @@ class BucketedTable:
         self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
         self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
-    def _stored(self) -> DataFrame:
-        try:
-            self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], f"{self.schema}, bucket int")
-        return self.spark.read.schema(f"{self.schema}, bucket int").parquet(self.path)
+    def manifest(self) -> tuple[int, dict[int, int]]:
+        """The manifest's version and the slot in use of every bucket that has rows."""
+        found = (0, {})
+        for turn in range(2):
+            try:
+                rows = self.spark.read.schema("version bigint, bucket int, slot int").parquet(f"{self.path}/manifest/{turn}").collect()
+            except AnalysisException:
+                continue
+            if rows and rows[0]["version"] > found[0]:
+                found = rows[0]["version"], {r["bucket"]: r["slot"] for r in rows}
+        return found
+
+    def _rows(self, slots: dict[int, int]) -> DataFrame:
+        """Stored rows of the given buckets, each from its slot."""
+        if not slots:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(f"{self.schema}, bucket int, slot int").parquet(f"{self.path}/data")
+        used = [F.col("bucket").isin([b for b, s in slots.items() if s == slot]) & (F.col("slot") == slot) for slot in range(2)]
+        return stored.where(used[0] | used[1]).select(*self.columns)
 
     def read(self) -> DataFrame:
         """The current table; empty with the table's schema before the first batch."""
-        return self._stored().select(*self.columns)
+        return self._rows(self.manifest()[1])
 
     def merge_batch(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace each bucket that the batch touches by ``merge`` of its stored and new rows."""
-        new = cut_lineage(batch.select(*self.columns).withColumn("bucket", self.bucket), "merged_batch")
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        new = cut_lineage(batch.select(*self.columns), "merged_batch")
+        touched = [r[0] for r in new.select(self.bucket).distinct().collect()]
         if not touched:
             return
-        rows = self._stored().where(F.col("bucket").isin(touched)).unionByName(new)
-        merged = merge(rows.select(*self.columns)).withColumn("bucket", self.bucket)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
+        version, slots = self.manifest()
+        free = {bucket: 1 - slots.get(bucket, 1) for bucket in touched}
+        merged = merge(self._rows({b: s for b, s in slots.items() if b in free}).unionByName(new)).withColumn("bucket", self.bucket)
+        second = F.col("bucket").isin([b for b, s in free.items() if s == 1])
+        placed = merged.withColumn("slot", F.when(second, 1).otherwise(0))
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(f"{self.path}/data")
+        self._commit(version + 1, slots | free)
+
+    def _commit(self, version: int, slots: dict[int, int]) -> None:
+        """Put the manifest in place: one file, which Spark's commit moves there whole."""
+        rows = [(version, bucket, slot) for bucket, slot in slots.items()]
+        manifest = self.spark.createDataFrame(rows, "version bigint, bucket int, slot int").coalesce(1)
+        manifest.write.mode("overwrite").parquet(f"{self.path}/manifest/{version % 2}")

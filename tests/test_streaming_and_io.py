@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 
 import os
+import random
+import re
 import tempfile
 
 import duckdb
 
 from recfeed.plans import history, ingest
-from recfeed.sources.text import read_delimited, read_key_list, read_quoted_export, write_delimited
+from recfeed.cli import main
+from recfeed.sources.text import read_delimited, read_key_list, read_numbered_lines, read_quoted_export, write_delimited
 from recfeed.streaming import jobs as streaming
 from recfeed.operators.orders import latest_per_user_item
 from recfeed.streaming.store import BucketedTable, VersionedTable
@@ -115,6 +118,40 @@ def test_text_readers(spark):
     assert [r.item_id for r in read_key_list(spark, f"{folder}/lines.txt").collect()] == ['"a,b",c', '"k"']
 
 
+@pytest.mark.parametrize("split", ["7", "100", "128m"])
+def test_lines_are_numbered_however_files_are_split(spark, tmp_path, split):
+    pick = random.Random(3)
+    pieces = ["\r", "\n", "\r\n", "a", "bb", "é", '"x,"']
+    texts = {name: "".join(pick.choices(pieces, k=60)) for name in ["ord_20180101_a.csv", "a b%20+c.csv", "ü=1,x.csv", "01"]} | {"empty.csv": "", "blank.csv": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="")
+    want = []
+    for name, text in texts.items():
+        lines = re.split("\r\n|\r|\n", text)
+        want += [(name, n + 1, line) for n, line in enumerate(lines if lines[-1] else lines[:-1])]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        found = read_numbered_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert bag(found) == bag(want)
+
+
+def test_jobs_run_from_text_exports(spark, data_dir, tmp_path, capsys):
+    source = str(data_dir / "sf0.001")
+    lines = {name: spark.read.parquet(f"{source}/{name}.parquet") for name in ("order_export", "product_export", "user_labels")}
+    for name, table in lines.items():
+        table.select("line").coalesce(3).write.text(str(tmp_path / "arrived" / name))
+    assert main(["load", str(tmp_path / "arrived"), str(tmp_path / "tables")]) == 0
+    loaded = spark.read.parquet(str(tmp_path / "tables" / "order_export.parquet"))
+    assert bag(loaded.select("line").collect()) == bag(lines["order_export"].select("line").collect())
+    per_file = loaded.groupBy("file_name").agg({"line_no": "max", "*": "count"}).collect()
+    assert per_file and all(r["max(line_no)"] == r["count(1)"] for r in per_file)
+    latest = history.latest_product_per_user(spark, str(tmp_path / "tables"))
+    assert bag(latest.collect()) == bag(history.latest_product_per_user(spark, source).collect())
+
+
 def test_candidate_export_writes_nothing_when_an_item_lacks_a_vector(spark, data_dir):
     from recfeed.plans import candidates
     from recfeed.sources.storage import job_path
@@ -167,6 +204,32 @@ def test_bucketed_table_after_each_batch_and_a_replay(spark):
     assert len(files) <= 4 * spark.sparkContext.defaultParallelism
 
 
+def test_a_merge_that_stops_halfway_loses_nothing(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(f"u{n}", "a", n) for n in range(40)]
+    newer = [(f"u{n}", "a", n + 100) for n in range(0, 60, 2)]
+
+    def table():
+        return BucketedTable(spark, f"{base}/table", streaming.PAIRS_SCHEMA, key="user_id", buckets=8)
+
+    def merge(batch):
+        table().merge_batch(spark.createDataFrame(batch, streaming.PAIRS_SCHEMA), latest_per_user_item)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for batch, stored in [(rows, []), (newer, rows)]:
+        # The process ends after the files of some buckets, and then of all, are in place.
+        for part in (batch[:3], batch):
+            with monkeypatch.context() as patch:
+                patch.setattr(BucketedTable, "_commit", stop)
+                with pytest.raises(RuntimeError, match="stopped"):
+                    merge(part)
+            assert bag(table().read().collect()) == bag(stored)
+        merge(batch)
+    assert bag(table().read().collect()) == bag(({r[0]: r for r in rows} | {r[0]: r for r in newer}).values())
+
+
 def test_validation_splits_every_row_into_clean_or_quarantine(spark, data_dir):
     from recfeed.plans import ingest
 
