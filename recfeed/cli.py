@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recfeed.plans import activity, alignment, candidates, catalog, cohorts, history, ingest, profiles, recommend, refresh, scoring, training
+from recfeed.plans import activity, alignment, candidates, catalog, cohorts, history, holdout, ingest, profiles, recommend, refresh, scoring, training, vectors
 from recfeed.session import build_session
 from recfeed.sources.exports import load_exports
 from recfeed.sources.storage import OUTPUT_DIR_KEY
@@ -28,7 +28,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every job of the package by name."""
-    modules = [ingest, catalog, history, cohorts, activity, alignment, profiles, candidates, training, recommend, refresh, scoring, streaming]
+    modules = [ingest, catalog, history, cohorts, activity, alignment, holdout, profiles, candidates, training, vectors, recommend, refresh, scoring, streaming]
     found: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "__all__", None) or dir(module):

@@ -111,7 +111,8 @@ def exclude_users(df: DataFrame, users: Iterable[str] | DataFrame, user: str = "
     filter inside the scan's stage.
     """
     if isinstance(users, DataFrame):
-        return df.join(users.select(F.col(user)).where(F.col(user).isNotNull()), on=user, how="left_anti").select(*df.columns)
+        keys = cut_lineage(users.select(user).where(F.col(user).isNotNull()).distinct(), "excluded_users")
+        return df.join(keys, on=user, how="left_anti").select(*df.columns)
     listed = list(users)
     if not listed:
         return df

@@ -1,11 +1,11 @@
 """Dense core of an interaction table by iterative pruning.
 
-Each round counts rows per user and per item, keeps the rows whose user
-and item both reach ``k``, and materializes the survivors on shared storage
-so the next round's plan starts from files instead of replaying every
-earlier round. Removing all deficient rows at once never removes a row of
-the final core, because counts only fall as rows go; the loop stops when a
-round removes nothing, which yields the largest subset meeting the bound.
+Rows per user and per item are counted once. Each round removes the users and
+items below the bound and subtracts only their rows from the stored counts of
+the others, so later rounds join a few removed keys instead of counting all
+rows again. Removing all deficient keys at once never removes a row of the
+final core, because counts only fall as rows go; the loop stops when a round
+removes nothing, which yields the largest subset meeting the bound.
 """
 
 from __future__ import annotations
@@ -13,14 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recfeed.sources.storage import cut_lineage
-
-
-def prune_once(df: DataFrame, k: int, user: str = "user_id", item: str = "item_id") -> DataFrame:
-    """Rows whose user and item both have at least ``k`` rows in ``df``."""
-    users = df.groupBy(user).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select(user)
-    items = df.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select(item)
-    return df.join(users, on=user, how="left_semi").join(items, on=item, how="left_semi").select(*df.columns)
+from recfeed.sources.storage import staged_table
 
 
 def k_core(df: DataFrame, k: int, user: str = "user_id", item: str = "item_id", job: str = "k_core") -> DataFrame:
@@ -29,12 +22,18 @@ def k_core(df: DataFrame, k: int, user: str = "user_id", item: str = "item_id",
     Rows with a null user or item can never be counted toward a group and
     are dropped. Repeated rows stay separate rows.
     """
-    current = cut_lineage(df.where(F.col(user).isNotNull() & F.col(item).isNotNull()), job)
-    size = current.count()
-    while size > 0:
-        pruned = cut_lineage(prune_once(current, k, user, item), job)
-        new_size = pruned.count()
-        if new_size == size:
-            return pruned
-        current, size = pruned, new_size
-    return current
+    rows = df.where(F.col(user).isNotNull() & F.col(item).isNotNull())
+    pairs = staged_table(rows.groupBy(user, item).agg(F.count("*").alias("rows")), job)
+    other = {user: item, item: user}
+    counts = {key: staged_table(pairs.groupBy(key).agg(F.sum("rows").alias("n")), job) for key in other}
+    while True:
+        removed = {key: counts[key].where(F.col("n") < k).select(key) for key in other}
+        if all(gone.isEmpty() for gone in removed.values()):
+            break
+        # Keys removed in earlier rounds are no longer in the counts, so their rows are not subtracted twice.
+        lost = {key: pairs.join(removed[other[key]], other[key], "left_semi").groupBy(key).agg(F.sum("rows").alias("lost")) for key in other}
+        left = {key: counts[key].where(F.col("n") >= k).join(lost[key], key, "left") for key in other}
+        counts = {key: staged_table(left[key].select(key, (F.col("n") - F.coalesce("lost", F.lit(0))).alias("n")), job) for key in other}
+    for key in other:
+        rows = rows.join(counts[key].select(key), key, "left_semi")
+    return rows.select(*df.columns)

@@ -86,6 +86,16 @@ def order_triples(order_export: DataFrame) -> DataFrame:
     return parse_orders(order_export).select("user_id", "item_id", "dt")
 
 
+def order_days(order_export: DataFrame) -> DataFrame:
+    """user_id, item_id and day (yyyyMMdd) of every raw order line; the day is null unless the date has 8 or 14 digits."""
+    split = order_export.select(split_quoted_line("line", ORDER_MIN_FIELDS + 1).alias("_f"))
+    fields = split.select(F.inline(F.array(F.struct(F.col("_f").alias("_g")))))
+    date = field("_g", ORDER_FIELD_DATE)
+    day = F.when(F.length(date).isin(8, 14), digits_to_long(F.substring(date, 1, 8)))
+    whole = digits_to_long(date).isNotNull()
+    return fields.select(field("_g", ORDER_FIELD_USER).alias("user_id"), field("_g", ORDER_FIELD_ITEM).alias("item_id"), F.when(whole, day).alias("day"))
+
+
 def catalog_codes(product_export: DataFrame) -> DataFrame:
     """Product code (field 0) of every product line; the empty string when a line has no fields."""
     return product_export.select(F.coalesce(field(split_quoted_line("line", 2), 0), F.lit("")).alias("item_id"))

@@ -3,6 +3,8 @@
 * Distinct counts use Spark's HyperLogLog sketch aggregate: each task keeps
   a sketch of bounded size, merged after the shuffle, so memory does not
   grow with the number of users and a hot key costs nothing extra.
+* Sketches of sets (theta sketches) can be stored, merged with later ones and
+  intersected, so that overlaps are known without keeping the users themselves.
 * Heavy hitters count every key with a partial (map-side) hash aggregate
   and keep those above the share of all rows. The shuffle carries at most
   one row per key per map task, and the reported counts are exact, which
@@ -60,3 +62,34 @@ def count_quantiles(counts: DataFrame, col: str, probabilities: Sequence[float])
     picks = cumulative.agg(*[F.min(F.when(F.col("_share") >= p, F.col(col))).alias(f"_q{i}") for i, p in enumerate(probs)])
     rows = F.array(*[F.struct(F.lit(p).cast("double").alias("p"), F.col(f"_q{i}").cast("bigint").alias("n_rows_at")) for i, p in enumerate(probs)])
     return picks.select(F.explode(rows).alias("_r")).select("_r.p", "_r.n_rows_at")
+
+
+#: Entries of a set sketch as a power of two. The relative error is about 1 / sqrt of their number, 0.8 %.
+SET_ENTRIES_LOG2 = 14
+
+
+def distinct_sketch(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
+    """Per ``key`` a sketch of the non-null texts of ``col``."""
+    # An empty text would not be counted.
+    return df.groupBy(key).agg(F.theta_sketch_agg(F.concat(F.lit("="), col), SET_ENTRIES_LOG2).alias(name))
+
+
+def merged_sketches(sketches: DataFrame, key: str, name: str) -> DataFrame:
+    """One sketch per ``key``; merging the same sketch again changes nothing."""
+    return sketches.groupBy(key).agg(F.theta_union_agg(name, SET_ENTRIES_LOG2).alias(name))
+
+
+def returning_users(months: DataFrame) -> DataFrame:
+    """month (yyyyMM), n_users_approx and n_returning_approx from one sketch ``users`` per month.
+
+    Returning users are also in the sketch of the calendar month before. The
+    error of their number is relative to the users of both months.
+    """
+    following = F.when(F.col("month") % 100 == 12, F.col("month") + 89).otherwise(F.col("month") + 1)
+    before = months.select(following.alias("month"), F.col("users").alias("before"))
+    both = F.theta_sketch_estimate(F.theta_intersection("users", "before"))
+    return months.join(before, "month", "left").select(
+        "month",
+        F.theta_sketch_estimate("users").cast("bigint").alias("n_users_approx"),
+        F.coalesce(both, F.lit(0)).cast("bigint").alias("n_returning_approx"),
+    )

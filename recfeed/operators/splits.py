@@ -1,7 +1,10 @@
 """Train and test alignment: shared users, restrictions, consistency checks and sorted copies.
 
 All set logic runs as distributed semi- and anti-joins on one DataFrame of
-user keys; no key set is ever collected to the driver.
+user keys; no key set is ever collected to the driver. Keys are made distinct
+before they are joined, so that a user with very many rows is one key, and
+written before they meet another table's rows, so that Spark can split that
+user's rows over several tasks.
 """
 
 from __future__ import annotations
@@ -20,34 +23,39 @@ def users_of(df: DataFrame, user: str = "user_id") -> DataFrame:
 
 def restrict_to_users_of(df: DataFrame, other: DataFrame, user: str = "user_id") -> DataFrame:
     """Rows of ``df`` whose user occurs in ``other``; repeats in ``other`` do not multiply rows."""
-    return df.join(other.select(user), on=user, how="left_semi").select(*df.columns)
+    return _rows_of(df, cut_lineage(users_of(other, user), "known_users"), user)
+
+
+def _rows_of(df: DataFrame, keys: DataFrame, user: str) -> DataFrame:
+    return df.join(keys, on=user, how="left_semi").select(*df.columns)
 
 
 def common_users(a: DataFrame, b: DataFrame, user: str = "user_id") -> DataFrame:
     """Distinct users present in both tables."""
-    return users_of(a, user).join(b.select(user), on=user, how="left_semi")
+    return users_of(a, user).join(users_of(b, user), on=user, how="left_semi")
 
 
 def users_missing_from(a: DataFrame, b: DataFrame, user: str = "user_id") -> DataFrame:
     """Distinct users of ``a`` that never occur in ``b``."""
-    return users_of(a, user).join(b.select(user).where(F.col(user).isNotNull()), on=user, how="left_anti")
+    return users_of(a, user).join(users_of(b, user), on=user, how="left_anti")
 
 
 def keep_common_users(train: DataFrame, test: DataFrame, user: str = "user_id") -> tuple[DataFrame, DataFrame]:
     """Both tables cut to the users present in both."""
-    return restrict_to_users_of(train, test, user), restrict_to_users_of(test, train, user)
+    keys = cut_lineage(common_users(train, test, user), "common_users")
+    return _rows_of(train, keys, user), _rows_of(test, keys, user)
 
 
 def aligned_users(train: DataFrame, test: DataFrame, min_train_rows: int = 2, user: str = "user_id") -> DataFrame:
     """Users with at least ``min_train_rows`` training rows who also have test rows."""
     active = user_activity(train, min_rows=min_train_rows, user=user).select(user)
-    return active.join(test.select(user), on=user, how="left_semi")
+    return active.join(users_of(test, user), on=user, how="left_semi")
 
 
 def align_train_test(train: DataFrame, test: DataFrame, min_train_rows: int = 2, user: str = "user_id") -> tuple[DataFrame, DataFrame]:
     """Train and test rows of exactly the aligned users; both sides hold the same users."""
     keep = cut_lineage(aligned_users(train, test, min_train_rows, user), "aligned_users")
-    return restrict_to_users_of(train, keep, user), restrict_to_users_of(test, keep, user)
+    return _rows_of(train, keep, user), _rows_of(test, keep, user)
 
 
 def split_consistency(train: DataFrame, test: DataFrame, user: str = "user_id") -> DataFrame:

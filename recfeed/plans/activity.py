@@ -15,8 +15,8 @@ from recfeed.operators.audit import metric_report
 from recfeed.operators.cohorts import keep_active_users, restrict_to_active_users, user_activity
 from recfeed.operators.kcore import k_core
 from recfeed.operators.sketches import count_quantiles
-from recfeed.operators.splits import restrict_to_users_of
-from recfeed.plans.publish import publish, write_table
+from recfeed.operators.splits import restrict_to_users_of, users_of
+from recfeed.plans.publish import publish, write_counted
 from recfeed.plans.sql_views import TRAIN_ACTIVITY_CTE
 from recfeed.sources import tables
 
@@ -87,41 +87,25 @@ AUDIT_METRICS = [
 def activity_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Eleven counts before and after the activity filter, from the written filtered sets.
 
-    Writes the filtered training and test sets, computes every count from
-    per-user aggregates of the inputs and of the written sets, and fails if
-    any user of the filtered training set has fewer than four rows there.
+    Writes the filtered training and test sets, counting their rows on the
+    way, takes the numbers of users from per-user aggregates, and fails if any
+    user of the filtered training set has fewer than four rows there.
     """
     train = tables.train_rows(spark, folder)
     test = tables.test_rows(spark, folder)
-    filtered_train = write_table(keep_active_users(train, MIN_ACTIVE_ROWS), "activity_filter_audit", "train")
-    filtered_test = write_table(restrict_to_users_of(test, filtered_train), "activity_filter_audit", "test")
-
-    def per_user_summary(df: DataFrame, prefix: str) -> dict[str, int]:
-        row = user_activity(df).agg(
-            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows"),
-            F.count(F.lit(1)).alias("users"),
-            F.count_if(F.col("n_rows") >= MIN_ACTIVE_ROWS).alias("kept"),
-            F.count_if(F.col("n_rows") < MIN_ACTIVE_ROWS).alias("under"),
-        ).first()
-        return {f"{prefix}_{k}": int(v) for k, v in row.asDict().items()}
-
-    t = per_user_summary(train, "train")
-    ft = per_user_summary(filtered_train, "ftrain")
-    s = per_user_summary(test, "test")
-    fs = per_user_summary(filtered_test, "ftest")
-    values = {
-        "train_rows": t["train_rows"],
-        "train_users": t["train_users"],
-        "train_users_kept": t["train_kept"],
-        "train_users_dropped": t["train_under"],
-        "filtered_train_rows": ft["ftrain_rows"],
-        "filtered_train_users": ft["ftrain_users"],
-        "filtered_train_users_under_4": ft["ftrain_under"],
-        "test_rows": s["test_rows"],
-        "test_users": s["test_users"],
-        "filtered_test_rows": fs["ftest_rows"],
-        "filtered_test_users": fs["ftest_users"],
-    }
+    filtered_train, train_rows = write_counted(keep_active_users(train, MIN_ACTIVE_ROWS), "activity_filter_audit", "train")
+    filtered_test, test_rows = write_counted(restrict_to_users_of(test, filtered_train), "activity_filter_audit", "test")
+
+    def summary(df: DataFrame, prefix: str) -> dict[str, int]:
+        active = F.col("n_rows") >= MIN_ACTIVE_ROWS
+        sums = F.coalesce(F.sum("n_rows"), F.lit(0)), F.count("*"), F.count_if(active), F.count_if(~active)
+        names = [f"{prefix}_{part}" for part in ("rows", "users", "users_kept", "users_dropped")]
+        return dict(zip(names, user_activity(df).agg(*sums).first(), strict=True))
+
+    values = summary(train, "train") | summary(test, "test") | summary(filtered_train, "filtered_train")
+    values |= {"filtered_train_rows": train_rows, "filtered_test_rows": test_rows}
+    values["filtered_train_users_under_4"] = values["filtered_train_users_dropped"]
+    values["filtered_test_users"] = users_of(filtered_test).count()
     if values["filtered_train_users_under_4"] != 0:
         raise RuntimeError(f"activity filter kept {values['filtered_train_users_under_4']} users under the threshold")
     return metric_report(spark, values, AUDIT_METRICS)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recfeed.operators.audit import metric_report
 from recfeed.operators.cohorts import exclude_users
@@ -20,10 +19,12 @@ from recfeed.operators.splits import (
     keep_common_users,
     split_consistency,
     users_missing_from,
+    users_of,
 )
-from recfeed.plans.publish import fail_if_any, publish, write_table
+from recfeed.plans.publish import fail_if_any, publish, write_counted
 from recfeed.plans.sql_views import ALIGNED_CTE
 from recfeed.sources import tables
+from recfeed.sources.storage import cut_lineage
 
 MIN_TRAIN_ROWS = 2
 # The operator's own test subscriber, removed from the aligned training set by default.
@@ -106,46 +107,24 @@ ALIGNED_AUDIT_METRICS = [
 ]
 
 
-def _rows_users(df: DataFrame) -> tuple[int, int]:
-    row = df.agg(F.count(F.lit(1)).alias("r"), F.count_distinct("user_id").alias("u")).first()
-    return int(row["r"]), int(row["u"])
-
-
 def aligned_split_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts that check the common-user and aligned splits, from their written sets.
 
     Writes the common-user and aligned train and test sets, fails if the
     aligned sets do not hold the same users, and returns one row per count.
+    Rows are counted while they are written, and each set is read once for its users.
     """
+    job = "aligned_split_audit"
     train, test = _inputs(spark, folder)
-    common_train, common_test = keep_common_users(train, test)
-    common_train = write_table(common_train, "aligned_split_audit", "common_train")
-    common_test = write_table(common_test, "aligned_split_audit", "common_test")
-    al_train, al_test = align_train_test(train, test, MIN_TRAIN_ROWS)
-    al_train = write_table(al_train, "aligned_split_audit", "aligned_train")
-    al_test = write_table(al_test, "aligned_split_audit", "aligned_test")
-    fail_if_any(split_consistency(al_train, al_test), "aligned split holds users on one side only")
-
-    _, train_users = _rows_users(train)
-    _, test_users = _rows_users(test)
-    n_common = common_user_keys(train, test).count()
-    ctr_rows, ctr_users = _rows_users(common_train)
-    cte_rows, cte_users = _rows_users(common_test)
-    atr_rows, atr_users = _rows_users(al_train)
-    ate_rows, ate_users = _rows_users(al_test)
-    values = {
-        "train_users": train_users,
-        "test_users": test_users,
-        "common_users": n_common,
-        "common_train_rows": ctr_rows,
-        "common_train_users": ctr_users,
-        "common_test_rows": cte_rows,
-        "common_test_users": cte_users,
-        "aligned_train_rows": atr_rows,
-        "aligned_train_users": atr_users,
-        "aligned_test_rows": ate_rows,
-        "aligned_test_users": ate_users,
-    }
+    users = {"train": cut_lineage(users_of(train), job), "test": cut_lineage(users_of(test), job)}
+    values = {"common_users": common_user_keys(users["train"], users["test"]).count()}
+    sets = dict(zip(["common_train", "common_test"], keep_common_users(train, test), strict=True))
+    sets |= zip(["aligned_train", "aligned_test"], align_train_test(train, test, MIN_TRAIN_ROWS), strict=True)
+    for name, rows in sets.items():
+        table, values[f"{name}_rows"] = write_counted(rows, job, name)
+        users[name] = cut_lineage(users_of(table), job)
+    fail_if_any(split_consistency(users["aligned_train"], users["aligned_test"]), "aligned split holds users on one side only")
+    values |= {f"{name}_users": keys.count() for name, keys in users.items()}
     return metric_report(spark, values, ALIGNED_AUDIT_METRICS)
 
 

@@ -10,6 +10,7 @@ from recfeed.operators.parse import catalog_codes, order_triples
 from recfeed.plans.publish import publish
 from recfeed.plans.sql_views import CATALOG_CTE, PARSED_ORDERS_CTE
 from recfeed.sources import tables
+from recfeed.sources.storage import cut_lineage
 
 TOP_PRODUCTS_K = 100
 
@@ -63,7 +64,7 @@ SELECT count(*)::BIGINT AS n_lines FROM parsed_orders WHERE item_id IN (SELECT i
 def uncatalogued_order_products(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered product codes missing from the catalogue, with the lines and users each loses."""
     orders = order_triples(tables.order_export(spark, folder)).where(F.col("item_id").isNotNull())
-    off = filter_off_catalog(orders, catalog(spark, folder))
+    off = filter_off_catalog(orders, cut_lineage(catalog(spark, folder), "uncatalogued_order_products"))
     return off.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.count_distinct("user_id").alias("n_users")
     )

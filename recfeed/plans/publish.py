@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from recfeed.operators.splits import sort_by_user
 from recfeed.sources.storage import job_path, save_table
@@ -23,6 +24,13 @@ def write_table(df: DataFrame, job: str, name: str = "table") -> DataFrame:
     return save_table(df, job_path(df.sparkSession, job, name))
 
 
+def write_counted(df: DataFrame, job: str, name: str = "table") -> tuple[DataFrame, int]:
+    """As ``write_table``, with the number of rows counted while they are written."""
+    seen = Observation()
+    table = write_table(df.observe(seen, F.count("*").alias("n_rows")), job, name)
+    return table, seen.get["n_rows"]
+
+
 def fail_if_any(df: DataFrame, message: str) -> None:
     """Raise when ``df`` has a row; Spark stops scanning at the first one."""
     rows = df.limit(1).collect()

@@ -56,7 +56,10 @@ def also_ordered_products(spark: SparkSession, folder: str, k: int = RELATED) ->
     """
     pairs = cut_lineage(user_product_pairs(spark, folder).select("user_id", "item_id"), "user_products")
     other = pairs.withColumnRenamed("item_id", "other_item_id")
-    both = pairs.join(other, on="user_id").where("item_id <> other_item_id").groupBy("item_id", "other_item_id").agg(F.count("*").alias("n_users"))
+    once = pairs.join(other, on="user_id").where("item_id < other_item_id").groupBy("item_id", "other_item_id").agg(F.count("*").alias("n_users"))
+    # A pair counts in both directions.
+    ways = F.array(F.struct("item_id", "other_item_id", "n_users"), F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id"), "n_users"))
+    both = once.select(F.inline(ways))
     order = Window.partitionBy("item_id").orderBy(F.desc("n_users"), "other_item_id")
     return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item_id", "rank", "other_item_id", "n_users")
 

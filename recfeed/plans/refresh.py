@@ -27,7 +27,7 @@ from recfeed.operators.parse import LABEL_KEY_FIELD, label_fields
 from recfeed.operators.splits import align_train_test, restrict_to_users_of, sort_by_user
 from recfeed.plans.publish import write_table, write_text
 from recfeed.sources import tables
-from recfeed.sources.storage import job_path
+from recfeed.sources.storage import cut_lineage, job_path
 
 JOB = "model_input_refresh"
 MIN_ACTIVE_ROWS = 4
@@ -56,14 +56,14 @@ def model_input_refresh(spark: SparkSession, folder: str) -> DataFrame:
     al_train, al_test = align_train_test(train, test, MIN_TRAIN_ROWS)
     al_train, p = _emit(al_train, "aligned_train", sort=True)
     results.append(("aligned_train", al_train, p, None))
-    al_test, p = _emit(restrict_to_users_of(al_test, al_train), "aligned_test", sort=True)
+    al_test, p = _emit(al_test, "aligned_test", sort=True)
     results.append(("aligned_test", al_test, p, None))
 
     profiles = select_user_features(label_fields(tables.user_labels(spark, folder)), MODEL_FEATURE_SELECTOR, LABEL_KEY_FIELD)
     features, p = _emit(restrict_to_users_of(profiles, al_train), "user_features", sort=True)
     results.append(("user_features", features, p, None))
 
-    vectors = item_vector_table(tables.item_vectors(spark, folder))
+    vectors = cut_lineage(item_vector_table(tables.item_vectors(spark, folder)), JOB)
     expanded = expand_candidate_vectors(tables.candidate_lists(spark, folder), vectors, on_missing="skip")
     scoring = write_table(expanded, JOB, "candidate_vectors/table")
     write_text(sort_by_user(scoring.select("user_id", "features")), JOB, "candidate_vectors/text")

@@ -76,9 +76,9 @@ def hit_rate(scores: DataFrame, test: DataFrame, k: int) -> DataFrame:
     """
     scores = scores.where(F.col("score").isNotNull())
     test = test.where(F.col("item_id").isNotNull()).select("user_id", "item_id")
-    scored_users = scores.select("user_id").distinct()
+    scored_users = cut_lineage(scores.select("user_id").distinct(), "scored_users")
     evaluable = test.join(scored_users, on="user_id", how="left_semi")
-    top = scores.where(F.col("rank") <= k).select("user_id", "item_id", F.lit(True).alias("_hit"))
+    top = cut_lineage(scores.where(F.col("rank") <= k).select("user_id", "item_id", F.lit(True).alias("_hit")), "top_products")
     marked = evaluable.join(top, on=["user_id", "item_id"], how="left")
     summary = marked.agg(
         F.count(F.lit(1)).alias("n_evaluable"),

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recfeed.functions.fields import field, split_fields
 from recfeed.operators.features import MODEL_FEATURE_SELECTOR, item_vector_table, raw_positions, select_user_features
-from recfeed.operators.parse import LABEL_KEY_FIELD, label_fields, label_users, split_key_payload
+from recfeed.operators.parse import LABEL_KEY_FIELD, label_fields, split_key_payload
 from recfeed.plans.alignment import aligned_split
 from recfeed.plans.catalog import catalog
+from recfeed.plans.profiles import latest_profiles
 from recfeed.plans.publish import write_table, write_text
 from recfeed.plans.sql_views import ALIGNED_CTE, CATALOG_CTE, LABEL_FIELDS_CTE, VECTOR_TABLE_CTE
 from recfeed.sources import tables
@@ -21,13 +21,6 @@ from recfeed.sources.text import read_delimited, read_key_list
 FEATURE_FIELDS = ", ".join(f"fields[{r + 1}]" for r in raw_positions(MODEL_FEATURE_SELECTOR, [0, LABEL_KEY_FIELD]))
 
 
-def latest_profiles(user_labels: DataFrame) -> DataFrame:
-    """One profile line per subscriber: the one with the greatest snapshot date, then the greatest text."""
-    users = label_users(user_labels).where(F.col("user_id").isNotNull())
-    snapshot = F.coalesce(field(split_fields("line", ",", 2), 0), F.lit(""))
-    return users.groupBy("user_id").agg(F.max(F.struct(snapshot.alias("snapshot"), "line")).alias("best")).select("best.line")
-
-
 def training_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Every aligned training row with its subscriber's profile features and its product's vector."""
     train, _ = aligned_split(spark, folder)

@@ -9,8 +9,8 @@ and starting it again resumes after the last committed micro-batch:
   whose commit log makes every micro-batch land exactly once;
 * ``streaming_product_counts`` publishes the complete counts of every
   micro-batch as a new ``VersionedTable`` version;
-* the pair merge and the latest-product upsert merge every micro-batch into
-  a ``BucketedTable``, rewriting only the buckets it touches.
+* the pair merge, the latest-product upsert and the monthly user sketches merge
+  every micro-batch into a ``BucketedTable``, rewriting only the buckets it touches.
 
 The job folder is keyed by the input location, so two inputs never share
 a checkpoint.
@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfeed.operators.orders import filter_by_catalog, latest_item_per_user, latest_per_user_item
-from recfeed.operators.parse import parse_orders
+from recfeed.operators.parse import order_days, parse_orders
+from recfeed.operators.sketches import distinct_sketch, merged_sketches, returning_users
 from recfeed.plans.catalog import catalog
 from recfeed.sources.storage import job_path
 from recfeed.sources.tables import ORDER_EXPORT, table_path
@@ -34,6 +35,7 @@ ORDER_EXPORT_SCHEMA = "file_name string, line_no bigint, line string"
 PARSED_SCHEMA = "file_name string, line_no bigint, user_id string, item_id string, dt bigint"
 PAIRS_SCHEMA = "user_id string, item_id string, dt bigint"
 COUNTS_SCHEMA = "item_id string, n_orders bigint"
+SKETCHES_SCHEMA = "month int, users binary"
 
 
 def stream_location(folder: str, name: str = ORDER_EXPORT) -> str:
@@ -129,3 +131,23 @@ def streaming_latest_product_upsert(spark: SparkSession, folder: str, max_files_
     orders = _catalogued_order_stream(spark, folder, max_files_per_trigger)
     _run(orders.writeStream.foreachBatch(lambda batch, _: table.merge_batch(batch, latest_item_per_user)), f"{base}/checkpoint")
     return table.read()
+
+
+def returning_users_by_month(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Estimated subscribers who order in each month, and those who also ordered in the month before.
+
+    The stored table has one sketch of subscribers per month. New export files
+    are merged into it, and earlier ones are not read again. Sketches do not
+    grow with the number of subscribers, and a file that comes again changes nothing.
+    """
+    base = _job_folder(spark, "returning_users_by_month", folder)
+    table = BucketedTable(spark, f"{base}/table", SKETCHES_SCHEMA, key="month", buckets=8)
+    days = order_days(order_export_stream(spark, folder, max_files_per_trigger)).where("user_id is not null")
+    month = F.floor(F.col("day") / 100).cast("int")
+    orders = days.select(month.alias("month"), "user_id").where((F.col("month") % 100).between(1, 12))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        table.merge_batch(distinct_sketch(batch, "month", "user_id", "users"), lambda rows: merged_sketches(rows, "month", "users"))
+
+    _run(orders.writeStream.foreachBatch(merge), f"{base}/checkpoint")
+    return returning_users(table.read())

@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from recfeed.operators.cohorts import join_user_cohort, keep_active_users, rows_of_frequent_users, user_activity, users_with_few_items
+from recfeed.operators.kcore import k_core
 from recfeed.operators.orders import latest_item_per_user, latest_per_user_item
-from recfeed.operators.splits import align_train_test, sort_by_user
+from recfeed.operators.splits import align_train_test, keep_common_users, restrict_to_users_of, sort_by_user
+from recfeed.plans import candidates
+from recfeed.plans.scoring import hit_rate
 from recfeed.sources import tables
 
 TRIPLE = "user_id string, item_id string, dt bigint"
@@ -92,8 +95,12 @@ def shuffled_joins(spark):
         lambda df: rows_of_frequent_users(df, 2),
         lambda df: join_user_cohort(df, user_activity(df, 2)),
         lambda df: align_train_test(df, df.dropDuplicates(["user_id"]))[0],
+        lambda df: keep_common_users(df, df.dropDuplicates(["user_id"]))[0],
+        lambda df: keep_common_users(df.dropDuplicates(["user_id"]), df)[1],
+        lambda df: restrict_to_users_of(df, df),
+        lambda df: k_core(df, 2),
     ],
-    ids=["active", "frequent", "cohort", "aligned"],
+    ids=["active", "frequent", "cohort", "aligned", "common", "common, other side", "known", "k-core"],
 )
 def test_joins_split_the_hot_user(spark, shuffled_joins, tmp_path, join):
     spark.createDataFrame(skewed_rows() * 4, TRIPLE).repartition(12).write.parquet(str(tmp_path / "rows"))
@@ -103,6 +110,21 @@ def test_joins_split_the_hot_user(spark, shuffled_joins, tmp_path, join):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_held_out_and_scored_products_of_the_hot_user(spark, shuffled_joins, tmp_path):
+    rows = spark.createDataFrame(skewed_rows() * 4, TRIPLE).repartition(12)
+    rows.write.parquet(str(tmp_path / "test_rows.parquet"))
+    lists = rows.groupBy("user_id").agg(F.collect_set("item_id").alias("items"))
+    lists.write.parquet(str(tmp_path / "candidate_lists.parquet"))
+    listed = candidates.test_item_in_candidates(spark, str(tmp_path))
+    scores = rows.select("user_id", "item_id").distinct().withColumn("score", F.lit(1.0)).withColumn("rank", F.lit(1))
+    rate = hit_rate(scores, spark.read.parquet(str(tmp_path / "test_rows.parquet")), 1)
+    assert listed.where("listed").count() == 12_000
+    assert rate.first().n_hits == 12_000
+    for joined in (listed, rate):
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_plans_do_not_depend_on_the_number_of_files(spark, tmp_path):
     rows = [(f"ord_2018010{k % 9 + 1}_00.csv", k, f'"o","p","c","u{k}","t","i","n","s","20180101"') for k in range(400)]
     export = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
