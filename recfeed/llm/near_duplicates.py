@@ -27,6 +27,8 @@ from recfeed.llm.words import Words, mixed, text_windows, words_of
 SKETCH_WORDS = 32
 #: Sets compared in one task; larger groups are compared block by block.
 BLOCK = 2048
+#: Shingles that a set may have on average in a block of texts; with more, a block holds fewer sets.
+SET_SHINGLES = 256
 #: Buckets of join keys per shuffle partition. With one each, hashing leaves half of the partitions empty.
 BUCKETS = 4
 #: Characters sketched in one go.
@@ -162,17 +164,21 @@ def band_rows(docs: DataFrame, shingle: int, similarity: int, buckets: int) -> D
     """Join keys of every set, dealt into buckets by key: bucket, id, keys.
 
     A row holds all keys of a set in one bucket, which takes far less room in a
-    shuffle than a row per key. Half of a key's bits choose the bucket.
+    shuffle than a row per key. Half of a key's bits choose the bucket. Equal
+    sets that come together are joined once.
     """
 
     def deal(doc_ids: pa.Array, hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
         keys, owner = band_keys(hashes, text, sizes, similarity)
+        digests = set_digests(hashes, sizes)
+        once = np.isin(np.arange(len(sizes)), np.unique(digests, return_index=True)[1])[owner]
+        keys, owner = keys[once], owner[once]
         place = owner * buckets + ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         place = place[order]
         first = np.flatnonzero(np.diff(place, prepend=-1))
         lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(place)), pa.int32()), pa.array(keys[order].astype(np.uint32).view(np.int32)))
-        return [pa.array((place[first] % buckets).astype(np.int32)), pa.array(set_digests(hashes, sizes)[place[first] // buckets]), lists]
+        return [pa.array((place[first] % buckets).astype(np.int32)), pa.array(digests[place[first] // buckets]), lists]
 
     return from_shingles(docs, shingle, "bucket int, id long, keys array<int>", deal)
 
@@ -270,9 +276,11 @@ def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, similarit
     buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = in_blocks(shared_bands(band_rows(docs.where("doc_id is not null"), shingle, similarity, buckets)), "band", "size")
     clusters = written(connected_components(possible_pairs(groups.join(distinct.drop("doc_id"), "id"), similarity)), "clusters")
-    dealt = in_blocks(clusters.join(clusters.groupBy("component").agg(F.count("*").alias("size")), "component"), "component", "size")
+    members = written(clusters.join(distinct.select("id", "doc_id", "n_shingles"), "id"), "cluster-members")
+    size = F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") / SET_SHINGLES))
+    dealt = in_blocks(members.drop("n_shingles").join(members.groupBy("component").agg(size.alias("size")), "component"), "component", "size")
     # How many documents are in clusters has no bound, so their ids are joined by sorting at every size and never broadcast.
-    texts = docs.select("doc_id", "text").join(dealt.join(distinct.select("id", "doc_id"), "id").hint("merge"), "doc_id")
+    texts = docs.select("doc_id", "text").join(dealt.hint("merge"), "doc_id")
     links = connected_components(similar_pairs(texts.select("component", "i", "j", "id", "text"), shingle, similarity))
     linked = distinct.select("id", "doc_id").join(links, "id", "left").withColumn("component", F.coalesce("component", "id"))
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))

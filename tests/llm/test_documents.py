@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from recfeed.llm import near_duplicates
 from recfeed.llm.components import connected_components
 from recfeed.llm.language import fit_language, language_columns
 from recfeed.llm.near_duplicates import near_duplicate_components
@@ -170,6 +171,32 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path, documents):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1, 2, 3, None}
 
 
+def test_pipeline_returns_columns_that_clash_with_its_own(spark, documents, tmp_path):
+    texts = [" ".join(f"{w}{n}x{i}" for i, w in enumerate(prose("en", 80, n).split())) for n in range(4)]
+    names = ["judged", "row", "score", "lang_pred", "kept", "n_words", "n_removed", "rest", "document_0", "a.b c"]
+    docs = documents([*texts, texts[0]]).withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in names})
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    rows = docs.collect()
+    assert docs.columns[-len(names) :] == names and sorted(r.text for r in rows) == sorted(texts)
+    assert all(r[name] == f"{name} {r.doc_id}" for r in rows for name in names)
+
+
+def test_pipeline_runs_on_an_empty_table(spark, documents, tmp_path):
+    documents(["x"]).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_long_texts_of_a_cluster_are_compared_block_by_block(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SET_SHINGLES", 2)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    texts = [" ".join(f"{n // 20}w{i}" for i in range(60)) + f" end{n}" for n in range(60)]
+    rows = near_duplicates.near_duplicate_components(documents(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {n: n // 20 * 20 for n in range(60)}
+
+
 def test_document_operators_accept_empty_tables(spark, documents):
     none = documents(["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
