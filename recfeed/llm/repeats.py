@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recfeed.llm.bpe import chunks
@@ -251,7 +251,8 @@ def index_passages(passages: DataFrame, length: int) -> DataFrame:
 def repeated_strings(texts: DataFrame, length: int, anchor: int, encode: Encoder = utf8) -> DataFrame:
     """Where strings of ``length`` bytes stand in the encoded texts that also start anywhere else: doc_id, version, begin, end."""
     passages = written(find_passages(texts.select("doc_id", "text", "version"), length, anchor, encode), "passages")
-    again = passages.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that Spark can split the passages of a very common anchor over several tasks.
+    again = written(passages.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     repeated = written(passages.join(again, "anchor"), "repeated-passages")
     distinct = written(repeated.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "size")).alias("example")), "distinct-passages")
     blocks = distinct.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -316,7 +317,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     return joined.mapInArrow(remove, schema).select(*(F.col("others")[c].alias(c) for c in ["doc_id", *others]), "n_bytes", "n_removed", "n_spans", "kept")
 
 
+def whole_characters(data: str) -> Column:
+    """UTF-8 bytes as text, without characters that are cut off."""
+    return F.replace(F.make_valid_utf8(F.col(data).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def documents_without_repeats(spark, sf_dir: str) -> DataFrame:
-    """What is left of every document once strings of 400 bytes that occur again are removed."""
+    """What is left of every document once strings of 400 bytes that occur again are removed.
+
+    ``text`` is the rest as text, without characters that a cut splits.
+    """
     kept = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), whole_characters("kept").alias("text"))
