@@ -133,7 +133,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:
-    """All documents of the files: doc_id, start (ids before it in all files) and ids (binary)."""
+    """All documents of the files: doc_id, start (ids before it in all files) and ids (binary). Each file is a task."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -153,7 +153,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return manifest.select("path", "start").repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return manifest.select("path", "start").repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def stored_token_ids(spark, sf_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -100,6 +100,7 @@ def test_token_files_keep_order_and_ids(spark, documents, odd_texts, vocabulary)
     path = vocabulary("byte_bpe_50k.json")
     want, start = library_ids(path), 0
     manifest = write_token_files(documents(odd_texts).repartition(3), shared_folder(spark, "tokens"), path)
+    assert read_token_files(manifest.union(manifest)).rdd.getNumPartitions() == 2 * manifest.count()
     rows = sorted(read_token_files(manifest).collect())
     assert [r.doc_id for r in rows] == list(range(len(odd_texts)))
     for row in rows:
