@@ -22,7 +22,7 @@ from recfeed.llm.shared import written
 from recfeed.llm.words import BYTE_VALUES, LOWER_ASCII, run_hashes
 
 #: Characters of text in a segment; a longer text has one of its own.
-SEGMENT_CHARS = 8_000_000
+SEGMENT_CHARS = 4_000_000
 #: Words between two documents of a segment, so that no phrase spans both.
 GAP = 64
 #: Test words that are looked up at once, in pieces of texts of at most so many.
