@@ -7,7 +7,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfeed.llm.bpe import tokenizer_file
@@ -15,7 +15,7 @@ from recfeed.llm.language import UNKNOWN, fit_language, language_columns
 from recfeed.llm.near_duplicates import near_duplicate_components
 from recfeed.llm.packing import document_pieces, estimated_pieces, pack_pieces
 from recfeed.llm.quality import fit_quality, quality_columns
-from recfeed.llm.repeats import remove_repeats
+from recfeed.llm.repeats import remove_repeats, whole_characters
 from recfeed.llm.shared import written
 
 #: Least probability of a document's language.
@@ -24,17 +24,27 @@ LANGUAGE_SCORE = 0.5
 PASSAGE_WORDS = 51
 
 
+def numbered(docs: DataFrame, *used: str) -> DataFrame:
+    """All columns under names of their own, so that none clashes with a result, and copies of those ``used``."""
+    return docs.select(*(F.col(f"`{c}`").alias(f"document_{n}") for n, c in enumerate(docs.columns)), *used)
+
+
+def named(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` back under their names, with some of them changed."""
+    return rows.select(*(changed.get(c, F.col(f"document_{n}")).alias(c) for n, c in enumerate(docs.columns)))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of doubtful language; fill in a missing lang."""
-    judged = language_columns(docs.withColumn("judged", F.col("text")), fit_language(docs), "judged")
+    judged = language_columns(numbered(docs, "text", "lang"), fit_language(docs))
     kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return named(kept, docs, lang=F.coalesce("lang", "lang_pred"))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or score below the threshold."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_columns(docs.withColumn("judged", F.col("text")), model, "judged").where("kept").select(docs.columns)
+    return named(quality_columns(numbered(docs, "text"), model).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Ids may be missing or repeat with other texts, so rows go by a hash of both.
     """
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    rows = numbered(docs, "doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
     linked = near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "text")).where("component_id <> doc_id")
     links = written(linked.select("component_id", F.col("doc_id").alias("row")), "near-duplicate-rows")
     members = links.union(links.select("component_id", F.col("component_id").alias("row"))).distinct()
@@ -50,7 +60,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     first = members.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
     surplus = members.select("row").join(first, "row", "left_anti")
     # Joined by sorting at every size, which leaves equal rows side by side.
-    return rows.join(surplus.hint("merge"), "row", "left_anti").dropDuplicates(["row", "doc_id"]).select(docs.columns)
+    kept = rows.drop("text").join(surplus.hint("merge"), "row", "left_anti").dropDuplicates(["row", "doc_id"])
+    return named(kept, docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +69,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Characters that a cut splits are left out.
     """
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = remove_repeats(docs, words=PASSAGE_WORDS).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return cut.where(F.col("text").rlike(r"\S") | (F.col("n_removed") == 0)).select(docs.columns)
+    rows = numbered(docs, "doc_id", "text").drop(f"document_{docs.columns.index('text')}")
+    cut = remove_repeats(rows, words=PASSAGE_WORDS).withColumn("rest", whole_characters("kept"))
+    left = cut.where(F.col("rest").rlike(r"\S") | (F.col("n_removed") == 0))
+    return named(left, docs, text=F.col("rest"), n_chars=F.length("rest").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
