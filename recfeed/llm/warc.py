@@ -192,7 +192,7 @@ def write_archives(pages: DataFrame, folder: str, record_id: str = "page_id", ur
 
 
 def read_archives(index: DataFrame, payloads: bool = True) -> DataFrame:
-    """All records of the bundles that an index names, read frame by frame."""
+    """All records of the bundles that an index names, read frame by frame in as many tasks as there are bundles."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
@@ -209,7 +209,8 @@ def read_archives(index: DataFrame, payloads: bool = True) -> DataFrame:
                 if held:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held, strict=True), kinds, strict=True)], names=names)
 
-    return index.select("path").distinct().mapInArrow(read, RECORDS)
+    paths = index.select("path").distinct()
+    return paths.repartition(max(1, paths.count())).mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark, sf_dir: str) -> DataFrame:
