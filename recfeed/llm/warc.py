@@ -161,6 +161,8 @@ def with_first_copies(pages: DataFrame, record_id: str, payload: str) -> DataFra
     pages = pages.drop("refers_to", "copy", "digest").withColumn("digest", F.sha1(F.coalesce(payload, F.lit(""))))
     digests = pages.select(F.col(record_id).alias("copy"), "digest").where("copy is not null")
     first = digests.groupBy("digest").agg(F.min("copy").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    # Written first, so that Spark can split the pages of a very common payload over several tasks.
+    first = written(first, "repeated-payloads")
     revisits = digests.join(first, "digest").where("copy <> refers_to").select(F.col("copy").alias(record_id), "digest", "refers_to").distinct()
     return pages.join(revisits, [record_id, "digest"], "left").drop("digest")
 
