@@ -114,6 +114,7 @@ def test_one_product_gets_a_vector(spark, tmp_path):
 def test_user_sketches_take_up_new_files_only(spark, data_dir, tmp_path):
     export = spark.read.parquet(str(data_dir / "sf0.1" / "order_export.parquet"))
     files = sorted(r[0] for r in export.select("file_name").distinct().collect())
+    # Order lines made up for the test: one from the year before, and two without a valid month.
     late = '"o","p","c","u1","t","i","n","s","20171231"'
     odd = [("late.csv", 1, late), ("late.csv", 2, late.replace("20171231", "20181301")), ("late.csv", 3, late.replace("20171231", "201801"))]
     target = str(tmp_path / "order_export.parquet")
