@@ -11,7 +11,8 @@ Outputs, each written under ``<root>/model_input_refresh/``:
 * ``candidate_vectors`` - every candidate list expanded into its items'
   concatenated vectors, sorted by user. Items without a vector are left out
   and counted, so one unknown product does not block the whole refresh; the
-  manifest reports how many positions were skipped.
+  manifest reports how many positions were skipped. Expanded lists are kept in
+  ``expanded_lists``, and a later refresh expands only those that changed.
 
 Returns a manifest: one row per output with its path, rows and users.
 """
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recfeed.operators.cohorts import keep_active_users
-from recfeed.operators.features import MODEL_FEATURE_SELECTOR, expand_candidate_vectors, item_vector_table, select_user_features
+from recfeed.operators.expansions import stored_expansions
+from recfeed.operators.features import MODEL_FEATURE_SELECTOR, item_vector_table, select_user_features
 from recfeed.operators.parse import LABEL_KEY_FIELD, label_fields
 from recfeed.operators.splits import align_train_test, restrict_to_users_of, sort_by_user
 from recfeed.plans.publish import write_table, write_text
@@ -64,7 +66,7 @@ def model_input_refresh(spark: SparkSession, folder: str) -> DataFrame:
     results.append(("user_features", features, p, None))
 
     vectors = cut_lineage(item_vector_table(tables.item_vectors(spark, folder)), JOB)
-    expanded = expand_candidate_vectors(tables.candidate_lists(spark, folder), vectors, on_missing="skip")
+    expanded = stored_expansions(tables.candidate_lists(spark, folder), vectors, job_path(spark, JOB, "expanded_lists"))
     scoring = write_table(expanded, JOB, "candidate_vectors/table")
     write_text(sort_by_user(scoring.select("user_id", "features")), JOB, "candidate_vectors/text")
     results.append(("candidate_vectors", scoring, job_path(spark, JOB, "candidate_vectors"), F.sum("n_missing")))
