@@ -13,6 +13,7 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -92,24 +93,41 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one piece: join the adjacent pair of lowest rank until no pair has one."""
+    """Ids of one piece: join the adjacent pair of lowest rank until no pair has one.
+
+    Pairs wait in a heap, so that a word of very many letters takes little more
+    than linear time.
+    """
     if piece in ranks:
         return [ranks[piece]]
-    parts = [piece[i : i + 1] for i in range(len(piece))]
-    pairs = [ranks.get(piece[i : i + 2]) for i in range(len(piece) - 1)]
-    worst = len(ranks) + 1
-    while pairs:
-        best = min(worst if r is None else r for r in pairs)
-        if best == worst:
-            break
-        at = pairs.index(best)
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        del pairs[at]
-        if at:
-            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at])
-        if at < len(pairs):
-            pairs[at] = ranks.get(parts[at] + parts[at + 1])
-    return [ranks[p] for p in parts]
+    size = len(piece)
+    # Tokens begin at the offsets that are left; each knows where its neighbours begin.
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    waiting = [(rank, at, at + 2) for at in range(size - 1) if (rank := ranks.get(piece[at : at + 2])) is not None]
+    heapify(waiting)
+    while waiting:
+        _, at, end = heappop(waiting)
+        middle = after[at]
+        # A pair is out of date once one of its tokens has been joined to another.
+        if middle >= size or after[middle] != end:
+            continue
+        after[at], after[middle] = end, size
+        if end < size:
+            before[end] = at
+            add_pair(waiting, ranks, piece, at, after[end])
+        if before[at] >= 0:
+            add_pair(waiting, ranks, piece, before[at], end)
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[piece[at : after[at]]])
+        at = after[at]
+    return ids
+
+
+def add_pair(waiting: list[tuple[int, int, int]], ranks: dict[bytes, int], piece: bytes, begin: int, end: int) -> None:
+    """Queue the two tokens that span ``begin`` to ``end`` if they join to a known one; the leftmost of equal rank comes first."""
+    if (rank := ranks.get(piece[begin:end])) is not None:
+        heappush(waiting, (rank, begin, end))
 
 
 def merged_pieces(ranks: dict[bytes, int], pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

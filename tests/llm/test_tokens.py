@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from recfeed.llm.bpe import decode_ids, encode_texts, read_ranks
+from recfeed.llm.bpe import decode_ids, encode_texts, merge_piece, read_ranks
 from recfeed.llm.packing import document_pieces, pack_pieces, pack_sizes
 from recfeed.llm.pretokens import split_texts
 from recfeed.llm.range_coder import decode_blocks, encode_blocks
@@ -55,6 +55,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(documents, odd_texts, voca
             assert row.decoded == text.encode()
 
 
+def test_very_long_words_equal_the_library(vocabulary):
+    ranks = read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    library = library_ids(vocabulary("byte_bpe_50k.tiktoken"))
+    letters = np.random.default_rng(3).choice(list("etaoinshrdlu"), 200_000)
+    for word in ["".join(letters), "ab" * 50_000, "a" * 100_001]:
+        assert merge_piece(word.encode(), ranks) == library(word)
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 32), max_size=60))
 def test_packed_sequences_have_no_gap_and_fit(sizes):
