@@ -3,8 +3,8 @@
 A page streams through the standard library's parser. Every block element
 gives one line with its text and number of tags. Lines inside menus, adverts
 and the like are skipped as the events pass. The ratios of text to tags of the
-other lines are smoothed, and the regions with a line above the threshold are
-the page's content.
+other lines are smoothed, and the regions that reach the threshold are the
+page's content.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ SKIPPED_CLASSES = SKIPPED_NAMES | {f"{a}-{b}" for first, second in SKIPPED_COMPO
 #: Elements that a new one of the same group closes.
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = frozenset("dl ol table ul".split())
+#: Elements whose lines are content or not as a whole.
+REGIONS = frozenset("article div main section td".split())
 SMOOTHING_WIDTH = 1.0
 
 
@@ -108,11 +110,11 @@ class LineReader(HTMLParser):
         self.elements += 1
         if tag == "form" or ("role", "form") in attrs:
             forms = (*forms[:1], self.elements)
-        if tag in ("article", "main") and kind != "article":
-            region, kind = self.elements, tag
-        elif tag in ("div", "section", "td") and not kind:
+        if tag in REGIONS:
             self.parents[self.elements] = region
             region = self.elements
+            if tag in ("article", "main") and kind != "article":
+                kind = tag
         self.open.append((tag, skipped or is_skipped(tag, attrs), region, kind, forms))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -147,10 +149,12 @@ def outside_forms(lines: list[tuple]) -> list[tuple]:
 def main_text(html: str) -> str:
     """The blocks of the page's content, joined by an empty line; empty if it has none.
 
-    Where a page names its article, or else its main part, only regions of that
-    kind count. A region is kept or left as a whole, so short paragraphs of an
-    article stay. Elsewhere what lies between kept regions of one parent region
-    stays too, so short sections of an article do.
+    Where a page names its article, or else its main part, what lies outside is
+    left out. Of the rest, a region is content if the smoothed ratios of its lines
+    reach the ratios' standard deviation on average. So does what lies between lines of
+    one content region, or between content regions side by side: short sections
+    are part of an article, while a list of links before or after it is not.
+    Ratios count by their logarithm, which tells short text from links.
     """
     reader = LineReader()
     reader.feed(html)
@@ -162,15 +166,18 @@ def main_text(html: str) -> str:
     lines = [line for line in found if line[3] == kind]
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(tags, 1) for text, tags, *_ in lines]))
-    content = {line[2] for line, ratio in zip(lines, ratios, strict=True) if ratio >= ratios.std()}
-    kept = np.array([line[2] in content for line in lines])
-    if not kind:
-        spans: dict[int, list[int]] = {}
-        for at in np.flatnonzero(kept).tolist():
-            spans.setdefault(reader.parents[lines[at][2]], [at, at])[1] = at
-        for first, last in spans.values():
-            kept[first : last + 1] = True
+    ratios = np.log1p([len(text) / max(tags, 1) for text, tags, *_ in lines])
+    _, region_of = np.unique([line[2] for line in lines], return_inverse=True)
+    density = np.bincount(region_of, smoothed(ratios)) / np.bincount(region_of)
+    dense = density >= min(ratios.std(), density.max())
+    kept = dense[region_of]
+    spans: dict[int, list[int]] = {}
+    for at in np.flatnonzero(kept).tolist():
+        region = lines[at][2]
+        for around in {region, reader.parents.get(region, 0)}:
+            spans.setdefault(around, [at, at])[1] = at
+    for first, last in spans.values():
+        kept[first : last + 1] = True
     return "\n\n".join(line[0] for line, stays in zip(lines, kept, strict=True) if stays)
 
 

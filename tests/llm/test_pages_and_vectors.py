@@ -46,6 +46,21 @@ def test_short_section_amid_plain_divs_stays():
     assert main_text(page) == "\n\n".join(line for section in lines for line in section)
 
 
+LINKS = "<div><ul>" + "".join(f"<li><a href='/{n}'><span>Tag {n}</span></a></li>" for n in range(6)) + "</ul></div>"
+PLAIN = "<div><ul>" + "".join(f"<li>Six more words of item {n}</li>" for n in range(6)) + "</ul></div>"
+SECTION = "<div><h2>Heading</h2><p>A paragraph of the article, as long as most others are here.</p><p>Another one that is about equally long.</p></div>"
+
+
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_ratio_of_text_to_tags_tells_text_from_links(element):
+    """The same elements without any name: a list of links after the text goes, a list of sentences stays."""
+    text = main_text(f"<{element}>{SECTION * 2}</{element}>")
+    assert text.count("Heading") == 2
+    assert main_text(f"<{element}>{SECTION * 2}{LINKS}</{element}>") == text
+    assert main_text(f"<{element}>{LINKS}{SECTION * 2}</{element}>") == text
+    assert main_text(f"<{element}>{SECTION * 2}{PLAIN}</{element}>").endswith("of item 5")
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>unclosed <b>bold", "<!-- open", "<article></article>", "&#0;&bogus;<p>x", "<div>" * 3000 + "deep"]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").withColumn("text", F.lit("replaced"))
