@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
@@ -192,7 +192,7 @@ def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(t for t, _ in tokens), np.uint8), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def chunks(texts: list[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
+def chunks(texts: Iterable[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
     """The texts in order, in lists of at most ``chars`` characters; a longer text is alone."""
     part, size = [], 0
     for text in texts:

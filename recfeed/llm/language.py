@@ -145,28 +145,28 @@ def classify(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.nda
     return np.where(letters, best, -1), np.where(letters, odds[np.arange(len(texts)), best] / odds.sum(1), 0.0)
 
 
-def language_columns(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def language_columns(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = False) -> DataFrame:
     """Replace ``text`` by ``lang_pred`` and ``score``, the model's probability for that language.
 
     Null texts and texts without a letter are ``und`` with score 0, as is every
     text if nothing was learned. Other columns stay, except any named like the
-    added ones.
+    added ones. With ``keep_text`` so does ``text``, which then needs a name of its own.
     """
     rest = docs.drop(*({"lang_pred", "score"} - {text}))
-    names = [c for c in rest.columns if c != text]
+    names = [c for c in rest.columns if keep_text or c != text]
     labels = np.array([*model.languages, UNKNOWN], object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in chunks([t or "" for t in batch.column(text).to_pylist()]):
+            for texts in chunks(t.as_py() or "" for t in batch.column(text)):
                 best, score = classify(texts, model)
                 others = batch.select(names).slice(at, len(texts)).columns
                 yield pa.RecordBatch.from_arrays([*others, pa.array(labels[best].tolist(), pa.string()), pa.array(score)], names=[*names, "lang_pred", "score"])
                 at += len(texts)
 
     schema = ", ".join([*(f"`{c}` {rest.schema[c].dataType.simpleString()}" for c in names), "lang_pred string", "score double"])
-    return rest.select(*names, text).mapInArrow(predict, schema)
+    return rest.select(*dict.fromkeys([*names, text])).mapInArrow(predict, schema)
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -156,22 +156,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOC
     return QualityModel(ratios, best_threshold(np.array([r[1] for r in judged], float), np.array([r[0] for r in judged], bool)))
 
 
-def quality_columns(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+def quality_columns(docs: DataFrame, model: QualityModel, text: str = "text", keep_text: bool = False) -> DataFrame:
     """Replace ``text`` by rule counts, ``quality_score``, ``base_failed`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words, or with over half
     of them in repeated three-word windows. A null text has no words. Other
-    columns stay, except any named like the added ones.
+    columns stay, except any named like the added ones. With ``keep_text`` so does
+    ``text``, which then needs a name of its own.
     """
     added = [part.split()[0] for part in RULE_COLUMNS.split(", ")] + ["quality_score", "base_failed", "kept"]
     rest = docs.drop(*(c for c in added if c != text))
-    names = [c for c in rest.columns if c != text]
+    names = [c for c in rest.columns if keep_text or c != text]
     ratios = model.ratios.astype(np.float32)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in chunks([t or "" for t in batch.column(text).to_pylist()]):
+            for texts in chunks(t.as_py() or "" for t in batch.column(text)):
                 words = words_of(texts)
                 others = batch.select(names).slice(at, len(texts)).columns
                 counts = [pa.array(c.astype(np.int64)) for c in rule_counts(words)]
@@ -180,7 +181,7 @@ def quality_columns(docs: DataFrame, model: QualityModel, text: str = "text") ->
 
     schema = ", ".join([*(f"`{c}` {rest.schema[c].dataType.simpleString()}" for c in names), RULE_COLUMNS, "quality_score double"])
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = rest.select(*names, text).mapInArrow(measure, schema).withColumn("base_failed", failed)
+    measured = rest.select(*dict.fromkeys([*names, text])).mapInArrow(measure, schema).withColumn("base_failed", failed)
     return measured.withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= model.threshold))
 
 
