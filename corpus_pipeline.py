@@ -24,6 +24,11 @@ LANGUAGE_SCORE = 0.5
 PASSAGE_WORDS = 51
 
 
+def place(docs: DataFrame, column: str) -> str:
+    """The name that :func:`numbered` gives a column."""
+    return f"document_{docs.columns.index(column)}"
+
+
 def numbered(docs: DataFrame, *used: str) -> DataFrame:
     """All columns under names of their own, so that none clashes with a result, and copies of those ``used``."""
     return docs.select(*(F.col(f"`{c}`").alias(f"document_{n}") for n, c in enumerate(docs.columns)), *used)
@@ -36,7 +41,7 @@ def named(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or of doubtful language; fill in a missing lang."""
-    judged = language_columns(numbered(docs, "text", "lang"), fit_language(docs))
+    judged = language_columns(numbered(docs, "lang"), fit_language(docs), place(docs, "text"), keep_text=True)
     kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SCORE))
     return named(kept, docs, lang=F.coalesce("lang", "lang_pred"))
 
@@ -44,7 +49,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or score below the threshold."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return named(quality_columns(numbered(docs, "text"), model).where("kept"), docs)
+    return named(quality_columns(numbered(docs), model, place(docs, "text"), keep_text=True).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Characters that a cut splits are left out.
     """
-    rows = numbered(docs, "doc_id", "text").drop(f"document_{docs.columns.index('text')}")
+    rows = numbered(docs, "doc_id", "text").drop(place(docs, "text"))
     cut = remove_repeats(rows, words=PASSAGE_WORDS).withColumn("rest", whole_characters("kept"))
     left = cut.where(F.col("rest").rlike(r"\S") | (F.col("n_removed") == 0))
     return named(left, docs, text=F.col("rest"), n_chars=F.length("rest").cast("long"))
