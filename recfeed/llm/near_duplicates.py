@@ -6,7 +6,8 @@ difference of the sets. For the join, the shingles are dealt into more bands
 than sets of that size may differ in, and each band's hashes are XORed: two
 similar sets agree in at least one band. Sets that meet in a band are compared
 by sketch, which gives clusters that no similar pair lies across, and within
-these by their shingles.
+these by their shingles. Sets of many thousand shingles fill a sketch so that
+all look alike; large clusters of them are first split by longer sketches.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from recfeed.llm.shared import written
 from recfeed.llm.words import Words, mixed, text_windows, words_of
 
 SKETCH_WORDS = 32
+#: Length of the second sketch, for sets of at least ``LONG_SET`` shingles.
+LONG_SKETCH_WORDS = 8 * SKETCH_WORDS
+LONG_SET = 1024
 #: Sets compared in one task; larger groups are compared block by block.
 BLOCK = 2048
 #: Shingles that a set may have on average in a block of texts; with more, a block holds fewer sets.
@@ -81,11 +85,11 @@ def most_difference(sizes: np.ndarray, similarity: int) -> np.ndarray:
     return sizes * (100 - similarity) // (100 + similarity)
 
 
-def parity_sketches(hashes: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """A row of ``SKETCH_WORDS`` 64-bit words per text: the parity of tokens per bit."""
-    bits = SKETCH_WORDS * 64
+def parity_sketches(hashes: np.ndarray, text: np.ndarray, texts: int, words: int = SKETCH_WORDS) -> np.ndarray:
+    """The bytes of ``words`` 64-bit words per text: the parity of tokens per bit."""
+    bits = words * 64
     counts = np.bincount(text * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=texts * bits)
-    return np.packbits(counts & 1, bitorder="little").reshape(texts, -1)
+    return np.packbits(counts & 1, bitorder="little").reshape(texts, words * 8)
 
 
 def set_digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -151,13 +155,17 @@ def from_shingles(docs: DataFrame, shingle: int, schema: str, convert: Callable[
 
 
 def sketch_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Size, digest and parity sketch of every document's set; ``id`` is the digest."""
+    """Size, digest and parity sketches of every document's set; ``id`` is the digest. Only long sets have a long sketch."""
 
     def sketch(doc_ids: pa.Array, hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
         sketches = parity_sketches(hashes, text, len(sizes))
-        return [doc_ids, pa.array(sizes), pa.array(set_digests(hashes, sizes)), pa.array([row.tobytes() for row in sketches], pa.binary())]
+        long = sizes >= LONG_SET
+        used = long[text]
+        longer = iter(parity_sketches(hashes[used], (np.cumsum(long) - 1)[text[used]], int(long.sum()), LONG_SKETCH_WORDS))
+        both = [[row.tobytes() for row in sketches], [next(longer).tobytes() if one else None for one in long]]
+        return [doc_ids, pa.array(sizes), pa.array(set_digests(hashes, sizes)), *(pa.array(column, pa.binary()) for column in both)]
 
-    return from_shingles(docs, shingle, "doc_id long, n_shingles long, id long, sketch binary", sketch)
+    return from_shingles(docs, shingle, "doc_id long, n_shingles long, id long, sketch binary, long_sketch binary", sketch)
 
 
 def band_rows(docs: DataFrame, shingle: int, similarity: int, buckets: int) -> DataFrame:
@@ -200,8 +208,8 @@ def shared_bands(rows: DataFrame) -> DataFrame:
     return met.select(F.xxhash64("members", "size").alias("band"), "size", "id").distinct()
 
 
-def spanning_pairs(count: int, similar: Callable[[int], np.ndarray]) -> np.ndarray:
-    """As few pairs as connect all that are similar; ``similar`` tells which rows are similar to one."""
+def spanning_pairs(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """As few pairs as connect all that are similar; ``similar`` tells which of the given rows are similar to one."""
     waiting = np.ones(count, bool)
     found = []
     for start in range(count):
@@ -211,7 +219,8 @@ def spanning_pairs(count: int, similar: Callable[[int], np.ndarray]) -> np.ndarr
         frontier = [start]
         while frontier and waiting.any():
             row = frontier.pop()
-            near = np.flatnonzero(similar(row) & waiting)
+            others = np.flatnonzero(waiting)
+            near = others[similar(row, others)]
             waiting[near] = False
             found += [(row, other) for other in near.tolist()]
             frontier += near.tolist()
@@ -223,16 +232,27 @@ def pairs_of(ids: np.ndarray, pairs: np.ndarray) -> pa.Table:
 
 
 def possible_pairs(groups: DataFrame, similarity: int) -> DataFrame:
-    """Pairs that connect all sets of each block whose sketches do not rule out that they are similar."""
+    """Pairs that connect all sets of each block whose sizes and sketches do not rule out that they are similar.
+
+    A set without a sketch is judged by its size alone.
+    """
 
     def connect(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
         sizes = rows.column("n_shingles").to_numpy()
-        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(sizes), SKETCH_WORDS)
-
-        def similar(row: int) -> np.ndarray:
-            distance = np.bitwise_count(sketches ^ sketches[row]).sum(1, dtype=np.int64)
-            return (distance <= most_difference(sizes + sizes[row], similarity)) & (100 * np.minimum(sizes, sizes[row]) >= similarity * np.maximum(sizes, sizes[row]))
+        given = rows.column("sketch").to_pylist()
+        known = np.array([sketch is not None for sketch in given])
+        width = max((len(sketch) for sketch in given if sketch), default=8)
+        sketches = np.frombuffer(b"".join(sketch or bytes(width) for sketch in given), np.uint64).reshape(len(sizes), -1)
+
+        def similar(row: int, others: np.ndarray) -> np.ndarray:
+            size = sizes[others]
+            near = 100 * np.minimum(size, sizes[row]) >= similarity * np.maximum(size, sizes[row])
+            if known[row]:
+                judged = np.flatnonzero(near & known[others])
+                distance = np.bitwise_count(sketches[others[judged]] ^ sketches[row]).sum(1, dtype=np.int64)
+                near[judged] = distance <= most_difference(size[judged] + sizes[row], similarity)
+            return near
 
         return pairs_of(rows.column("id").to_numpy(), spanning_pairs(len(sizes), similar))
 
@@ -252,16 +272,27 @@ def similar_pairs(clusters: DataFrame, shingle: int, similarity: int) -> DataFra
         upto = np.concatenate([[0], np.cumsum(np.bincount(token))])
         begin = np.concatenate([[0], np.cumsum(sizes)])
 
-        def similar(row: int) -> np.ndarray:
+        def similar(row: int, others: np.ndarray) -> np.ndarray:
             tokens = token[begin[row] : begin[row + 1]]
-            shared = np.bincount(np.concatenate([users[upto[t] : upto[t + 1]] for t in tokens.tolist()]), minlength=len(sizes))
-            return own & own[row] & (100 * shared >= similarity * (sizes + sizes[row] - shared))
+            shared = np.bincount(np.concatenate([users[upto[t] : upto[t + 1]] for t in tokens.tolist()]), minlength=len(sizes))[others]
+            return own[others] & own[row] & (100 * shared >= similarity * (sizes[others] + sizes[row] - shared))
 
         return pairs_of(ids, spanning_pairs(len(sizes), similar))
 
     return clusters.groupBy("component", "i", "j").applyInArrow(connect, "a long, b long")
 
 
+def split_long_clusters(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Compare the sets of large clusters by their long sketches, where sets are long on average; the other clusters stay."""
+    totals = members.groupBy("component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+    large = totals.where((F.col("shingles") > BLOCK * SET_SHINGLES) & (F.col("shingles") >= 2 * LONG_SET * F.col("size"))).select("component", "size")
+    sketches = sets.where("long_sketch is not null").groupBy("id").agg(F.min("long_sketch").alias("sketch"))
+    compared = in_blocks(members.drop("doc_id").join(large, "component").withColumnRenamed("component", "band"), "band", "size").join(sketches, "id", "left")
+    parts = connected_components(possible_pairs(compared, similarity))
+    others = members.join(large, "component", "left_anti")
+    return others.unionByName(members.drop("component").join(parts, "id"))
+
+
 def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """Group documents that are linked by similar shingle sets: doc_id, n_shingles, component_id.
 
@@ -276,7 +307,8 @@ def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, similarit
     buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = in_blocks(shared_bands(band_rows(docs.where("doc_id is not null"), shingle, similarity, buckets)), "band", "size")
     clusters = written(connected_components(possible_pairs(groups.join(distinct.drop("doc_id"), "id"), similarity)), "clusters")
-    members = written(clusters.join(distinct.select("id", "doc_id", "n_shingles"), "id"), "cluster-members")
+    found = written(clusters.join(distinct.select("id", "doc_id", "n_shingles"), "id"), "cluster-members")
+    members = written(split_long_clusters(found, usable, similarity), "cluster-members")
     size = F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") / SET_SHINGLES))
     dealt = in_blocks(members.drop("n_shingles").join(members.groupBy("component").agg(size.alias("size")), "component"), "component", "size")
     # How many documents are in clusters has no bound, so their ids are joined by sorting at every size and never broadcast.
@@ -286,7 +318,7 @@ def near_duplicate_components(docs: DataFrame, shingle: int = SHINGLE, similarit
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = linked.join(smallest, "component").select("id", "component_id")
     label = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return sets.drop("sketch").join(labels, "id", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), label).alias("component_id"))
+    return sets.drop("sketch", "long_sketch").join(labels, "id", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), label).alias("component_id"))
 
 
 def similar_documents(spark, sf_dir: str) -> DataFrame:

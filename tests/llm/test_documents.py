@@ -197,6 +197,21 @@ def test_long_texts_of_a_cluster_are_compared_block_by_block(documents, monkeypa
     assert {r.doc_id: r.component_id for r in rows} == {n: n // 20 * 20 for n in range(60)}
 
 
+def test_clusters_of_long_sets_are_split_by_longer_sketches(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    common = " ".join(f"c{i}" for i in range(600))
+    texts = [f"{common} {' '.join(f'{n // 2}w{i}' for i in range(6000))} end{n}" for n in range(12)]
+    docs = documents([*texts, "a short text of a few words"])
+    sets = near_duplicates.sketch_sets(docs, 5)
+    cluster = sets.select(F.lit(1).cast("long").alias("component"), "id", "doc_id", "n_shingles")
+    assert near_duplicates.possible_pairs(sets.where("n_shingles > 9").selectExpr("1 band", "0 i", "0 j", "id", "n_shingles", "sketch"), 80).count() == 11
+    parts = {}
+    for r in near_duplicates.split_long_clusters(cluster, sets, 80).collect():
+        parts.setdefault(r.component, set()).add(r.doc_id)
+    assert sorted(map(sorted, parts.values())) == [[n, n + 1] for n in range(0, 12, 2)]
+    assert {r.doc_id: r.component_id for r in near_duplicate_components(docs).collect()} == {12: 12} | {n: n // 2 * 2 for n in range(12)}
+
+
 def test_document_operators_accept_empty_tables(spark, documents):
     none = documents(["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
