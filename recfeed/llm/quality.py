@@ -1,12 +1,13 @@
 """Quality rules for documents and a hashed n-gram log-likelihood ratio.
 
-Words and word pairs are hashed into a fixed number of buckets. A document's
-score is the mean, over its words and pairs, of the logarithm of how much more
+Words and word pairs are hashed into buckets, whose number doubles with every
+eightfold of the corpus. A document's score is the mean, over its words and pairs, of the logarithm of how much more
 likely their buckets are in trusted documents than in the whole corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,8 @@ from recfeed.llm.words import BYTE_VALUES, Words, mixed, run_hashes, text_window
 
 #: Labelled documents that the trusted model and the threshold are fitted on, half each.
 LABELLED_DOCUMENTS = 20_000
-BUCKET_BITS = 17
+#: Buckets per cube root of the corpus's characters.
+BUCKETS = 512
 #: Weight of the corpus distribution, in n-grams, when the trusted one is smoothed.
 SMOOTHING = 100_000.0
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -81,16 +83,26 @@ def rule_counts(words: Words) -> list[np.ndarray]:
     ]
 
 
-def buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of every word and word pair, and the text it is in."""
+def bucket_count(docs: DataFrame) -> int:
+    """Buckets for a corpus: the power of two from ``BUCKETS`` times the cube root of its characters on.
+
+    Distinct words and pairs grow more slowly than a corpus. With the cube
+    root, the buckets of 100 TB still fit the memory of every task.
+    """
+    characters = docs.select(F.sum(F.length("text"))).first()[0] or 1
+    return 1 << math.ceil(math.log2(BUCKETS * math.cbrt(characters)))
+
+
+def buckets(words: Words, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``count`` buckets, a power of two, every word and word pair is in, and the text it is in."""
     pairs, first = text_windows(words, 2)
     text_of = words.text_of
-    hashes = np.concatenate([words.hashes, pairs]) >> np.uint64(64 - BUCKET_BITS)
+    hashes = np.concatenate([words.hashes, pairs]) >> np.uint64(65 - count.bit_length())
     return hashes.astype(np.int64), np.concatenate([text_of, text_of[first]])
 
 
 def mean_ratios(words: Words, ratios: np.ndarray) -> np.ndarray:
-    bucket, text = buckets(words)
+    bucket, text = buckets(words, len(ratios))
     texts = len(words.per_text)
     return np.bincount(text, ratios[bucket], texts) / np.maximum(np.bincount(text, minlength=texts), 1)
 
@@ -98,17 +110,18 @@ def mean_ratios(words: Words, ratios: np.ndarray) -> np.ndarray:
 def bucket_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """N-grams per bucket in all documents and in those where ``trusted`` is true.
 
-    Every task counts into a fixed number of buckets, so what is shuffled and
-    collected does not depend on the texts' number or length.
+    Every task counts before anything is shuffled, and only the sums per bucket
+    are collected.
     """
+    size = bucket_count(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, target = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+        corpus, target = np.zeros((2, size), np.int64)
         for batch in batches:
             trusted = np.array(batch.column("trusted").to_pylist(), bool)
             at = 0
             for texts in chunks([t or "" for t in batch.column("text").to_pylist()]):
-                bucket, text = buckets(words_of(texts))
+                bucket, text = buckets(words_of(texts), size)
                 corpus += np.bincount(bucket, minlength=len(corpus))
                 target += np.bincount(bucket[trusted[at + text]], minlength=len(target))
                 at += len(texts)
@@ -117,7 +130,7 @@ def bucket_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     counted = docs.select("text", "trusted").mapInArrow(count, "bucket long, corpus long, target long")
     summed = counted.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toArrow()
-    corpus, target = np.zeros((2, 1 << BUCKET_BITS))
+    corpus, target = np.zeros((2, size))
     bucket = summed.column("bucket").to_numpy()
     corpus[bucket], target[bucket] = summed.column("corpus").to_numpy(), summed.column("target").to_numpy()
     return corpus, target
