@@ -22,8 +22,6 @@ from recfeed.llm.words import mixed, run_hashes
 
 #: Labelled documents that the frequencies are learned from.
 TRAINING_DOCUMENTS = 20_000
-#: Words and n-grams kept in the model, the most frequent first.
-FEATURES = 200_000
 LONGEST_NGRAM = 5
 WORD = 0
 UNKNOWN = "und"
@@ -96,16 +94,18 @@ def feature_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("size", "feature", "lang").agg(F.sum("n").alias("n"))
 
 
-def fit_language(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, features: int = FEATURES) -> LanguageModel:
-    """Learn from at most ``documents`` documents that have a text and a lang; keeps the ``features`` most frequent features."""
+def fit_language(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
+    """Learn every word and n-gram that occurs more than once in at most ``documents`` documents with a text and a lang."""
     usable = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sample = F.broadcast(hashed_sample(usable.select("doc_id"), "doc_id", documents))
     counts = feature_counts(usable.join(sample, "doc_id", "left_semi"))
     per_feature = counts.groupBy("size", "feature").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    table = per_feature.where("total > 1").orderBy(F.desc("total"), "size", "feature").limit(features).toArrow()
+    table = per_feature.where("total > 1").drop("total").toArrow()
     keys, sizes = (table.column(c).to_numpy() for c in ("feature", "size"))
     by_lang = table.column("by_lang").combine_chunks()
-    languages, lang = np.unique(np.array(by_lang.keys.to_pylist(), str), return_inverse=True)
+    names = by_lang.keys.dictionary_encode()
+    languages, rank = np.unique(np.array(names.dictionary.to_pylist(), str), return_inverse=True)
+    lang = rank[names.indices.to_numpy()]
     counted = np.zeros((len(keys), len(languages)))
     counted[np.repeat(np.arange(len(keys)), np.diff(by_lang.offsets.to_numpy())), lang] = by_lang.items.to_numpy()
     scores = np.zeros_like(counted)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from recfeed.llm import near_duplicates
+from recfeed.llm import near_duplicates, quality
 from recfeed.llm.components import connected_components
 from recfeed.llm.language import fit_language, language_columns
 from recfeed.llm.near_duplicates import near_duplicate_components
@@ -68,6 +68,17 @@ def test_quality_counts_and_verdict(spark, documents, odd_texts):
     assert unlabelled.count() == 0
 
 
+def test_quality_buckets_follow_the_corpus(documents):
+    assert quality.bucket_count(documents(["x" * 1000])) == 8192
+    assert quality.bucket_count(documents(["x" * 1000] * 8 + [None])) == 16_384
+    assert quality.bucket_count(documents([None, ""])) == quality.BUCKETS
+
+
+def test_language_keeps_every_repeated_word(documents):
+    small, large = (fit_language(documents([f"{chr(97 + n % 26) * 3}{chr(97 + n // 26) * 3} " * 2 for n in range(count)])) for count in (10, 300))
+    assert len(large.keys) > 5 * len(small.keys)
+
+
 def brute_components(texts, size, similarity):
     sets = []
     for text in texts:
