@@ -1,28 +1,33 @@
 """Test passages in training documents, found with a positional inverted index.
 
 The index is stored in segments. A segment numbers the words of some documents
-and lists, for every different word, the places where it stands. A phrase is
-looked up from its rarest word: that word's places, moved back to where the
-phrase would begin, are intersected with those of the next rarest word, and so
-on. Words are compared by 64-bit hashes.
+and lists, for every different word, the places where it stands. Segments are
+batches of Arrow files, which tasks read one at a time. A phrase is looked up
+from its rarest word: that word's places, moved back to where the phrase would
+begin, are intersected with those of the next rarest word, and so on. Words are
+compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recfeed.llm.bpe import chunks
-from recfeed.llm.shared import written
+from recfeed.llm.shared import shared_folder, written
 from recfeed.llm.words import BYTE_VALUES, LOWER_ASCII, run_hashes
 
 #: Characters of text in a segment; a longer text has one of its own.
 SEGMENT_CHARS = 4_000_000
+#: Segments that one task searches.
+TASK_SEGMENTS = 8
 #: Words between two documents of a segment, so that no phrase spans both.
 GAP = 64
 #: Test words that are looked up at once, in pieces of texts of at most so many.
@@ -31,7 +36,8 @@ BLOCK_WORDS, PIECE_WORDS = 1 << 20, 1024
 PLACES = 1 << 17
 
 LETTERS = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
-SEGMENT = "segment long, doc_ids array<long>, begins array<long>, n_words array<long>, terms array<long>, firsts array<int>, places array<int>"
+SEGMENT = "doc_ids array<long>, n_words array<long>, path string, batch int"
+STORED = pa.schema([("terms", pa.list_(pa.int64())), ("firsts", pa.list_(pa.int32())), ("places", pa.list_(pa.int32())), ("begins", pa.list_(pa.int64()))])
 MATCH = "segment long, document int, item_id long, begin long, length int"
 
 
@@ -48,29 +54,60 @@ def term_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return run_hashes(BYTE_VALUES[data], begins, ends).view(np.int64), np.diff(np.searchsorted(begins, text_ends), prepend=0)
 
 
+def one_row(lists: list, names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], x) for x in lists], names=names)
+
+
+class SegmentFile:
+    """An Arrow file that gets a batch per segment."""
+
+    def __init__(self, path: str) -> None:
+        system, inner = fs.FileSystem.from_uri(path)
+        system.create_dir(inner.rpartition("/")[0], recursive=True)
+        self.stream = system.open_output_stream(inner, compression=None)
+        self.batches = pa.ipc.new_file(self.stream, STORED, options=pa.ipc.IpcWriteOptions(compression="zstd"))
+        self.count = 0
+
+    def add(self, lists: list[np.ndarray]) -> int:
+        """Write a segment; returns its batch."""
+        self.batches.write(one_row([pa.array(x, k.type.value_type) for x, k in zip(lists, STORED, strict=True)], STORED.names))
+        self.count += 1
+        return self.count - 1
+
+    def close(self) -> None:
+        self.batches.close()
+        self.stream.close()
+
+
 def positional_index(docs: DataFrame) -> DataFrame:
     """Store where every word of ``text`` stands, in segments of whole documents.
 
-    Documents may have missing or repeated ids; each row is a document. A null
-    text has no words.
+    Returns where each segment is and what it holds: segment, doc_ids, n_words,
+    path, batch. Documents may have missing or repeated ids; each row is a
+    document. A null text has no words.
     """
+    folder = shared_folder(docs.sparkSession, "positional-index")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, file = f"{folder}/{uuid.uuid4().hex}.arrow", None
         for batch in batches:
             at = 0
-            for texts in chunks([t or "" for t in batch.column("text").to_pylist()], SEGMENT_CHARS):
+            for texts in chunks((t.as_py() or "" for t in batch.column("text")), SEGMENT_CHARS):
                 terms, n_words = term_hashes(texts)
                 begins = np.concatenate([[0], np.cumsum(n_words + GAP)[:-1]])
                 places = np.arange(len(terms)) + np.repeat(np.arange(len(texts)) * GAP, n_words)
                 order = np.argsort(terms, kind="stable")
                 distinct, firsts = np.unique(terms[order], return_index=True)
-                ids = batch.column("doc_id").slice(at, len(texts))
-                lists = [ids, *map(pa.array, (begins, n_words, distinct, firsts.astype(np.int32), places[order].astype(np.int32)))]
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], x) for x in lists], names=[c.split()[0] for c in SEGMENT.split(", ")[1:]])
+                file = file or SegmentFile(path)
+                number = file.add([distinct, firsts.astype(np.int32), places[order].astype(np.int32), begins])
+                held = one_row([batch.column("doc_id").slice(at, len(texts)), pa.array(n_words)], ["doc_ids", "n_words"])
+                yield held.append_column("path", pa.array([path])).append_column("batch", pa.array([number], pa.int32()))
                 at += len(texts)
+        if file:
+            file.close()
 
-    segments = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, SEGMENT.removeprefix("segment long, "))
-    return written(segments.select(F.monotonically_increasing_id().alias("segment"), "*"), "positional-index")
+    segments = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, SEGMENT)
+    return written(segments.select(F.monotonically_increasing_id().alias("segment"), "*"), "segments")
 
 
 @dataclass
@@ -81,7 +118,13 @@ class Segment:
     firsts: np.ndarray
     places: np.ndarray
     begins: np.ndarray
-    n_words: np.ndarray
+
+    @classmethod
+    def read(cls, path: str, batch: int) -> Segment:
+        system, inner = fs.FileSystem.from_uri(path)
+        with system.open_input_file(inner) as file:
+            stored = pa.ipc.open_file(file).get_batch(batch)
+            return cls(*(column.values.to_numpy() for column in stored.columns))
 
     def __post_init__(self) -> None:
         self.counts = np.diff(self.firsts, append=len(self.places))
@@ -197,11 +240,13 @@ def passage_matches(index: DataFrame, items: DataFrame, size: int = 10, within:
         raise ValueError(f"within must be from {size} to {GAP}")
     pieces = item_pieces(items, size)
     blocks = max(1, -(-pieces.count() * PIECE_WORDS // BLOCK_WORDS))
+    segments = index.select("segment", "path", "batch")
+    segments = segments.repartition(max(1, -(-segments.count() // TASK_SEGMENTS)))
     found = []
     for block in range(blocks):
         part = pieces.where(F.pmod("piece", F.lit(blocks)) == block).toArrow()
         names = dict(zip(part.column("item").to_pylist(), part.column("item_id").to_pylist(), strict=True))
-        found.append(written(index.mapInArrow(segment_search(phrases_of(part, size), names, within), MATCH), "passage-matches"))
+        found.append(written(segments.mapInArrow(segment_search(phrases_of(part, size), names, within), MATCH), "passage-matches"))
     whole = found[0]
     for more in found[1:]:
         whole = whole.unionByName(more)
@@ -226,8 +271,7 @@ def segment_search(phrases: list[Phrases], names: dict[int, int | None], within:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in range(batch.num_rows):
-                values = {c: batch.column(c)[n].values.to_numpy(zero_copy_only=False) for c in ("terms", "firsts", "places", "begins", "n_words")}
-                segment = Segment(**values)
+                segment = Segment.read(batch.column("path")[n].as_py(), batch.column("batch")[n].as_py())
                 item, begin, end = np.concatenate([np.zeros((3, 0), np.int64), *find(segment)], axis=1)
                 order = np.lexsort((begin, item))
                 item, begin, end = item[order], begin[order], end[order]

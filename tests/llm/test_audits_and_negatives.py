@@ -66,6 +66,12 @@ def test_contamination_with_repeated_and_missing_ids_and_empty_tables(spark, doc
     assert contaminated_documents(docs.limit(0), items).count() == 0
 
 
+def test_index_rows_do_not_grow_with_the_words_of_a_segment(documents):
+    index = positional_index(documents(["some words " * 50_000]))
+    assert index.select(F.explode("n_words")).first()[0] == 100_000
+    assert index.toArrow().nbytes < 1_000
+
+
 def test_words_near_each_other_match_in_any_order(spark, documents):
     pick = random.Random(8)
     texts = [" ".join(pick.choice("abcdefgh") for _ in range(30)) for _ in range(25)] + ["a x b", "c"]
