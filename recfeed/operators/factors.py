@@ -9,27 +9,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def times(rows: DataFrame, block: np.ndarray) -> np.ndarray:
-    """The table of ``rows`` times ``block``, which has a line per row and few columns.
+#: Table entries in a row of packed ones, and rows multiplied at once. Both bound a task's memory.
+ROW_ENTRIES, ROWS = 256, 256
+ENTRY = {"place": np.dtype("<i4"), "other": np.dtype("<i4"), "value": np.dtype("<f8")}
 
-    ``rows`` holds each row of the table whole: its number ``place`` and its other
-    entries than zero as an array ``entries`` of (other, value).
-    """
+
+def packed_entries(entries: DataFrame) -> DataFrame:
+    """Entries of a table (place, other, value) by place, many in a row as binary columns of the same names."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_numpy().astype(kind) for c, kind in ENTRY.items()]
+            begins = range(0, batch.num_rows, ROW_ENTRIES)
+            yield pa.RecordBatch.from_arrays([pa.array([c[at : at + ROW_ENTRIES].tobytes() for at in begins], pa.binary()) for c in columns], names=list(ENTRY))
+
+    ordered = entries.select(*ENTRY).repartition("place").sortWithinPartitions("place")
+    return ordered.mapInArrow(pack, "place binary, other binary, value binary")
+
+
+def times(packed: DataFrame, block: np.ndarray) -> np.ndarray:
+    """The table of :func:`packed_entries` times ``block``, which has a line per row of the table and few columns."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = batch.column("entries")
-            flat, sizes = entries.flatten(), np.diff(entries.offsets.to_numpy())
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            found = np.zeros((len(sizes), block.shape[1]))
-            weighted = flat.field("value").to_numpy()[:, None] * block[flat.field("other").to_numpy()]
-            np.add.at(found, owner, weighted)
-            yield pa.RecordBatch.from_arrays([batch.column("place"), pa.array(list(found), pa.list_(pa.float64()))], names=["place", "line"])
-
-    product = rows.mapInArrow(multiply, "place int, line array<double>").toArrow()
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                place, other, value = (np.frombuffer(b"".join(part.column(c).to_pylist()), kind) for c, kind in ENTRY.items())
+                firsts = np.flatnonzero(np.diff(place, prepend=-1))
+                lines = np.add.reduceat(value[:, None] * block[other], firsts)
+                yield pa.RecordBatch.from_arrays([pa.array(place[firsts]), pa.array(list(lines), pa.list_(pa.float64()))], names=["place", "line"])
+
+    product = packed.mapInArrow(multiply, "place int, line array<double>").toArrow()
     result = np.zeros(block.shape)
-    if product.num_rows:
-        result[product.column("place").to_numpy()] = np.stack(product.column("line").to_numpy())
+    for part in product.to_batches():
+        np.add.at(result, part.column("place").to_numpy(), part.column("line").flatten().to_numpy().reshape(-1, block.shape[1]))
     return result
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recfeed.operators.factors import factors, times
+from recfeed.operators.factors import factors, packed_entries, times
 from recfeed.operators.indexing import dense_ids
 from recfeed.plans.publish import write_table
 from recfeed.sources import tables
@@ -35,7 +35,7 @@ def product_vector_training(spark: SparkSession, folder: str, size: int = VECTOR
     value = F.log(F.lit(float(n_users)) * F.col("n_both") / (F.col("n") * F.col("n_other").cast("double")))
     once = counted.select("place", "other", value.alias("value")).where("value > 0")
     whole = once.unionByName(once.where("place <> other").select(F.col("other").alias("place"), F.col("place").alias("other"), "value"))
-    rows = staged_table(whole.groupBy("place").agg(F.collect_list(F.struct("other", "value")).alias("entries")), job)
-    found = factors(lambda block: times(rows, block), products.count(), size)
+    entries = staged_table(packed_entries(whole), job)
+    found = factors(lambda block: times(entries, block), products.count(), size)
     vectors = spark.createDataFrame(pa.table({"place": pa.array(range(len(found)), pa.int32()), "vec": pa.array(list(found), pa.list_(pa.float64()))}))
     return write_table(products.join(vectors, "place").select("item_id", "vec"), job)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from recfeed.operators.factors import factors
+from recfeed.operators.factors import factors, packed_entries, times
 from recfeed.operators.sampling import draw_missing
 from recfeed.plans import alignment, holdout, vectors
 from recfeed.streaming import jobs as streaming
@@ -89,6 +90,19 @@ def test_factors_of_a_known_matrix():
     assert factors(lambda block: np.eye(3) @ block, 3, 16).shape == (3, 16)
 
 
+def test_products_of_a_table_with_long_rows_in_small_parts(spark):
+    table = np.random.default_rng(2).normal(size=(3, 70_000))
+    table[:, ::7] = 0
+    place, other = np.nonzero(table)
+    entries = spark.createDataFrame(pa.table({"place": pa.array(place, pa.int32()), "other": pa.array(other, pa.int32()), "value": table[place, other]}))
+    packed = packed_entries(entries)
+    assert packed.selectExpr("max(length(value))").first()[0] <= 8 * 256
+    block = np.random.default_rng(3).normal(size=(70_000, 4))
+    found = times(packed, block)
+    assert np.allclose(found[:3], table @ block)
+    assert not found[3:].any()
+
+
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
 def test_product_vectors_explain_common_users(spark, data_dir, scale):
     folder = data_dir / scale
