@@ -78,7 +78,7 @@ def feature_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, at = np.array(batch.column("lang").to_pylist(), object), 0
-            for texts in chunks(batch.column("text").to_pylist()):
+            for texts in chunks(t.as_py() for t in batch.column("text")):
                 runs = letter_runs(texts)
                 spoken, lang_of = np.unique(langs[at : at + len(texts)].astype(str), return_inverse=True)
                 at += len(texts)

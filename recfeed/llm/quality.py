@@ -120,7 +120,7 @@ def bucket_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for batch in batches:
             trusted = np.array(batch.column("trusted").to_pylist(), bool)
             at = 0
-            for texts in chunks([t or "" for t in batch.column("text").to_pylist()]):
+            for texts in chunks(t.as_py() or "" for t in batch.column("text")):
                 bucket, text = buckets(words_of(texts), size)
                 corpus += np.bincount(bucket, minlength=len(corpus))
                 target += np.bincount(bucket[trusted[at + text]], minlength=len(target))
