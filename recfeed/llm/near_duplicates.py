@@ -17,10 +17,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recfeed.llm.bpe import chunks
+from recfeed.llm.bpe import chunks, gather
 from recfeed.llm.components import connected_components
 from recfeed.llm.shared import written
 from recfeed.llm.words import Words, mixed, text_windows, words_of
@@ -145,7 +145,7 @@ def from_shingles(docs: DataFrame, shingle: int, schema: str, convert: Callable[
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in chunks([t or "" for t in batch.column("text").to_pylist()], SKETCHED_CHARS):
+            for texts in chunks((t.as_py() or "" for t in batch.column("text")), SKETCHED_CHARS):
                 hashes, text = shingles(words_of(texts, lower=True), shingle)
                 doc_ids = batch.column("doc_id").slice(at, len(texts))
                 yield pa.RecordBatch.from_arrays(convert(doc_ids, hashes, text, np.bincount(text, minlength=len(texts))), names=names)
@@ -200,12 +200,28 @@ def in_blocks(groups: DataFrame, group: str, size: str) -> DataFrame:
 
 
 def shared_bands(rows: DataFrame) -> DataFrame:
-    """Groups of sets that meet in a band: band, size, id. Bands with the same sets are one group."""
-    keys = rows.repartition("bucket").dropDuplicates(["bucket", "id"]).select("bucket", "id", F.explode("keys").alias("key"))
-    same = Window.partitionBy("bucket", "key")
-    members = F.sum(F.xxhash64("id").cast("decimal(20,0)")).over(same)
-    met = keys.select("id", F.count("*").over(same).alias("size"), members.alias("members")).where("size > 1")
-    return met.select(F.xxhash64("members", "size").alias("band"), "size", "id").distinct()
+    """Groups of sets that meet in a band: band, size, id. Bands with the same sets are one group.
+
+    The keys of a bucket are compared as arrays, which take a small part of the room of a row per key.
+    """
+
+    def meet(bucket: pa.Table) -> pa.Table:
+        ids, once = np.unique(bucket.column("id").to_numpy(), return_index=True)
+        lists = bucket.column("keys").combine_chunks().take(pa.array(once))
+        keys = lists.flatten().to_numpy().view(np.uint32).astype(np.uint64)
+        owner = np.repeat(np.arange(len(ids), dtype=np.uint64), np.diff(lists.offsets.to_numpy()))
+        met = np.unique(keys << np.uint64(32) | owner)
+        owner = (met & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        begins = np.flatnonzero(np.diff(met >> np.uint64(32), prepend=np.uint64(1 << 32)))
+        sizes = np.diff(begins, append=len(met))
+        begins, sizes = begins[sizes > 1], sizes[sizes > 1]
+        upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(ids.view(np.uint64) + np.uint64(7))[owner])])
+        bands, first = np.unique(mixed(upto[begins + sizes] - upto[begins] + sizes.astype(np.uint64)), return_index=True)
+        begins, sizes = begins[first], sizes[first]
+        members = owner[gather(begins, sizes, np.concatenate([[0], np.cumsum(sizes)]))]
+        return pa.table({"band": np.repeat(bands, sizes).view(np.int64), "size": np.repeat(sizes, sizes), "id": ids[members]})
+
+    return rows.groupBy("bucket").applyInArrow(meet, "band long, size long, id long").distinct()
 
 
 def spanning_pairs(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:

@@ -200,6 +200,16 @@ def test_pipeline_runs_on_an_empty_table(spark, documents, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_sets_meet_in_bands_without_a_row_per_key(spark):
+    rows = [(0, 1, [5, 6]), (0, 2, [5, 7]), (0, 2, [5, 7]), (0, 3, [8, 8]), (1, 1, [-9, 4]), (1, 2, [-9, 4]), (1, 3, [-9, 4])]
+    met = near_duplicates.shared_bands(spark.createDataFrame(rows, "bucket int, id long, keys array<int>"))
+    assert "Generate" not in met._jdf.queryExecution().optimizedPlan().toString()
+    groups = {}
+    for r in met.collect():
+        groups.setdefault((r.band, r["size"]), []).append(r.id)
+    assert sorted((size, sorted(ids)) for (_, size), ids in groups.items()) == [(2, [1, 2]), (3, [1, 2, 3])]
+
+
 def test_long_texts_of_a_cluster_are_compared_block_by_block(documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SET_SHINGLES", 2)
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
