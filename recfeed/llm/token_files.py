@@ -24,13 +24,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recfeed.llm.bpe import IDS, encode_texts, tokenizer_file
+from recfeed.llm.bpe import IDS, encode_column, tokenizer_file
 from recfeed.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from recfeed.llm.shared import shared_folder, written
 
 MAGIC = b"TOKIDS01"
 #: Blocks coded side by side, which bounds a task's memory.
-LANES = 1024
+LANES = 512
+#: Documents whose ids are held at once before they are added to a file.
+ENCODED_ROWS = 512
 BLOCK_TABLE = np.dtype([("size", "<u4"), ("crc32", "<u4")])
 DOCUMENT_TABLE = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("tokens", "<u8")])
 FOOTER = struct.Struct("<QQQB")
@@ -112,22 +114,22 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """Write all documents' ids in ascending ``doc_id`` order; returns the manifest: file, path, start, tokens.
 
     Every document ends in ``end_id``, and a null text is only that. Documents
-    without an id come first. ``id_bits`` is the length of the largest id.
+    without an id come first. ``id_bits`` is the length of the largest id. Texts
+    are encoded where they are written, so that a task needs one Python process.
     """
-    encoded = encode_texts(docs.select("doc_id", "text").sort("doc_id"), vocabulary, end_id=end_id).select("doc_id", "ids")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, out = TaskContext.get().partitionId(), None
         path = f"{folder}/{number:06d}-{uuid.uuid4().hex}.tokens"
-        for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
-                out = out or TokenFileWriter(path, id_bits)
-                out.add(doc_id, np.frombuffer(ids.as_py(), IDS))
+        for rows in (batch.slice(at, ENCODED_ROWS) for batch in batches for at in range(0, batch.num_rows, ENCODED_ROWS)):
+            out = out or TokenFileWriter(path, id_bits)
+            for doc_id, ids in zip(rows.column("doc_id"), encode_column(rows.column("text"), vocabulary, end_id), strict=True):
+                out.add(doc_id.as_py(), np.frombuffer(ids.as_py(), IDS))
         if out:
             out.close()
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([path]), pa.array([out.count], pa.int64())], names=["file", "path", "tokens"])
 
-    files = written(encoded.mapInArrow(write, "file long, path string, tokens long"), "token-files")
+    files = written(docs.select("doc_id", "text").sort("doc_id").mapInArrow(write, "file long, path string, tokens long"), "token-files")
     before = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     return files.select("file", "path", before.alias("start"), "tokens")
 

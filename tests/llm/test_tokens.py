@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from recfeed.llm import token_files
 from recfeed.llm.bpe import decode_ids, encode_texts, merge_piece, read_ranks
 from recfeed.llm.packing import document_pieces, pack_pieces, pack_sizes
 from recfeed.llm.pretokens import split_texts
@@ -117,6 +118,13 @@ def test_token_files_keep_order_and_ids(spark, documents, odd_texts, vocabulary)
         start += len(ids)
 
 
+def test_token_files_are_encoded_and_written_in_one_process(spark, documents, vocabulary, monkeypatch):
+    plans = []
+    monkeypatch.setattr(token_files, "written", lambda df, job: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    write_token_files(documents(["some text"]), shared_folder(spark, "tokens"), vocabulary("byte_bpe_50k.json"))
+    assert [plan.count("MapInArrow") for plan in plans] == [1]
+
+
 def test_damaged_token_file_is_reported(spark, documents, vocabulary):
     manifest = write_token_files(documents(["some text"]), shared_folder(spark, "tokens"), vocabulary("byte_bpe_50k.json"))
     path = manifest.first().path.removeprefix("file://")
